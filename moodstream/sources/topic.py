@@ -71,7 +71,7 @@ def assign_offsets(values: DataFrame, existing: DataFrame, topic: str,
     tagged = values.select(
         "value",
         F.spark_partition_id().alias("_task"),
-        (F.monotonically_increasing_id().bitwise_and((1 << _ROW_INDEX_BITS) - 1)).alias("_row"))
+        F.monotonically_increasing_id().bitwiseAND((1 << _ROW_INDEX_BITS) - 1).alias("_row"))
     tasks = tagged.groupBy("_task").agg(F.count(F.lit(1)).alias("_n")) \
         .withColumn("partition", (F.col("_task") % num_partitions).cast("int"))
     earlier = Window.partitionBy("partition").orderBy("_task") \
