@@ -12,10 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-METRICS = {
-    "input_rate": F.col("input_rows_per_second"),
-    "process_rate": F.col("processed_rows_per_second"),
-    "batch_duration": F.col("duration_ms.trigger_execution").cast("double"),
+# Metric name and the progress field it reads.
+METRIC_FIELDS = {
+    "input_rate": "input_rows_per_second",
+    "process_rate": "processed_rows_per_second",
+    "batch_duration": "duration_ms.trigger_execution",
 }
 
 
@@ -29,7 +30,8 @@ def _long_form(df: DataFrame, keys: list[str], values: dict) -> DataFrame:
 def progress_metrics(progress: DataFrame) -> DataFrame:
     """One row per record and metric; records logged twice count once."""
     unique = progress.dropDuplicates(["run_id", "batch_id"])
-    out = _long_form(unique, ["run_id", "batch_id", "query_name", "workers"], METRICS)
+    metrics = {name: F.col(path) for name, path in METRIC_FIELDS.items()}
+    out = _long_form(unique, ["run_id", "batch_id", "query_name", "workers"], metrics)
     return out.select("run_id", "batch_id", "metric", "query_name", "workers", "value")
 
 
