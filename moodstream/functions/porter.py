@@ -9,13 +9,20 @@ since the same words recur across posts.
 
 from __future__ import annotations
 
+import sys
+
 from functools import lru_cache
 
 import pandas as pd
 from pyspark.sql import Column
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Ship this module's code with the tasks that use it, so Python workers need
+# no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _VOWELS = frozenset("aeiou")
 
 

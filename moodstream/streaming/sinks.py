@@ -12,6 +12,8 @@ adding to it.
 
 from __future__ import annotations
 
+import sys
+
 import json
 import os
 import time
@@ -19,11 +21,16 @@ import urllib.parse
 import urllib.request
 import uuid
 
+from pyspark import cloudpickle
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+# Ship this module's code with the tasks that use it, so Python workers need
+# no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 class HttpTransport:
     """Form and JSON posts over HTTP with retries."""
 
