@@ -25,14 +25,14 @@ def search_posts(posts: DataFrame, terms=("zephyr", "motors"), lang: str | None
 
     The language and repost predicates reach the Parquet scan as pushed filters.
     """
-    cond = F.lit(True)
+    out = posts
     if lang is not None:
-        cond = cond & (F.col("lang") == lang)
+        out = out.where(F.col("lang") == lang)
     if exclude_retweets:
-        cond = cond & (F.col("is_retweet") == F.lit(False))
+        out = out.where(F.col("is_retweet") == F.lit(False))
     for term in terms:
-        cond = cond & tf.contains_word("text", term)
-    return posts.where(F.coalesce(cond, F.lit(False)))
+        out = out.where(tf.contains_word("text", term))
+    return out
 
 
 def dedupe_authors(authors: DataFrame) -> DataFrame:
