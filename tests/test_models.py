@@ -70,3 +70,41 @@ def test_saved_model_scores_the_same_in_a_new_process(spark, small, tmp_path):
     out = subprocess.run([sys.executable, "-c", script], cwd=tmp_path, env=env,
                          capture_output=True, text=True, timeout=600)
     assert "SAME" in out.stdout, out.stderr[-2000:]
+
+
+def test_fit_classifier_is_the_penalized_optimum(spark, small):
+    """The returned coefficients zero the gradient of the stated objective (checked in numpy)."""
+    import numpy as np
+    from collections import Counter
+
+    from moodstream.operators import features as feature_ops
+
+    coef = models.fit_classifier(spark, small).collect()
+    rows = corpus_ops.valid_labels(models.complete_corpus(spark, small))
+    stems = feature_ops.finish_tokens(rows).select("sample_id", "polarity", "token_features").collect()
+    vocab = sorted({r["term"] for r in coef if r["term"] != "(intercept)"})
+    index = {t: j for j, t in enumerate(vocab)}
+    x = np.zeros((len(stems), len(vocab)))
+    y = np.array([r["polarity"] for r in stems])
+    for i, r in enumerate(stems):
+        for t, n in Counter(r["token_features"]).items():
+            if t in index:
+                x[i, index[t]] = n
+    w = np.zeros((3, len(vocab)))
+    b = np.zeros(3)
+    for r in coef:
+        if r["term"] == "(intercept)":
+            b[r["class"]] = r["coefficient"]
+        else:
+            w[r["class"], index[r["term"]]] = r["coefficient"]
+    sigma = x.std(axis=0, ddof=1)
+    logits = x @ w.T + b
+    p = np.exp(logits - logits.max(axis=1, keepdims=True))
+    p /= p.sum(axis=1, keepdims=True)
+    onehot = np.eye(3)[y]
+    grad_w = (p - onehot).T @ x / len(y) + 0.008 * w * sigma ** 2
+    grad_b = (p - onehot).mean(axis=0)
+    assert np.all(w[:, sigma == 0] == 0)
+    assert abs(b.sum()) < 1e-6
+    assert np.abs(grad_w[:, sigma > 0] / sigma[sigma > 0]).max() < 1e-3
+    assert np.abs(grad_b).max() < 1e-4
