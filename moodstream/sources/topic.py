@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moodstream import schemas
+from moodstream.session import checkpoint_root
 from moodstream.sources.tables import stream_files
 
 # Low bits of monotonically_increasing_id() hold the row's index within its task.
@@ -52,10 +53,24 @@ def stream_topic(spark: SparkSession, source: str | KafkaTopic,
     return stream_files(spark, source, schemas.ENVELOPE, max_files_per_trigger)
 
 
+def _offset_index(topic_dir: str) -> str:
+    # Folders starting with '_' are skipped by readers of the topic itself.
+    return f"{topic_dir.rstrip('/')}/_offsets"
+
+
 def next_offsets(spark: SparkSession, topic_dir: str) -> DataFrame:
-    """(partition, next_offset) of each partition already in the folder."""
-    return read_topic(spark, topic_dir).groupBy("partition").agg(
-        (F.max("offset") + 1).alias("next_offset"))
+    """(partition, next_offset) of each partition already in the folder.
+
+    Read from the small offset index each write appends to (one row per
+    partition per write), so a write never rescans the records; a folder
+    without an index is scanned once.
+    """
+    try:
+        index = spark.read.parquet(_offset_index(topic_dir))
+        return index.groupBy("partition").agg(F.max("next_offset").alias("next_offset"))
+    except AnalysisException:
+        return read_topic(spark, topic_dir).groupBy("partition").agg(
+            (F.max("offset") + 1).alias("next_offset"))
 
 
 def assign_offsets(values: DataFrame, existing: DataFrame, topic: str,
@@ -105,8 +120,14 @@ def write_topic(values: DataFrame, target: str | KafkaTopic, topic: str | None =
          .option("topic", target.topic).options(**target.options).save())
         return
     spark = values.sparkSession
+    checkpoint_root(spark)
     stable = values.select("value").checkpoint(eager=True)
     # Freeze the existing offsets before appending to the same folder.
     existing = next_offsets(spark, target).checkpoint(eager=True)
     records = assign_offsets(stable, existing, topic or "posts", num_partitions)
     records.write.mode("append").parquet(target)
+    # Record where each partition's log now ends (recomputed from the frozen input).
+    written = records.groupBy("partition").agg((F.max("offset") + 1).alias("next_offset"))
+    written.unionByName(existing).groupBy("partition").agg(
+        F.max("next_offset").alias("next_offset")).write.mode("append").parquet(
+        _offset_index(target))

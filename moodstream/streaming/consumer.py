@@ -59,9 +59,9 @@ def counts_updater(delivery: Delivery):
     def process(changed: DataFrame, batch_id: int) -> None:
         spark = changed.sparkSession
         changed = changed.select("prediction", F.col("count").cast("bigint").alias("count"))
-        stored = sinks.read_batches(spark, delivery.table)
-        if stored is not None:
-            previous = sinks.latest_batch(stored, before=batch_id).select("prediction", "count")
+        previous = sinks.previous_batch(spark, delivery.table, batch_id)
+        if previous is not None:
+            previous = previous.select("prediction", "count")
             merged = changed.unionByName(previous.join(changed.select("prediction"), "prediction",
                                                        "left_anti"))
         else:

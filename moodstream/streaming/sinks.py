@@ -114,3 +114,21 @@ def latest_batch(df: DataFrame, before: int | None = None) -> DataFrame:
         df = df.where(F.col("batch_id") < before)
     newest = df.agg(F.max("batch_id").alias("_newest"))
     return df.join(newest, df["batch_id"] == newest["_newest"]).drop("_newest")
+
+
+def previous_batch(spark: SparkSession, table: str, batch_id: int) -> DataFrame | None:
+    """The newest batch written before ``batch_id``.
+
+    Batch ids follow each other, so the previous batch's folder is read
+    directly; only when it is missing are all earlier batches scanned.
+    """
+    if batch_id == 0:
+        return None
+    try:
+        return spark.read.parquet(f"{table}/batch_id={batch_id - 1}")
+    except AnalysisException:
+        stored = read_batches(spark, table)
+        if stored is None:
+            return None
+        earlier = stored.where(F.col("batch_id") < batch_id)
+        return None if earlier.isEmpty() else latest_batch(earlier).drop("batch_id")

@@ -41,3 +41,18 @@ def test_write_topic_keeps_payloads_and_gapless_offsets(spark, small):
                                        F.count("*").alias("n"), F.countDistinct("offset").alias("d"))
     for r in per.collect():
         assert r["hi"] - r["lo"] + 1 == r["n"] == r["d"]
+
+
+def test_topic_appends_continue_offsets(spark, small, tmp_path):
+    from moodstream.sources import topic
+
+    values = jobs.envelopes(spark, small).where("value is not null").select("value")
+    target = str(tmp_path / "topic")
+    topic.write_topic(values, target, "t", num_partitions=3)
+    topic.write_topic(values, target, "t", num_partitions=3)
+    out = topic.read_topic(spark, target)
+    assert out.count() == 2 * values.count()
+    per = out.groupBy("partition").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi"),
+                                       F.countDistinct("offset").alias("d"))
+    for r in per.collect():
+        assert r["lo"] == 0 and r["hi"] + 1 == r["d"]
