@@ -153,6 +153,30 @@ def start_ordered_negative_feed(scored: DataFrame, checkpoint: str, delivery: De
                   trigger or {"availableNow": True})
 
 
+SCORED_SCHEMA = ("partition int, offset bigint, created_at string, text string, tweet_id string, "
+                 "username string, profile_image_url string, prediction double")
+
+
+def start_scoring(scored: DataFrame, checkpoint: str, table: str,
+                  trigger: dict | None = None) -> StreamingQuery:
+    """Score every message once into a table that the count and feed queries both read.
+
+    Scoring (stemming and the classifier) is the costly step; sharing it
+    halves the work of running both queries over the topic.
+    """
+    return (scored.writeStream.queryName("score_messages").format("parquet").outputMode("append")
+            .option("checkpointLocation", checkpoint).option("path", table)
+            .trigger(**(trigger or {"availableNow": True})).start())
+
+
+def read_scored(spark, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The shared scored table as a stream; its commit log gives each row exactly once."""
+    reader = spark.readStream.schema(SCORED_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(table)
+
+
 def read_feed(spark, table: str) -> DataFrame:
     rows = sinks.read_batches(spark, table)
     if rows is None:

@@ -117,3 +117,16 @@ def test_progress_records_one_row_per_batch(spark, small):
     recorded = jobs.record_stream_progress(spark, small)
     assert recorded.count() >= 2
     assert recorded.select("query_name", "batch_id").distinct().count() == recorded.count()
+
+
+def test_shared_scoring_gives_the_same_results(spark, small):
+    from moodstream.session import run_path
+
+    results = {}
+    for shared in (True, False):
+        run = run_path(spark, small, f"consumer-{shared}")
+        jobs._consume(spark, small, run, shared_scoring=shared)
+        counts = sorted(tuple(r) for r in consumer.read_counts(spark, f"{run}/counts").collect())
+        users = sorted(r["username"] for r in consumer.read_feed(spark, f"{run}/feed").collect())
+        results[shared] = (counts, users)
+    assert results[True] == results[False]
