@@ -7,6 +7,7 @@ A tables folder holds one Parquet dataset per table, named ``<table>.parquet``
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from moodstream import schemas
@@ -83,3 +84,18 @@ def read_labeled_csv(spark: SparkSession, paths: str | list[str],
     else:
         reader = reader.option("inferSchema", "true")
     return reader.csv(paths)
+
+
+def read_progress_csv(spark: SparkSession, path: str, stream: str, metric: str,
+                      max_workers: int = 8) -> DataFrame:
+    """One published-figures CSV (columns Batch, w1..w8) as rows of the progress sheet.
+
+    The files start with a byte-order mark and may end in an all-empty row;
+    the mark is stripped from the header and empty rows are kept for the
+    reader of the sheet to drop.
+    """
+    schema = T.StructType([T.StructField("batch", T.IntegerType())] +
+                          [T.StructField(f"w{i}", T.IntegerType()) for i in range(1, max_workers + 1)])
+    raw = (spark.read.option("header", "true").option("encoding", "UTF-8")
+           .option("mode", "FAILFAST").schema(schema).csv(path))
+    return raw.select(F.lit(stream).alias("stream"), F.lit(metric).alias("metric"), *schema.fieldNames())
