@@ -15,6 +15,7 @@ def one_col(spark, values, typ="string"):
     return spark.createDataFrame([(v,) for v in values], f"v {typ}")
 
 
+# Made-up post texts for the test.
 CLEANING = [
     ("hi @amy_1 ok", "hi  ok"),
     ("a@b.com", "a.com"),
@@ -50,6 +51,7 @@ def test_tokenizers(spark):
 
 
 def test_whole_word_search(spark):
+    # Made-up post texts for the test.
     texts = ["#Zephyr Motors rock", "zephyr's motors", "@zephyr_fan motors", "ＺＥＰＨＹＲ motors",
              "ZEPHYR MOTORS", "zephyrs motors", None]
     df = one_col(spark, texts).withColumn("lang", F.lit("en")).withColumn("is_retweet", F.lit(False)) \
@@ -59,6 +61,7 @@ def test_whole_word_search(spark):
 
 
 def test_parse_message_cases(spark):
+    # Made-up payloads, some deliberately broken JSON.
     values = ['{"tweet_id": 1534900000000000001, "text": "caf\\u00e9", "lang": "en"}',
               "{bad", "[1, 2]", "{}", "", None, '{"text": "cut']
     df = one_col(spark, values).select("v", mf.parse_message("v").alias("m"))
@@ -70,6 +73,7 @@ def test_parse_message_cases(spark):
 
 
 def test_invalid_reasons(spark):
+    # Made-up payloads, some deliberately broken JSON.
     values = [None, b"", b"{bad", b"[{}]", b'{"text": null}', b"{}", b'{"text": "ok"}']
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, value binary")
     got = [r["r"] for r in df.orderBy("i").select(mf.invalid_reason("value").alias("r")).collect()]
@@ -77,6 +81,7 @@ def test_invalid_reasons(spark):
 
 
 def test_decode_replaces_bad_bytes(spark):
+    # A deliberately invalid UTF-8 byte, made up for the test.
     df = spark.createDataFrame([(b"a\xffb",), (b"",), (None,)], "value binary")
     got = [r["t"] for r in df.select(mf.decode_value("value").alias("t")).collect()]
     assert got == ["a�b", "", None]

@@ -51,6 +51,7 @@ def test_topic_stream_survives_restart(spark, small):
 
 
 def _scored_batches(spark, folder):
+    # Made-up scored messages for the test: three micro-batches of (username, class).
     batches = [[("a", 0.0), ("b", 2.0)], [("b", 2.0), ("a", 2.0)], [("c", 1.0)]]
     offset = 0
     for i, rows in enumerate(batches):
