@@ -208,3 +208,32 @@ def run_side_by_side(queries: list[StreamingQuery]) -> None:
         for q in queries:
             if q.isActive:
                 q.stop()
+
+
+def run_consumer(scored: DataFrame, run_dir: str, transport=None, dashboard_url: str = "",
+                 trigger: dict | None = None, shared_scoring: bool = True,
+                 wait: bool = True) -> list[StreamingQuery]:
+    """Start the count and negative-feed queries side by side over a scored stream.
+
+    With ``shared_scoring`` the stream is first written once to a scored
+    table under ``run_dir`` that both queries read, so each message is
+    scored once.  ``trigger`` is e.g. {"processingTime": "5 seconds"} for a
+    live topic (the default consumes what is available and stops).  With
+    ``wait`` the call returns when all queries have stopped; the first
+    failure stops the others.
+    """
+    trigger = trigger or {"availableNow": True}
+    started = []
+    if shared_scoring:
+        scoring = start_scoring(scored, f"{run_dir}/checkpoints/scoring", f"{run_dir}/scored", trigger)
+        started.append(scoring)
+        if "availableNow" in trigger:
+            run_side_by_side([scoring])
+        scored = read_scored(scored.sparkSession, f"{run_dir}/scored")
+    counts = Delivery(f"{run_dir}/counts", transport, dashboard_url.rstrip("/") + "/updateData")
+    feed = Delivery(f"{run_dir}/feed", transport, dashboard_url.rstrip("/") + "/addNegative")
+    started += [start_counts(scored, f"{run_dir}/checkpoints/counts", counts, trigger),
+                start_negative_feed(scored, f"{run_dir}/checkpoints/feed", feed, trigger)]
+    if wait:
+        run_side_by_side(started)
+    return started

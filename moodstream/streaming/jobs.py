@@ -127,28 +127,12 @@ def stream_negative_feed_ordered(spark: SparkSession, tables_dir: str) -> DataFr
 
 def _consume(spark: SparkSession, tables_dir: str, run: str, recorder=None,
              shared_scoring: bool = True):
-    """Run the count and negative-feed queries side by side.
-
-    With ``shared_scoring`` a third query scores each message once into a
-    table both read; otherwise each query scores the topic itself.
-    """
-    started = []
-    if shared_scoring:
-        scoring = consumer.start_scoring(scored_stream(spark, tables_dir),
-                                         f"{run}/checkpoints/scoring", f"{run}/scored")
-        started.append(scoring)
-        consumer.run_side_by_side([scoring])
-        scored = consumer.read_scored(spark, f"{run}/scored")
-    else:
-        scored = scored_stream(spark, tables_dir)
-    counts = consumer.Delivery(f"{run}/counts", _outbox(run), DASHBOARD_URL + "/updateData")
-    feed = consumer.Delivery(f"{run}/feed", _outbox(run), DASHBOARD_URL + "/addNegative")
-    queries = [consumer.start_counts(scored, f"{run}/checkpoints/counts", counts),
-               consumer.start_negative_feed(scored, f"{run}/checkpoints/feed", feed)]
-    consumer.run_side_by_side(queries)
+    """Run the count and negative-feed queries side by side over the topic."""
+    queries = consumer.run_consumer(scored_stream(spark, tables_dir), run, _outbox(run),
+                                    DASHBOARD_URL, shared_scoring=shared_scoring)
     if recorder is not None:
-        recorder.wait_for(started + queries)
-    return queries
+        recorder.wait_for(queries)
+    return [q for q in queries if q.name != "score_messages"]
 
 
 def run_sentiment_consumer(spark: SparkSession, tables_dir: str) -> DataFrame:
