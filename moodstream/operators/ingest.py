@@ -42,15 +42,19 @@ def dedupe_authors(authors: DataFrame) -> DataFrame:
         "author_id", "_a.username", "_a.profile_image_url", "_a.seen_at")
 
 
+def join_current_authors(posts: DataFrame, current: DataFrame) -> DataFrame:
+    """Posts with handle and picture from a table already holding one record per author."""
+    return posts.join(current.select("author_id", "username", "profile_image_url"),
+                      "author_id", "inner").select(*posts.columns, "username", "profile_image_url")
+
+
 def attach_authors(posts: DataFrame, authors: DataFrame) -> DataFrame:
     """Posts with their author's current handle and picture; unknown authors dropped.
 
     Many-to-one on author_id, so repeated posts stay repeated and an author
     with several snapshots never multiplies a post.
     """
-    current = dedupe_authors(authors).select("author_id", "username", "profile_image_url")
-    return posts.join(current, "author_id", "inner").select(
-        *[c for c in posts.columns], "username", "profile_image_url")
+    return join_current_authors(posts, dedupe_authors(authors))
 
 
 def posts_without_author(posts: DataFrame, authors: DataFrame) -> DataFrame:

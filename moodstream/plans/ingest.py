@@ -148,12 +148,17 @@ def write_topic(spark: SparkSession, tables_dir: str, target: str | None = None)
 
 
 def publish(posts: DataFrame, authors_df: DataFrame, target: str, quarantine: str | None,
-            topic: str = PUBLISH_TOPIC) -> None:
-    """Search, attach authors (quarantining unknown ones), encode and write to the topic."""
+            topic: str = PUBLISH_TOPIC, authors_are_current: bool = False) -> None:
+    """Search, attach authors (quarantining unknown ones), encode and write to the topic.
+
+    ``authors_are_current`` says the author table already holds one current
+    record per id, as a long-running producer keeps it, so it is not reduced again.
+    """
     found = ops.search_posts(posts, SEARCH_TERMS, SEARCH_LANG, True)
     if quarantine:
         ops.posts_without_author(found, authors_df).write.mode("append").parquet(quarantine)
-    messages = ops.project_message(ops.attach_authors(found, authors_df))
+    current = authors_df if authors_are_current else ops.dedupe_authors(authors_df)
+    messages = ops.project_message(ops.join_current_authors(found, current))
     topics.write_topic(ops.encode_message(messages), target, topic)
 
 

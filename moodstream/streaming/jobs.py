@@ -15,6 +15,7 @@ from moodstream import schemas
 from moodstream.operators import ingest as ingest_ops
 from moodstream.operators import scores
 from moodstream.plans import ingest as ingest_jobs
+from moodstream.operators.training import stable
 from moodstream.plans import models
 from moodstream.session import run_path
 from moodstream.sources.tables import read_table, stream_table
@@ -40,6 +41,15 @@ def _run_to_table(df: DataFrame, run: str, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(f"{run}/table")
 
 
+def current_authors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current record of each author, materialized once per run in the shared folder.
+
+    Every micro-batch of a stream-static join reads this reduced table
+    instead of re-reducing all author snapshots.
+    """
+    return stable(ingest_ops.dedupe_authors(read_table(spark, tables_dir, "authors")))
+
+
 def read_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The topic read as a stream from its earliest offsets, every record once."""
     run = run_path(spark, tables_dir, "read_topic")
@@ -50,7 +60,7 @@ def stream_attach_authors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Posts joined to the static current-author table as they arrive."""
     run = run_path(spark, tables_dir, "stream_attach_authors")
     posts = stream_table(spark, tables_dir, "raw_posts", schemas.RAW_POSTS)
-    joined = ingest_ops.attach_authors(posts, read_table(spark, tables_dir, "authors"))
+    joined = ingest_ops.join_current_authors(posts, current_authors(spark, tables_dir))
     return _run_to_table(joined, run, "stream_attach_authors")
 
 
@@ -59,10 +69,11 @@ def stream_publish_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = run_path(spark, tables_dir, "stream_publish_posts")
     target = f"{run}/{ingest_jobs.PUBLISH_TOPIC}"
     posts = stream_table(spark, tables_dir, "raw_posts", schemas.RAW_POSTS)
-    authors = read_table(spark, tables_dir, "authors")
+    authors = current_authors(spark, tables_dir)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        ingest_jobs.publish(batch, authors, target, f"{run}/quarantine/batch_id={batch_id}")
+        ingest_jobs.publish(batch, authors, target, f"{run}/quarantine/batch_id={batch_id}",
+                            authors_are_current=True)
 
     q = (posts.writeStream.queryName("publish_posts").option("checkpointLocation", f"{run}/checkpoint")
          .foreachBatch(process).trigger(**AVAILABLE_NOW).start())
