@@ -170,7 +170,7 @@ def word2vec(input_col: str = "words", output_col: str = "features", size: int =
 
 
 def embed_words(tokens: DataFrame, key: str = "sample_id", tokens_col: str = "words",
-                size: int = 200, seed: int = 42) -> DataFrame:
+                size: int = 200, seed: int = 42, num_partitions: int = 1) -> DataFrame:
     """Fit word vectors on the token lists and average them per row (unknown tokens add zeros)."""
-    model = word2vec(tokens_col, "vector", size, seed).fit(tokens)
+    model = word2vec(tokens_col, "vector", size, seed, num_partitions).fit(tokens)
     return model.transform(tokens).select(key, vector_to_array("vector").alias("vector"))

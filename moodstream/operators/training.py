@@ -32,6 +32,15 @@ GRID_TOL = [0.001, 0.0004]
 GRID_THRESHOLD = [0.4, 0.5, 0.6]
 
 
+# Session setting for Word2Vec training parallelism. MLlib trains one model per
+# partition and merges them, so more partitions trade a little fidelity for speed.
+WORD2VEC_PARTITIONS_CONF = "moodstream.word2vec.numPartitions"
+
+
+def word2vec_partitions(spark) -> int:
+    return int(spark.conf.get(WORD2VEC_PARTITIONS_CONF, "1"))
+
+
 def logistic_regression(params: dict, features_col: str = "features",
                         label_col: str = "label") -> LogisticRegression:
     return LogisticRegression(featuresCol=features_col, labelCol=label_col, family="multinomial",
@@ -86,7 +95,8 @@ def fit_embedding_model(train: DataFrame, params: dict | None = None,
     """Word-vector pipeline fitted on ``train``."""
     tokens = stable(features.apply_stages(labeled(train), features.embedding_token_stages())
                     .select("sample_id", "label", "words"))
-    w2v = features.word2vec("words", "features", seed=seed).fit(tokens)
+    w2v = features.word2vec("words", "features", seed=seed,
+                            num_partitions=word2vec_partitions(train.sparkSession)).fit(tokens)
     vectors = stable(w2v.transform(tokens).select("sample_id", "label", "features"))
     lr_model = logistic_regression(params or EMBEDDING_PARAMS).fit(vectors)
     return PipelineModel(stages=features.embedding_token_stages() + [w2v, lr_model])

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from moodstream.functions.stopwords import ENGLISH_STOP_WORDS
 from moodstream.operators import features as ops
-from moodstream.operators.training import stable
+from moodstream.operators.training import stable, word2vec_partitions
 from moodstream.plans.corpus import COMPLETE_CORPUS_SQL, complete_corpus
 
 # DuckDB list literal of the stop words.
@@ -105,4 +105,5 @@ def remove_stop_words(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def embed_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     tokens = ops.word_tokens(complete_corpus(spark, tables_dir))
-    return ops.embed_words(tokens, "sample_id", "words")
+    return ops.embed_words(tokens, "sample_id", "words",
+                           num_partitions=word2vec_partitions(spark))

@@ -146,7 +146,11 @@ def start_ordered_negative_feed(scored: DataFrame, checkpoint: str, delivery: De
                                       ["created_at", "text", "profile_image_url"])
         delivered = sinks.read_batches(batch.sparkSession, delivery.table)
         if delivered is not None:
-            seen = delivered.where(F.col("batch_id") < batch_id).select("username")
+            # Probe the (large) feed table with this batch's (small) candidates, so
+            # adaptive execution can broadcast the candidates and scan the feed
+            # without shuffling it; then drop the few usernames found.
+            earlier = delivered.where(F.col("batch_id") < batch_id).select("username")
+            seen = earlier.join(firsts.select("username"), "username", "left_semi")
             firsts = firsts.join(seen, "username", "left_anti")
         _deliver_feed(firsts.select(*FEED_COLUMNS), delivery, batch_id)
     return _start(candidates, "negative_feed_ordered", checkpoint, "append", process,
