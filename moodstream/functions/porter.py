@@ -159,9 +159,7 @@ def _step5(w: str) -> str:
     return w
 
 
-@lru_cache(maxsize=1 << 18)
-def stem(token: str) -> str:
-    """Lower-case one token and reduce it to its Porter stem."""
+def _stem(token: str) -> str:
     w = token.lower()
     if len(w) <= 2:
         return w
@@ -174,9 +172,25 @@ def stem(token: str) -> str:
     return _step5(w)
 
 
+# Cached form for use on the Spark driver and in plain Python.
+stem = lru_cache(maxsize=1 << 18)(_stem)
+stem.__doc__ = "Lower-case one token and reduce it to its Porter stem."
+
+
 def stem_series(tokens: pd.Series) -> pd.Series:
-    """Stem every token of every array in a batch; NULL arrays stay NULL."""
-    return tokens.map(lambda arr: None if arr is None else [stem(t) for t in arr])
+    """Stem every token of every array in a batch; NULL arrays stay NULL.
+
+    Each batch keeps its own word-to-stem cache, since posts repeat words.
+    """
+    cache: dict[str, str] = {}
+
+    def one(token: str) -> str:
+        found = cache.get(token)
+        if found is None:
+            found = cache[token] = _stem(token)
+        return found
+
+    return tokens.map(lambda arr: None if arr is None else [one(t) for t in arr])
 
 
 _stem_udf = F.pandas_udf(stem_series, T.ArrayType(T.StringType()))

@@ -55,13 +55,17 @@ def stop_words_remover(input_col: str, output_col: str) -> StopWordsRemover:
 
 
 def bow_text_stages(text_col: str = "text") -> list:
-    """Stages from cleaned text to stems: document, tokens, normalized, clean_tokens, token_features."""
+    """Stages from cleaned text to stems: document, tokens, normalized, clean_tokens, token_features.
+
+    The document, token and normalization steps are one SQL stage (each
+    column refers to the previous one by its alias), so a saved model has
+    fewer stages to write and load.
+    """
     return [
-        SQLTransformer(statement=f"SELECT *, coalesce({text_col}, '') AS document FROM __THIS__"),
-        SQLTransformer(statement=f"SELECT *, {tf.tokenize_pattern_sql('document')} AS tokens "
-                                 "FROM __THIS__"),
-        SQLTransformer(statement=f"SELECT *, {tf.normalize_tokens_sql('tokens')} AS normalized "
-                                 "FROM __THIS__"),
+        SQLTransformer(statement=(
+            f"SELECT *, coalesce({text_col}, '') AS document, "
+            f"{tf.tokenize_pattern_sql('document')} AS tokens, "
+            f"{tf.normalize_tokens_sql('tokens')} AS normalized FROM __THIS__")),
         stop_words_remover("normalized", "clean_tokens"),
         PorterStemmer(inputCol="clean_tokens", outputCol="token_features"),
     ]
