@@ -25,18 +25,19 @@ from moodstream.streaming import sinks
 FEED_COLUMNS = ["username", "created_at", "text", "profile_image_url"]
 
 
-def score_stream(records: DataFrame, model: PipelineModel) -> DataFrame:
+def score_stream(records: DataFrame, model: PipelineModel, extra=()) -> DataFrame:
     """Every record scored once: parsed fields, cleaned text, predicted class.
 
     NULL or unparsable text is scored as empty text, so the number of scored
-    rows always equals the number of records.
+    rows always equals the number of records.  ``extra`` names record
+    columns to carry along (such as the send ``timestamp``).
     """
-    parsed = records.select("partition", "offset",
-                            mf.parse_message(mf.decode_value("value")).alias("_m")) \
-        .select("partition", "offset", "_m.*") \
+    keep = ["partition", "offset", *extra]
+    parsed = records.select(*keep, mf.parse_message(mf.decode_value("value")).alias("_m")) \
+        .select(*keep, "_m.*") \
         .withColumn("text", tf.clean_text("text"))
     scored = model.transform(parsed)
-    return scored.select("partition", "offset", *schemas.MESSAGE_FIELDS, "prediction")
+    return scored.select("partition", "offset", *schemas.MESSAGE_FIELDS, "prediction", *extra)
 
 
 @dataclass
@@ -107,14 +108,24 @@ def negatives(scored: DataFrame) -> DataFrame:
 
 
 def start_negative_feed(scored: DataFrame, checkpoint: str, delivery: Delivery,
-                        trigger: dict | None = None) -> StreamingQuery:
+                        trigger: dict | None = None,
+                        forget_after: str | None = None) -> StreamingQuery:
     """At most one negative message per username, across all batches and restarts.
 
     The negative filter comes before the dedup, so an author whose first
     message was not negative can still enter later.  Delivered usernames are
-    kept in the checkpointed state store.
+    kept in the checkpointed state store, one entry per username for good.
+    With ``forget_after`` (e.g. "7 days", needs a ``timestamp`` column) a
+    username is remembered only that long past the newest send time seen,
+    which bounds the state; a username may then enter the feed again.
     """
-    feed = negatives(scored).dropDuplicates(["username"]).select(*FEED_COLUMNS)
+    candidates = negatives(scored)
+    if forget_after:
+        deduped = candidates.withWatermark("timestamp", forget_after) \
+            .dropDuplicatesWithinWatermark(["username"])
+    else:
+        deduped = candidates.dropDuplicates(["username"])
+    feed = deduped.select(*FEED_COLUMNS)
 
     def process(rows: DataFrame, batch_id: int) -> None:
         _deliver_feed(rows, delivery, batch_id)

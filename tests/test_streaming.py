@@ -131,3 +131,17 @@ def test_shared_scoring_gives_the_same_results(spark, small):
         users = sorted(r["username"] for r in consumer.read_feed(spark, f"{run}/feed").collect())
         results[shared] = (counts, users)
     assert results[True] == results[False]
+
+
+def test_bounded_feed_state_gives_the_same_feed_within_the_delay(spark, small):
+    scratch = tempfile.mkdtemp(prefix="stream-test-")
+    model, _ = models.bow_model(spark, small)
+    records = topic.stream_topic(spark, f"{small}/envelopes.parquet")
+    results = {}
+    for forget in (None, "3650 days"):
+        scored = consumer.score_stream(records, model, extra=("timestamp",))
+        feed = consumer.Delivery(f"{scratch}/feed-{forget}")
+        consumer.start_negative_feed(scored, f"{scratch}/ck-{forget}", feed,
+                                     forget_after=forget).awaitTermination()
+        results[forget] = sorted(r["username"] for r in consumer.read_feed(spark, feed.table).collect())
+    assert results[None] == results["3650 days"] and results[None]
