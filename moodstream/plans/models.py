@@ -126,11 +126,6 @@ def tune_embedding_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table
 
 
-def holdout_weighted_f1(report: DataFrame) -> float:
-    return report.where(F.col("class") == "weighted avg").first()["f1"]
-
-
-
 def post_sentiment_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What share of fetched posts is positive, negative and neutral, by the saved model."""
     return scores.sentiment_shares(scores.sentiment_summary(score_posts(spark, tables_dir)))
