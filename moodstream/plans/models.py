@@ -37,6 +37,12 @@ def training_rows(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, Data
     return corpus_ops.train_test(rows, TRAIN_RATIO, SEED)
 
 
+def quarantine_labels(spark: SparkSession, tables_dir: str, model_dir: str) -> None:
+    """Write the complete rows whose label is outside the three classes beside the model."""
+    corpus_ops.invalid_labels(complete_corpus(spark, tables_dir)) \
+        .write.mode("overwrite").parquet(model_dir + "_quarantine")
+
+
 def _record_f1(spark: SparkSession, report: DataFrame, path: str) -> DataFrame:
     """Write the hold-out report beside the model and return it read back."""
     report.write.mode("overwrite").parquet(path + "_holdout_report")
@@ -46,6 +52,7 @@ def _record_f1(spark: SparkSession, report: DataFrame, path: str) -> DataFrame:
 def train_bow_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean, split, fit the bag-of-words model on the training part, save it, report the hold-out."""
     train, test = training_rows(spark, tables_dir)
+    quarantine_labels(spark, tables_dir, model_path(spark, tables_dir, "bow"))
     model = ops.fit_bow_model(train, ops.BOW_PARAMS)
     path = ops.save_model(model, model_path(spark, tables_dir, "bow"))
     _FITTED[path] = model
@@ -55,6 +62,7 @@ def train_bow_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 def train_embedding_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean, split, fit the word-vector model on the training part, save it, report the hold-out."""
     train, test = training_rows(spark, tables_dir)
+    quarantine_labels(spark, tables_dir, model_path(spark, tables_dir, "embedding"))
     model = ops.fit_embedding_model(train, ops.EMBEDDING_PARAMS, SEED)
     path = ops.save_model(model, model_path(spark, tables_dir, "embedding"))
     _FITTED[path] = model

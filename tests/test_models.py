@@ -108,3 +108,10 @@ def test_fit_classifier_is_the_penalized_optimum(spark, small):
     assert abs(b.sum()) < 1e-6
     assert np.abs(grad_w[:, sigma > 0] / sigma[sigma > 0]).max() < 1e-3
     assert np.abs(grad_b).max() < 1e-4
+
+
+def test_training_quarantines_invalid_labels(spark, data_root):
+    odd = f"{data_root}/odd"
+    models.train_bow_model(spark, odd)
+    stored = spark.read.parquet(models.model_path(spark, odd, "bow") + "_quarantine")
+    assert stored.count() > 0 and stored.where("polarity IN (0, 1, 2)").count() == 0
