@@ -56,29 +56,42 @@ def read_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _run_to_table(envelope_stream(spark, tables_dir), run, "read_topic")
 
 
+def attach_authors_stream(posts: DataFrame, current: DataFrame, run: str) -> DataFrame:
+    """Join a post stream to the current-author table into ``run``/table; resumes from ``run``."""
+    return _run_to_table(ingest_ops.join_current_authors(posts, current), run,
+                         "stream_attach_authors")
+
+
 def stream_attach_authors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Posts joined to the static current-author table as they arrive."""
     run = run_path(spark, tables_dir, "stream_attach_authors")
     posts = stream_table(spark, tables_dir, "raw_posts", schemas.RAW_POSTS)
-    joined = ingest_ops.join_current_authors(posts, current_authors(spark, tables_dir))
-    return _run_to_table(joined, run, "stream_attach_authors")
+    return attach_authors_stream(posts, current_authors(spark, tables_dir), run)
 
 
-def stream_publish_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The producer as a stream: each batch of new search results is published to the topic."""
-    run = run_path(spark, tables_dir, "stream_publish_posts")
+def publish_stream(posts: DataFrame, current: DataFrame, run: str) -> DataFrame:
+    """Publish each micro-batch of new posts to the topic folder in ``run``; resumes from ``run``.
+
+    A batch replayed after a crash is published again (at-least-once), as
+    with a broker.
+    """
     target = f"{run}/{ingest_jobs.PUBLISH_TOPIC}"
-    posts = stream_table(spark, tables_dir, "raw_posts", schemas.RAW_POSTS)
-    authors = current_authors(spark, tables_dir)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        ingest_jobs.publish(batch, authors, target, f"{run}/quarantine/batch_id={batch_id}",
+        ingest_jobs.publish(batch, current, target, f"{run}/quarantine/batch_id={batch_id}",
                             authors_are_current=True)
 
     q = (posts.writeStream.queryName("publish_posts").option("checkpointLocation", f"{run}/checkpoint")
          .foreachBatch(process).trigger(**AVAILABLE_NOW).start())
     q.awaitTermination()
-    return ingest_jobs.read_back_messages(spark, target)
+    return ingest_jobs.read_back_messages(posts.sparkSession, target)
+
+
+def stream_publish_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The producer as a stream: each batch of new search results is published to the topic."""
+    run = run_path(spark, tables_dir, "stream_publish_posts")
+    posts = stream_table(spark, tables_dir, "raw_posts", schemas.RAW_POSTS)
+    return publish_stream(posts, current_authors(spark, tables_dir), run)
 
 
 def scored_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -145,3 +145,29 @@ def test_bounded_feed_state_gives_the_same_feed_within_the_delay(spark, small):
                                      forget_after=forget).awaitTermination()
         results[forget] = sorted(r["username"] for r in consumer.read_feed(spark, feed.table).collect())
     assert results[None] == results["3650 days"] and results[None]
+
+
+def test_producer_streams_resume_without_loss(spark, small):
+    from moodstream.plans import ingest as ingest_jobs
+
+    scratch = tempfile.mkdtemp(prefix="stream-test-")
+    posts = spark.read.parquet(f"{small}/raw_posts.parquet")
+    cuts = posts.selectExpr("percentile(post_id, array(0.5)) AS c").first()["c"]
+    src = f"{scratch}/posts"
+    _write_parts(posts, src, [F.col("post_id") <= cuts[0]])
+    current = jobs.current_authors(spark, small)
+
+    def stream():
+        return stream_files(spark, src + "/*/*.parquet", posts.schema, max_files_per_trigger=1)
+
+    jobs.attach_authors_stream(stream(), current, f"{scratch}/attach")
+    jobs.publish_stream(stream(), current, f"{scratch}/publish")
+    _write_parts(posts, src + "_more", [F.col("post_id") > cuts[0]])
+    os.rename(f"{src}_more/part0", f"{src}/part1")
+    attached = jobs.attach_authors_stream(stream(), current, f"{scratch}/attach")
+    published = jobs.publish_stream(stream(), current, f"{scratch}/publish")
+
+    assert attached.exceptAll(ingest_jobs.attach_authors(spark, small)).count() == 0
+    assert ingest_jobs.attach_authors(spark, small).exceptAll(attached).count() == 0
+    batch = ingest_jobs.publish_posts(spark, small)
+    assert published.exceptAll(batch).count() == 0 and batch.exceptAll(published).count() == 0
