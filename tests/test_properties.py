@@ -96,3 +96,25 @@ def test_counts_sum_and_weighted_row(spark, data):
     f1 = evaluation.weighted_f1(df).first()["f1"]
     assert abs(report["weighted avg"]["f1"] - f1) < 1e-12
     assert sum(report[c]["support"] for c in "012") == len(data)
+
+
+# Pieces that build texts around the search terms: cases, affixes, marks, full-width forms.
+WORD_PIECES = ["zephyr", "Zephyr", "ZEPHYR", "motors", "Motors", "zephyrs", "motor", "_", "#", "@",
+               "é", "\u0301", "Ｚephyr", "2", "²", "'s", " ", "-", ".", "x"]
+word_texts = st.lists(st.sampled_from(WORD_PIECES), max_size=10).map("".join)
+
+
+def python_has_word(text, term):
+    pattern = rf"(?<![\p{{L}}\p{{Nd}}_]){regex.escape(term)}(?![\p{{L}}\p{{Nd}}_])"
+    return regex.search(pattern, text.lower()) is not None
+
+
+@SETTINGS
+@given(values=st.lists(word_texts, min_size=1, max_size=40))
+def test_whole_word_search_follows_the_rule(spark, values):
+    df = spark.createDataFrame([(i, v, "en", False) for i, v in enumerate(values)],
+                               "i int, text string, lang string, is_retweet boolean")
+    got = {r["i"] for r in ingest.search_posts(df, ("zephyr", "motors")).collect()}
+    want = {i for i, v in enumerate(values)
+            if python_has_word(v, "zephyr") and python_has_word(v, "motors")}
+    assert got == want
