@@ -214,9 +214,22 @@ def read_summary(spark, table: str) -> DataFrame:
     return sinks.latest_batch(rows).select("total", "positive", "negative", "neutral")
 
 
-def run_side_by_side(queries: list[StreamingQuery]) -> None:
-    """Wait for the queries started together; the first failure stops them all."""
+def run_side_by_side(queries: list[StreamingQuery], poll_s: float | None = None,
+                     on_poll=None) -> None:
+    """Wait for the queries started together; the first failure stops them all.
+
+    With ``poll_s``, ``on_poll()`` runs every ``poll_s`` seconds while they
+    run (for example to flush progress records).
+    """
     try:
+        if poll_s is not None:
+            while any(q.isActive for q in queries):
+                for q in queries:
+                    if q.exception() is not None:
+                        raise q.exception()
+                queries[0].awaitTermination(poll_s)
+                if on_poll is not None:
+                    on_poll()
         for q in queries:
             q.awaitTermination()
     finally:

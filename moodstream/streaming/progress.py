@@ -8,6 +8,7 @@ table with the progress-record schema, which the progress analytics read.
 from __future__ import annotations
 
 import datetime as dt
+import threading
 import time
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +33,8 @@ class ProgressRecorder(StreamingQueryListener):
     def __init__(self, workers: int = 1):
         self.workers = workers
         self.records: list[tuple] = []
+        self._seen: set[tuple] = set()
+        self._lock = threading.Lock()
 
     def onQueryStarted(self, event) -> None:
         pass
@@ -40,12 +43,15 @@ class ProgressRecorder(StreamingQueryListener):
         p = event.progress
         durations = p.durationMs or {}
         trigger_at = dt.datetime.fromisoformat(p.timestamp.replace("Z", "+00:00"))
-        self.records.append((
+        record = (
             p.runId.int % (1 << 63) if hasattr(p.runId, "int") else hash(str(p.runId)) % (1 << 63),
             p.name, self.workers, int(p.batchId), trigger_at, int(p.numInputRows),
             None if p.batchId == 0 else _rate(p.inputRowsPerSecond),
             _rate(p.processedRowsPerSecond) or 0.0,
-            tuple(durations.get(k) for k in _DURATION_KEYS.values())))
+            tuple(durations.get(k) for k in _DURATION_KEYS.values()))
+        with self._lock:
+            self.records.append(record)
+            self._seen.add((p.name, int(p.batchId)))
 
     def onQueryIdle(self, event) -> None:
         pass
@@ -58,17 +64,29 @@ class ProgressRecorder(StreamingQueryListener):
         deadline = time.time() + timeout_s
         want = {(q.name, p["batchId"]) for q in queries for p in (q.recentProgress or [])}
         while time.time() < deadline:
-            have = {(r[1], r[3]) for r in self.records}
-            if want <= have:
-                return
+            with self._lock:
+                if want <= self._seen:
+                    return
             time.sleep(0.1)
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
-        return spark.createDataFrame(self.records, schemas.STREAM_PROGRESS)
+        with self._lock:
+            return spark.createDataFrame(list(self.records), schemas.STREAM_PROGRESS)
+
+    def flush(self, spark: SparkSession, path: str) -> None:
+        """Append the records held so far to a progress table and forget them.
+
+        Call it from the thread that runs the queries (for example between
+        waits), so a long run never holds more than one interval of records.
+        """
+        with self._lock:
+            taken, self.records = self.records, []
+        if taken:
+            spark.createDataFrame(taken, schemas.STREAM_PROGRESS).write.mode("append").parquet(path)
 
     def write(self, spark: SparkSession, path: str) -> DataFrame:
-        """Append the records to a progress table and return the whole table."""
-        self.to_frame(spark).write.mode("append").parquet(path)
+        """Append the remaining records to a progress table and return the whole table."""
+        self.flush(spark, path)
         return spark.read.parquet(path)
 
 

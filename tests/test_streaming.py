@@ -171,3 +171,21 @@ def test_producer_streams_resume_without_loss(spark, small):
     assert ingest_jobs.attach_authors(spark, small).exceptAll(attached).count() == 0
     batch = ingest_jobs.publish_posts(spark, small)
     assert published.exceptAll(batch).count() == 0 and batch.exceptAll(published).count() == 0
+
+
+def test_progress_flushes_while_running(spark, small):
+    from moodstream.streaming import progress
+
+    scratch = tempfile.mkdtemp(prefix="stream-test-")
+    recorder = progress.record_progress(spark)
+    path = f"{scratch}/progress"
+    try:
+        stream = stream_files(spark, f"{small}/envelopes.parquet", schemas.ENVELOPE)
+        q = (stream.writeStream.format("parquet").option("path", f"{scratch}/out")
+             .option("checkpointLocation", f"{scratch}/ck").trigger(availableNow=True).start())
+        consumer.run_side_by_side([q], poll_s=0.5, on_poll=lambda: recorder.flush(spark, path))
+        recorder.wait_for([q])
+        table = recorder.write(spark, path)
+    finally:
+        spark.streams.removeListener(recorder)
+    assert table.count() == len(q.recentProgress) and recorder.records == []
