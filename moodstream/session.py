@@ -51,7 +51,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     setting must be given, since a machine-local folder would not survive the
     loss of an executor.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
+    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not root:
         master = spark.sparkContext.master
         if not master.startswith("local"):

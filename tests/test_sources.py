@@ -67,3 +67,14 @@ def test_http_transport_retries_then_fails(monkeypatch):
 def test_progress_schema_matches_table(spark, small):
     stored = spark.read.parquet(f"{small}/stream_progress.parquet").schema
     assert [f.name for f in stored.fields] == [f.name for f in schemas.STREAM_PROGRESS.fields]
+
+
+def test_command_line_lists_and_runs_jobs(spark, small, tmp_path, capsys):
+    from moodstream.__main__ import available_jobs, main
+
+    jobs = available_jobs()
+    assert {"train_bow_model", "stream_negative_feed", "label_distribution"} <= set(jobs)
+    assert "labeled_posts" not in jobs
+    out = str(tmp_path / "dist")
+    assert main(["label_distribution", small, "--out", out]) == 0
+    assert spark.read.parquet(out).count() > 0
