@@ -21,7 +21,8 @@ MODULES = [corpus, features, ingest, models, progress, quality, streams]
 
 # Functions of (spark, tables_dir) that load inputs for other jobs rather than compute a result.
 INPUT_LOADERS = {"labeled_posts", "raw_posts", "authors", "envelopes", "complete_corpus",
-                 "current_authors", "envelope_stream", "scored_stream", "training_rows", "bow_model"}
+                 "current_authors", "envelope_stream", "scored_stream", "training_rows", "bow_model",
+                 "model_path", "quarantine_labels"}
 
 
 def available_jobs() -> dict:
