@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from moodstream.functions import messages as mf
 from moodstream.functions import text as tf
+from moodstream.operators import skew
 
 RAW_POST_COLUMNS = ["post_id", "created_at", "fetched_at", "author_id", "lang", "is_retweet", "text"]
 
@@ -42,10 +43,20 @@ def dedupe_authors(authors: DataFrame) -> DataFrame:
         "author_id", "_a.username", "_a.profile_image_url", "_a.seen_at")
 
 
-def join_current_authors(posts: DataFrame, current: DataFrame) -> DataFrame:
-    """Posts with handle and picture from a table already holding one record per author."""
-    return posts.join(current.select("author_id", "username", "profile_image_url"),
-                      "author_id", "inner").select(*posts.columns, "username", "profile_image_url")
+def join_current_authors(posts: DataFrame, current: DataFrame,
+                         hot_authors: DataFrame | None = None, salts: int = 32) -> DataFrame:
+    """Posts with handle and picture from a table already holding one record per author.
+
+    With ``hot_authors`` (a bounded set, see ``skew.hot_keys``) those
+    authors' posts are spread over ``salts`` tasks instead of one.
+    """
+    fields = current.select("author_id", "username", "profile_image_url")
+    if hot_authors is None:
+        joined = posts.join(fields, "author_id", "inner")
+    else:
+        joined = skew.salted_join(posts, fields, "author_id", hot_authors, salts,
+                                  spread_by="post_id")
+    return joined.select(*posts.columns, "username", "profile_image_url")
 
 
 def attach_authors(posts: DataFrame, authors: DataFrame) -> DataFrame:

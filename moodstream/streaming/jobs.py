@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from moodstream import schemas
 from moodstream.operators import ingest as ingest_ops
-from moodstream.operators import scores
+from moodstream.operators import scores, skew
 from moodstream.plans import ingest as ingest_jobs
 from moodstream.operators.training import stable
 from moodstream.plans import models
@@ -56,17 +56,29 @@ def read_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _run_to_table(envelope_stream(spark, tables_dir), run, "read_topic")
 
 
-def attach_authors_stream(posts: DataFrame, current: DataFrame, run: str) -> DataFrame:
-    """Join a post stream to the current-author table into ``run``/table; resumes from ``run``."""
-    return _run_to_table(ingest_ops.join_current_authors(posts, current), run,
-                         "stream_attach_authors")
+def attach_authors_stream(posts: DataFrame, current: DataFrame, run: str,
+                          hot_authors: DataFrame | None = None) -> DataFrame:
+    """Join a post stream to the current-author table into ``run``/table; resumes from ``run``.
+
+    Micro-batches get no adaptive skew handling, so known hot authors (from
+    the posts seen so far) are spread over several tasks explicitly.
+    """
+    joined = ingest_ops.join_current_authors(posts, current, hot_authors)
+    return _run_to_table(joined, run, "stream_attach_authors")
+
+
+def hot_authors(spark: SparkSession, tables_dir: str, min_share: float = 0.01) -> DataFrame:
+    """Authors holding at least ``min_share`` of the stored posts (a bounded set), kept once."""
+    posts = read_table(spark, tables_dir, "raw_posts").select("author_id")
+    return stable(skew.hot_keys(posts, "author_id", min_share))
 
 
 def stream_attach_authors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Posts joined to the static current-author table as they arrive."""
     run = run_path(spark, tables_dir, "stream_attach_authors")
     posts = stream_table(spark, tables_dir, "raw_posts", schemas.RAW_POSTS)
-    return attach_authors_stream(posts, current_authors(spark, tables_dir), run)
+    return attach_authors_stream(posts, current_authors(spark, tables_dir), run,
+                                 hot_authors(spark, tables_dir))
 
 
 def publish_stream(posts: DataFrame, current: DataFrame, run: str) -> DataFrame:
