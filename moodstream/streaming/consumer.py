@@ -69,9 +69,10 @@ def counts_updater(delivery: Delivery):
             merged = changed
         sinks.write_batch(merged, delivery.table, batch_id)
         if delivery.transport is not None:
-            summary = scores.summary_payload(scores.summary_from_counts(
-                spark.read.parquet(f"{delivery.table}/batch_id={batch_id}"))).first()
-            delivery.transport.send_form(delivery.url, summary.asDict())
+            fields = scores.summary_payload(scores.summary_from_counts(
+                spark.read.parquet(f"{delivery.table}/batch_id={batch_id}")))
+            payload = fields.select(F.to_json(F.struct(*fields.columns)).alias("payload"))
+            sinks.deliver_json(payload, delivery.transport, delivery.url, batch_id, kind="form")
     return process
 
 
@@ -100,7 +101,7 @@ def _deliver_feed(rows: DataFrame, delivery: Delivery, batch_id: int) -> None:
         written = rows.sparkSession.read.parquet(f"{delivery.table}/batch_id={batch_id}")
         payload = written.select(mf.encode_json("created_at", "username", "text",
                                                 "profile_image_url").alias("payload"))
-        sinks.send_rows_json(payload, delivery.transport, delivery.url)
+        sinks.deliver_json(payload, delivery.transport, delivery.url, batch_id)
 
 
 def negatives(scored: DataFrame) -> DataFrame:

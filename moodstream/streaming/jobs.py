@@ -118,8 +118,8 @@ def stream_score_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _run_to_table(scored_stream(spark, tables_dir), run, "stream_score_posts")
 
 
-def _outbox(run: str) -> sinks.OutboxTransport:
-    return sinks.OutboxTransport(run.replace("file:", "") + "/outbox")
+def _outbox(run: str) -> sinks.OutboxTable:
+    return sinks.OutboxTable(run + "/outbox")
 
 
 def stream_sentiment_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

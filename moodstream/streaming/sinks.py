@@ -2,8 +2,8 @@
 
 A transport sends form posts and JSON posts.  ``HttpTransport`` retries a
 failed send and then raises, which fails the micro-batch so Spark retries it
-from the checkpoint (at-least-once delivery).  ``OutboxTransport`` appends
-each message to files in a folder instead, for offline runs and tests.
+from the checkpoint (at-least-once delivery).  ``OutboxTable`` writes the
+messages to a table in shared storage instead, for offline runs and tests.
 
 Result tables keep one sub-folder per micro-batch (``batch_id=<n>``) written
 in overwrite mode, so a replayed batch replaces its own output instead of
@@ -15,11 +15,9 @@ from __future__ import annotations
 import sys
 
 import json
-import os
 import time
 import urllib.parse
 import urllib.request
-import uuid
 
 from pyspark import cloudpickle
 from pyspark.errors import AnalysisException
@@ -58,33 +56,42 @@ class HttpTransport:
         self._post(url, json.dumps(obj).encode("utf-8"), "application/json")
 
 
-class OutboxTransport:
-    """Appends each message as a JSON line to a file of its own in a local outbox folder."""
+class OutboxTable:
+    """Delivery into a table instead of a server, for offline runs and tests.
 
-    def __init__(self, folder: str):
-        self.folder = folder
+    Each micro-batch's messages are written by Spark to ``<path>/<kind>/batch_id=<n>``
+    (``kind`` is 'form' or 'json'), so the outbox lives in shared storage,
+    the executors holding the rows write them, and a replayed batch replaces
+    its own messages.
+    """
 
-    def _write(self, kind: str, url: str, payload) -> None:
-        os.makedirs(self.folder, exist_ok=True)
-        name = os.path.join(self.folder, f"{kind}-{uuid.uuid4().hex}.jsonl")
-        with open(name, "a", encoding="utf-8") as out:
-            out.write(json.dumps({"url": url, "payload": payload}) + "\n")
+    def __init__(self, path: str):
+        self.path = path.rstrip("/")
 
-    def send_form(self, url: str, fields: dict) -> None:
-        self._write("form", url, fields)
+    def deliver(self, payloads: DataFrame, kind: str, url: str, batch_id: int) -> None:
+        payloads.select(F.lit(url).alias("url"), "payload").write.mode("overwrite") \
+            .parquet(f"{self.path}/{kind}/batch_id={batch_id}")
 
-    def send_json(self, url: str, obj: dict) -> None:
-        self._write("json", url, obj)
 
+def read_outbox(spark: SparkSession, outbox: OutboxTable, kind: str) -> list[dict]:
+    """The delivered payloads of one kind, oldest batch first."""
+    rows = read_batches(spark, f"{outbox.path}/{kind}")
+    if rows is None:
+        return []
+    return [json.loads(r["payload"]) for r in rows.orderBy("batch_id").collect()]
 
-def read_outbox(folder: str, kind: str) -> list[dict]:
-    messages = []
-    if os.path.isdir(folder):
-        for name in sorted(os.listdir(folder)):
-            if name.startswith(kind + "-"):
-                with open(os.path.join(folder, name), encoding="utf-8") as f:
-                    messages.extend(json.loads(line)["payload"] for line in f)
-    return messages
+
+def deliver_json(payloads: DataFrame, transport, url: str, batch_id: int, kind: str = "json") -> None:
+    """Send each row's JSON ``payload``: into an outbox table, or as posts from the executors."""
+    if isinstance(transport, OutboxTable):
+        transport.deliver(payloads, kind, url, batch_id)
+        return
+    sender = transport.send_form if kind == "form" else transport.send_json
+
+    def send_partition(rows):
+        for row in rows:
+            sender(url, json.loads(row["payload"]))
+    payloads.select("payload").foreachPartition(send_partition)
 
 
 def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
@@ -100,14 +107,6 @@ def read_batches(spark: SparkSession, table: str, schema: str | None = None) ->
         return None
 
 
-def send_rows_json(df: DataFrame, transport, url: str) -> None:
-    """Send every row as one JSON post, from the executors holding the rows."""
-    def send_partition(rows):
-        for row in rows:
-            transport.send_json(url, json.loads(row["payload"]))
-    df.select("payload").foreachPartition(send_partition)
-
-
 def latest_batch(df: DataFrame, before: int | None = None) -> DataFrame:
     """Rows of the newest batch (optionally only among batches before ``before``)."""
     if before is not None:

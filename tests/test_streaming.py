@@ -71,7 +71,7 @@ def test_counts_summary_and_feed_follow_the_batches(spark):
         return stream_files(spark, f"{scratch}/in/*/*.parquet",
                             spark.createDataFrame([], SCORED).schema, max_files_per_trigger=1)
 
-    outbox = sinks.OutboxTransport(f"{scratch}/outbox")
+    outbox = sinks.OutboxTable(f"{scratch}/outbox")
     counts = consumer.Delivery(f"{scratch}/counts", outbox, "http://dashboard/update")
     consumer.start_counts(scored(), f"{scratch}/c1", counts).awaitTermination()
     stored = spark.read.parquet(counts.table)
@@ -79,8 +79,10 @@ def test_counts_summary_and_feed_follow_the_batches(spark):
                  for b in range(3)}
     assert per_batch == {0: [(0.0, 1), (2.0, 1)], 1: [(0.0, 1), (2.0, 3)],
                          2: [(0.0, 1), (1.0, 1), (2.0, 3)]}
-    sent = sinks.read_outbox(f"{scratch}/outbox", "form")
-    assert {"totalTweet": "5", "posetiveTweet": "1", "negativeTweet": "3", "neutralTweet": "1"} in sent
+    sent = sinks.read_outbox(spark, outbox, "form")
+    assert sent[-1] == {"totalTweet": "5", "posetiveTweet": "1", "negativeTweet": "3",
+                        "neutralTweet": "1"}
+    assert len(sent) == 3
 
     consumer.start_summary(scored(), f"{scratch}/c2", f"{scratch}/summary").awaitTermination()
     snaps = spark.read.parquet(f"{scratch}/summary").orderBy("batch_id").collect()
@@ -88,10 +90,14 @@ def test_counts_summary_and_feed_follow_the_batches(spark):
         [(2, 0, 1, 1), (4, 0, 3, 1), (5, 1, 3, 1)]
 
     for start in (consumer.start_negative_feed, consumer.start_ordered_negative_feed):
-        feed = consumer.Delivery(f"{scratch}/feed-{start.__name__}", outbox, "http://dashboard/add")
+        feed_outbox = sinks.OutboxTable(f"{scratch}/outbox-{start.__name__}")
+        feed = consumer.Delivery(f"{scratch}/feed-{start.__name__}", feed_outbox,
+                                 "http://dashboard/add")
         start(scored(), f"{scratch}/c-{start.__name__}", feed).awaitTermination()
         rows = spark.read.parquet(feed.table).collect()
         assert sorted((r["batch_id"], r["username"]) for r in rows) == [(0, "b"), (1, "a")]
+        sent_feed = sinks.read_outbox(spark, feed_outbox, "json")
+        assert [m["username"] for m in sent_feed] == ["b", "a"]
 
 
 def test_stream_scores_equal_batch_scores(spark, small):
