@@ -9,6 +9,7 @@ passes and every grid point reuse them instead of re-running the stemmer.
 from __future__ import annotations
 
 import itertools
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from moodstream.operators import evaluation, features
 from moodstream.operators.corpus import train_test
-from moodstream.session import checkpoint_root
+from moodstream.session import work_path
 
 BOW_PARAMS = {"regParam": 0.008, "tol": 0.001, "maxIter": 1000}
 EMBEDDING_PARAMS = {"regParam": 0.00008, "tol": 0.0004, "maxIter": 10000}
@@ -54,9 +55,17 @@ def labeled(corpus: DataFrame) -> DataFrame:
 
 
 def stable(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` in the shared checkpoint folder and cut its lineage."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Materialize ``df`` as a table in the shared folder and read it back.
+
+    This cuts the lineage (a lost executor re-reads the table instead of
+    recomputing, say, the stemmer), computes ``df`` exactly once (an eager
+    checkpoint of an unpersisted plan would run it twice), and gives the
+    optimizer the table's real size.
+    """
+    spark = df.sparkSession
+    path = work_path(spark, "tables", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 @dataclass
