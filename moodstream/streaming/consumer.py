@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from moodstream import schemas
 from moodstream.functions import messages as mf
+from moodstream.functions import partitionwise
 from moodstream.functions import text as tf
 from moodstream.operators import scores
 from moodstream.streaming import sinks
@@ -119,8 +120,13 @@ def start_negative_feed(scored: DataFrame, checkpoint: str, delivery: Delivery,
     With ``forget_after`` (e.g. "7 days", needs a ``timestamp`` column) a
     username is remembered only that long past the newest send time seen,
     which bounds the state; a username may then enter the feed again.
+    Each task first keeps one message per username (no shuffle), so a very
+    active username sends at most one row per task into the state store.
     """
-    candidates = negatives(scored)
+    columns = FEED_COLUMNS + (["timestamp"] if forget_after else [])
+    # One row per username per task before the shuffle into the state store.
+    candidates = partitionwise.first_per_key_in_partition(
+        negatives(scored).select(*columns), "username")
     if forget_after:
         deduped = candidates.withWatermark("timestamp", forget_after) \
             .dropDuplicatesWithinWatermark(["username"])
