@@ -49,8 +49,8 @@ class Delivery:
     url: str = ""
 
 
-def _start(df: DataFrame, name: str, checkpoint: str, mode: str, process, trigger: dict,
-           shuffle_partitions: int | None = None) -> StreamingQuery:
+def _start(df: DataFrame, name: str, checkpoint: str, mode: str, process,
+           trigger: dict) -> StreamingQuery:
     writer = (df.writeStream.queryName(name).outputMode(mode)
               .option("checkpointLocation", checkpoint).foreachBatch(process))
     return writer.trigger(**trigger).start()

@@ -90,7 +90,15 @@ class ProgressRecorder(StreamingQueryListener):
         return spark.read.parquet(path)
 
 
-def record_progress(spark: SparkSession, workers: int = 1) -> ProgressRecorder:
-    recorder = ProgressRecorder(workers)
+def worker_count(spark: SparkSession) -> int:
+    """Executors the session asked for (1 in local mode)."""
+    if spark.sparkContext.master.startswith("local"):
+        return 1
+    return int(spark.sparkContext.getConf().get("spark.executor.instances", "1"))
+
+
+def record_progress(spark: SparkSession, workers: int | None = None) -> ProgressRecorder:
+    """Start recording every streaming query's progress in this session."""
+    recorder = ProgressRecorder(worker_count(spark) if workers is None else workers)
     spark.streams.addListener(recorder)
     return recorder
