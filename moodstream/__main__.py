@@ -40,7 +40,7 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="moodstream", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?", help="job name")
     parser.add_argument("tables_dir", nargs="?", help="folder holding the input tables")
-    parser.add_argument("--out", help="write the result here as Parquet (overwriting)")
+    parser.add_argument("--out", help="write the result here as Parquet (a new folder)")
     parser.add_argument("--show", action="store_true", help="print the first rows")
     parser.add_argument("--list", action="store_true", help="list the job names")
     parser.add_argument("--master", default=None, help="Spark master when not set by spark-submit")
@@ -58,7 +58,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = builder.getOrCreate()
     result = jobs[args.job](spark, args.tables_dir)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.mode("errorifexists").parquet(args.out)
     if args.show or not args.out:
         result.show(20, truncate=False)
     return 0

@@ -126,7 +126,11 @@ def holdout_report(model: PipelineModel, test: DataFrame) -> DataFrame:
 
 
 def save_model(model: PipelineModel, path: str) -> str:
-    """Save a fitted pipeline, replacing what was at ``path``."""
+    """Save a fitted pipeline, replacing an earlier model saved at ``path``.
+
+    The jobs pass their own model folders under the shared folder, so only
+    a model this library saved there is ever replaced.
+    """
     model.write().overwrite().save(path)
     return path
 

@@ -81,6 +81,7 @@ def progress_scalability_report(spark: SparkSession, tables_dir: str,
     """The published scaling study from the sheet, written as a report table and read back."""
     report = ops.sheet_scalability_report(progress_sheet_metrics(spark, tables_dir),
                                           FIRST_STEADY_BATCH, LAST_SHEET_BATCH)
+    # A given target must not exist yet; by default each run writes a fresh folder.
     target = target or run_path(spark, tables_dir, "scalability_report")
-    report.write.mode("overwrite").parquet(target)
+    report.write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
