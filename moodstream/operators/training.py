@@ -150,32 +150,40 @@ def coefficients(model, vocab: list[str], spark) -> DataFrame:
     return spark.createDataFrame(rows, "class int, term string, coefficient double")
 
 
-def grid_points() -> list[dict]:
-    return [{"regParam": r, "maxIter": m, "tol": t}
-            for r, m, t in itertools.product(GRID_REG_PARAM, GRID_MAX_ITER, GRID_TOL)]
-
-
 def tune(rows: DataFrame, seed: int = 42, train_ratio: float = 0.8, parallelism: int = 4,
          key: str = "sample_id"):
     """Fit every grid point on part of ``rows`` and score weighted F1 on the rest.
 
     ``threshold`` only applies to two-class models, so points that differ in
     it alone share one fit; the grid's rows still list every threshold.
-    Fits run ``parallelism`` at a time, each a distributed job.
+    The solver is deterministic, so once a fit converges before its
+    ``maxIter``, the points with the same ``regParam`` and ``tol`` and a
+    larger ``maxIter`` reuse it.  Groups run ``parallelism`` at a time,
+    each fit a distributed job.
     Returns (results DataFrame, best fitted classifier, its parameters).
     """
     fit_part, valid_part = train_test(rows, train_ratio, seed, key, salt="validation:")
     fit_part, valid_part = stable(fit_part), stable(valid_part)
-    points = grid_points()
-
-    def run(point):
-        lr_model = logistic_regression(point).fit(fit_part)
-        pairs = lr_model.transform(valid_part).select("label", "prediction")
-        f1 = evaluation.weighted_f1(pairs).first()["f1"]
-        return point, lr_model, f1
 
+    def run_group(reg_tol):
+        reg, tol = reg_tol
+        out, reused = [], None
+        for max_iter in sorted(GRID_MAX_ITER):
+            point = {"regParam": reg, "maxIter": max_iter, "tol": tol}
+            if reused is None:
+                lr_model = logistic_regression(point).fit(fit_part)
+                pairs = lr_model.transform(valid_part).select("label", "prediction")
+                f1 = evaluation.weighted_f1(pairs).first()["f1"]
+                if lr_model.summary.totalIterations < max_iter:
+                    reused = (lr_model, f1)
+            else:
+                lr_model, f1 = reused
+            out.append((point, lr_model, f1))
+        return out
+
+    groups = list(itertools.product(GRID_REG_PARAM, GRID_TOL))
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        results = list(pool.map(run, points))
+        results = [r for group in pool.map(run_group, groups) for r in group]
     best = max(results, key=lambda r: r[2])
     rows_out = [(p["regParam"], p["maxIter"], p["tol"], th, float(f1))
                 for p, _, f1 in results for th in GRID_THRESHOLD]

@@ -115,3 +115,19 @@ def test_training_quarantines_invalid_labels(spark, data_root):
     models.train_bow_model(spark, odd)
     stored = spark.read.parquet(models.model_path(spark, odd, "bow") + "_quarantine")
     assert stored.count() > 0 and stored.where("polarity IN (0, 1, 2)").count() == 0
+
+
+def test_reused_grid_points_equal_fresh_fits(spark, small):
+    from moodstream.operators import evaluation
+    from moodstream.operators import training as ops
+    from moodstream.operators.corpus import train_test
+
+    train, _ = models.training_rows(spark, small)
+    feats = ops.bow_features(train)
+    table, _, _ = ops.tune(feats.rows, 42)
+    fit_part, valid_part = train_test(feats.rows, 0.8, 42, "sample_id", salt="validation:")
+    point = {"regParam": 0.008, "maxIter": 10000, "tol": 0.001}
+    fresh = ops.logistic_regression(point).fit(fit_part)
+    f1 = evaluation.weighted_f1(fresh.transform(valid_part).select("label", "prediction")).first()["f1"]
+    listed = table.where("reg_param = 0.008 AND max_iter = 10000 AND tol = 0.001").first()["f1"]
+    assert abs(listed - f1) < 1e-9
