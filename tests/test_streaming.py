@@ -195,3 +195,14 @@ def test_progress_flushes_while_running(spark, small):
     finally:
         spark.streams.removeListener(recorder)
     assert table.count() == len(q.recentProgress) and recorder.records == []
+
+
+def test_recorded_progress_feeds_the_progress_analytics(spark, small):
+    from moodstream.operators import progress as progress_ops
+
+    recorded = jobs.record_stream_progress(spark, small)
+    metrics = progress_ops.progress_metrics(recorded)
+    names = {r["metric"] for r in metrics.collect()}
+    assert {"process_rate", "batch_duration"} <= names
+    summary = progress_ops.steady_state_summary(metrics, first_batch=0)
+    assert summary.where("metric = 'batch_duration' AND mean > 0").count() >= 1
