@@ -31,3 +31,39 @@ def first_per_key_in_partition(df: DataFrame, key: str) -> DataFrame:
                 yield fresh
 
     return df.mapInPandas(keep_first, df.schema)
+
+
+def _earliest(frame: pd.DataFrame, key: str, order: list[str]) -> pd.DataFrame:
+    return frame.sort_values(order, kind="mergesort").drop_duplicates(subset=[key], keep="first")
+
+
+def earliest_per_key_in_partition(df: DataFrame, key: str, order: list[str]) -> DataFrame:
+    """Each task keeps, for every value of ``key``, its row smallest by the ``order`` columns.
+
+    ``order`` columns must sort correctly as they are (no NULLs; encode
+    "missing last" as a leading flag column).
+    """
+
+    def keep_earliest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        kept = [_earliest(batch, key, order) for batch in batches if len(batch)]
+        if kept:
+            yield _earliest(pd.concat(kept, ignore_index=True), key, order)
+
+    return df.mapInPandas(keep_earliest, df.schema)
+
+
+def once_per_key(key: str, order: list[str], columns: list[str]):
+    """A stateful group function: emit a key's earliest row the first time the key is seen.
+
+    For ``applyInPandasWithState``: the state holds one flag per key, so a
+    key never enters twice, across micro-batches and restarts.
+    """
+
+    def pick(key_value, frames: Iterator[pd.DataFrame], state):
+        if state.exists:
+            return
+        rows = pd.concat(list(frames), ignore_index=True)
+        state.update((True,))
+        yield _earliest(rows, key, order).head(1)[columns]
+
+    return pick

@@ -15,6 +15,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from moodstream import schemas
 from moodstream.functions import messages as mf
@@ -140,63 +141,43 @@ def start_negative_feed(scored: DataFrame, checkpoint: str, delivery: Delivery,
                   trigger or {"availableNow": True})
 
 
-def feed_order() -> list:
-    """Earliest message first: time as written, then numeric id, then topic position."""
-    ts = F.try_to_timestamp(F.regexp_replace(F.substring("created_at", 1, 19), "T", " "),
-                            F.lit("yyyy-MM-dd HH:mm:ss"))
+# Sort keys of the ordered feed: time as written (unreadable last), numeric id, topic position.
+ORDER_COLUMNS = ["_ts_missing", "_ts", "_id_missing", "_id", "partition", "offset"]
+
+
+def with_feed_order(df: DataFrame) -> DataFrame:
+    """Add NULL-free sort keys: earliest time as written, then numeric id, then position."""
+    ts = F.unix_micros(F.try_to_timestamp(F.regexp_replace(F.substring("created_at", 1, 19), "T", " "),
+                                          F.lit("yyyy-MM-dd HH:mm:ss")))
     tweet = F.col("tweet_id").try_cast("decimal(38,0)")
-    return [ts.isNull(), ts, tweet.isNull(), tweet, F.col("partition"), F.col("offset")]
+    return df.select("*", ts.isNull().alias("_ts_missing"), F.coalesce(ts, F.lit(0)).alias("_ts"),
+                     tweet.isNull().alias("_id_missing"),
+                     F.coalesce(tweet, F.lit(0).cast("decimal(38,0)")).alias("_id"))
 
 
 def start_ordered_negative_feed(scored: DataFrame, checkpoint: str, delivery: Delivery,
                                 trigger: dict | None = None) -> StreamingQuery:
     """Negative feed whose entry is each new username's earliest message in its first batch.
 
-    Per batch, candidates are reduced to one per username with a min_by
-    aggregate (partial per task, so a very active username is no hot spot),
-    then usernames delivered by earlier batches are removed with an
-    anti-join against the feed table, which holds the per-username state.
-    """
-    candidates = negatives(scored)
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        firsts = scores.first_per_key(batch, "username", feed_order(),
-                                      ["created_at", "text", "profile_image_url"])
-        delivered = sinks.read_batches(batch.sparkSession, delivery.table)
-        if delivered is not None:
-            # Probe the (large) feed table with this batch's (small) candidates, so
-            # adaptive execution can broadcast the candidates and scan the feed
-            # without shuffling it; then drop the few usernames found.
-            earlier = delivered.where(F.col("batch_id") < batch_id).select("username")
-            seen = earlier.join(firsts.select("username"), "username", "left_semi")
-            firsts = firsts.join(seen, "username", "left_anti")
-        _deliver_feed(firsts.select(*FEED_COLUMNS), delivery, batch_id)
-    return _start(candidates, "negative_feed_ordered", checkpoint, "append", process,
-                  trigger or {"availableNow": True})
-
-
-SCORED_SCHEMA = ("partition int, offset bigint, created_at string, text string, tweet_id string, "
-                 "username string, profile_image_url string, prediction double")
-
-
-def start_scoring(scored: DataFrame, checkpoint: str, table: str,
-                  trigger: dict | None = None) -> StreamingQuery:
-    """Score every message once into a table that the count and feed queries both read.
-
-    Scoring (stemming and the classifier) is the costly step; sharing it
-    halves the work of running both queries over the topic.
+    Each task first keeps its earliest message per username (stateless, so
+    a group reaching the state step holds at most one row per task); the
+    stateful step then emits a username once and remembers it in the
+    checkpointed state store.
     """
-    return (scored.writeStream.queryName("score_messages").format("parquet").outputMode("append")
-            .option("checkpointLocation", checkpoint).option("path", table)
-            .trigger(**(trigger or {"availableNow": True})).start())
-
+    keyed = with_feed_order(negatives(scored).select(
+        *FEED_COLUMNS, "tweet_id", "partition", "offset"))
+    reduced = partitionwise.earliest_per_key_in_partition(keyed, "username", ORDER_COLUMNS)
+    feed = reduced.groupBy("username").applyInPandasWithState(
+        partitionwise.once_per_key("username", ORDER_COLUMNS, FEED_COLUMNS),
+        outputStructType="username string, created_at string, text string, "
+                         "profile_image_url string",
+        stateStructType="delivered boolean", outputMode="append",
+        timeoutConf=GroupStateTimeout.NoTimeout)
 
-def read_scored(spark, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The shared scored table as a stream; its commit log gives each row exactly once."""
-    reader = spark.readStream.schema(SCORED_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(table)
+    def process(rows: DataFrame, batch_id: int) -> None:
+        _deliver_feed(rows, delivery, batch_id)
+    return _start(feed, "negative_feed_ordered", checkpoint, "append", process,
+                  trigger or {"availableNow": True})
 
 
 def read_feed(spark, table: str) -> DataFrame:

@@ -206,3 +206,58 @@ def test_recorded_progress_feeds_the_progress_analytics(spark, small):
     assert {"process_rate", "batch_duration"} <= names
     summary = progress_ops.steady_state_summary(metrics, first_batch=0)
     assert summary.where("metric = 'batch_duration' AND mean > 0").count() >= 1
+
+
+def test_ordered_feed_picks_each_users_earliest_negative(spark, small):
+    import datetime as dt
+    from decimal import Decimal, InvalidOperation
+
+    scored = jobs.stream_score_posts(spark, small).toPandas()
+    feed = {r["username"]: r for r in jobs.stream_negative_feed_ordered(spark, small).collect()}
+    neg = scored[(scored["prediction"] == 2.0) & scored["username"].notna()]
+
+    def key(row):
+        head = (row["created_at"] or "")[:19].replace("T", " ")
+        try:
+            ts = dt.datetime.strptime(head, "%Y-%m-%d %H:%M:%S")
+        except ValueError:
+            ts = None
+        try:
+            tid = Decimal(row["tweet_id"]) if row["tweet_id"] is not None else None
+        except InvalidOperation:
+            tid = None
+        return (ts is None, ts or dt.datetime.min, tid is None, tid or Decimal(0),
+                row["partition"], row["offset"])
+
+    want = {}
+    for _, row in neg.iterrows():
+        best = want.get(row["username"])
+        if best is None or key(row) < key(best):
+            want[row["username"]] = row
+    assert set(feed) == set(want)
+    for user, row in want.items():
+        assert (feed[user]["created_at"], feed[user]["text"]) == (row["created_at"], row["text"])
+
+
+def test_feeds_remember_users_across_restarts(spark):
+    scratch = tempfile.mkdtemp(prefix="stream-test-")
+    _scored_batches(spark, f"{scratch}/in")
+
+    def scored():
+        return stream_files(spark, f"{scratch}/in/*/*.parquet",
+                            spark.createDataFrame([], SCORED).schema, max_files_per_trigger=1)
+
+    starts = (consumer.start_negative_feed, consumer.start_ordered_negative_feed)
+    for start in starts:
+        feed = consumer.Delivery(f"{scratch}/feed-{start.__name__}")
+        start(scored(), f"{scratch}/ck-{start.__name__}", feed).awaitTermination()
+    # Made-up later messages: 'a' is negative again, 'd' is new.
+    later = [(1, 100, "2024-03-01 00:00:00+00:00", "again", "100", "a", None, 2.0),
+             (1, 101, "2024-03-01 00:00:00+00:00", "new", "101", "d", None, 2.0)]
+    spark.createDataFrame(later, SCORED).coalesce(1).write.parquet(f"{scratch}/in/b3")
+    for start in starts:
+        feed = consumer.Delivery(f"{scratch}/feed-{start.__name__}")
+        start(scored(), f"{scratch}/ck-{start.__name__}", feed).awaitTermination()
+        rows = consumer.read_feed(spark, feed.table).collect()
+        assert sorted(r["username"] for r in rows) == ["a", "b", "d"]
+        assert {r["username"]: r["text"] for r in rows}["a"] == "t"
