@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from moodstream import schemas
 from moodstream.operators import ingest as ingest_ops
 from moodstream.operators import scores, skew
-from moodstream.plans import ingest as ingest_jobs
 from moodstream.operators.training import stable
+from moodstream.plans import ingest as ingest_jobs
 from moodstream.plans import models
 from moodstream.session import run_path
 from moodstream.sources.tables import read_table, stream_table
@@ -30,6 +30,7 @@ READ_TOPIC_SQL = ('SELECT key, value, topic, partition, "offset", timestamp, tim
 
 
 def envelope_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The topic's records as a stream, from the earliest offsets."""
     return stream_topic(spark, f"{tables_dir.rstrip('/')}/envelopes.parquet")
 
 
@@ -145,6 +146,7 @@ def stream_sentiment_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_negative_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed of negative messages, each username at most once across batches."""
     run = run_path(spark, tables_dir, "stream_negative_feed")
     delivery = consumer.Delivery(f"{run}/feed", _outbox(run), DASHBOARD_URL + "/addNegative")
     q = consumer.start_negative_feed(scored_stream(spark, tables_dir), f"{run}/checkpoint", delivery)
@@ -153,6 +155,7 @@ def stream_negative_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_negative_feed_ordered(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed whose entry per username is its earliest negative message in the deciding batch."""
     run = run_path(spark, tables_dir, "stream_negative_feed_ordered")
     delivery = consumer.Delivery(f"{run}/feed", _outbox(run), DASHBOARD_URL + "/addNegative")
     q = consumer.start_ordered_negative_feed(scored_stream(spark, tables_dir), f"{run}/checkpoint",
