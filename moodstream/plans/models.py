@@ -125,6 +125,7 @@ def tune_embedding_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     train, _ = training_rows(spark, tables_dir)
     tokens = ops.stable(feature_ops.apply_stages(ops.labeled(train), feature_ops.embedding_token_stages())
                         .select("sample_id", "label", "words"))
+    feature_ops.check_word2vec_size(tokens, "words")
     w2v = feature_ops.word2vec("words", "features", seed=SEED,
                                num_partitions=ops.word2vec_partitions(spark)).fit(tokens)
     vectors = ops.stable(w2v.transform(tokens).select("sample_id", "label", "features"))

@@ -79,3 +79,16 @@ def test_embedding_laws(spark, small):
         if key in by_bag:
             assert max(abs(a - b) for a, b in zip(by_bag[key], vec)) < 1e-9
         by_bag[key] = vec
+
+
+def test_word_vector_size_check(spark, small):
+    from moodstream.operators import features as ops
+
+    tokens = ops.word_tokens(jobs.complete_corpus(spark, small))
+    assert ops.check_word2vec_size(tokens) > 0
+    spark.conf.set(ops.WORD2VEC_DRIVER_BYTES_CONF, "1000")
+    try:
+        with pytest.raises(ValueError):
+            ops.check_word2vec_size(tokens)
+    finally:
+        spark.conf.unset(ops.WORD2VEC_DRIVER_BYTES_CONF)
