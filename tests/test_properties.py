@@ -1,5 +1,6 @@
 """Property tests: Spark expressions against plain-Python statements of the same rules."""
 
+import datetime as dt
 import json
 import re
 
@@ -118,3 +119,37 @@ def test_whole_word_search_follows_the_rule(spark, values):
     want = {i for i, v in enumerate(values)
             if python_has_word(v, "zephyr") and python_has_word(v, "motors")}
     assert got == want
+
+
+FEED_TIME = re.compile(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}$")
+
+
+def python_feed_time(value):
+    if value is None:
+        return None
+    head = value[:19]
+    if not FEED_TIME.match(head):
+        return None
+    try:
+        parsed = dt.datetime.strptime(head.replace("T", " "), "%Y-%m-%d %H:%M:%S")
+    except ValueError:
+        return None
+    return parsed.strftime("%B %d, %H:%M")
+
+
+feed_times = st.one_of(
+    st.datetimes(min_value=dt.datetime(1900, 1, 1), max_value=dt.datetime(2100, 1, 1)).flatmap(
+        lambda d: st.sampled_from([d.strftime("%Y-%m-%d %H:%M:%S") + tail
+                                   for tail in ("+00:00", "-05:00", "Z", "", ".5")]
+                                  + [d.strftime("%Y-%m-%dT%H:%M:%S")])),
+    st.sampled_from(["yesterday", "2024-02-30 10:00:00", "2024-13-01 00:00:00", "2024-01-01",
+                     "2024-1-1 1:2:3", " 2024-01-01 00:00:00", ""]),
+    st.none())
+
+
+@SETTINGS
+@given(values=st.lists(feed_times, min_size=1, max_size=30))
+def test_feed_time_follows_the_rule(spark, values):
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v string")
+    got = [r["t"] for r in df.select("i", mf.format_feed_time("v").alias("t")).orderBy("i").collect()]
+    assert got == [python_feed_time(v) for v in values]
