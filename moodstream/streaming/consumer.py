@@ -27,14 +27,18 @@ from moodstream.streaming import sinks
 FEED_COLUMNS = ["username", "created_at", "text", "profile_image_url"]
 
 
-def score_stream(records: DataFrame, model: PipelineModel, extra=()) -> DataFrame:
+def score_stream(records: DataFrame, model: PipelineModel, extra=(),
+                 drop_invalid: bool = False) -> DataFrame:
     """Every record scored once: parsed fields, cleaned text, predicted class.
 
     NULL or unparsable text is scored as empty text, so the number of scored
-    rows always equals the number of records.  ``extra`` names record
-    columns to carry along (such as the send ``timestamp``).
+    rows always equals the number of records; with ``drop_invalid`` records
+    that are empty, malformed or without text are skipped instead.
+    ``extra`` names record columns to carry along (such as the send ``timestamp``).
     """
     keep = ["partition", "offset", *extra]
+    if drop_invalid:
+        records = records.where(mf.invalid_reason("value").isNull())
     parsed = records.select(*keep, mf.parse_message(mf.decode_value("value")).alias("_m")) \
         .select(*keep, "_m.*") \
         .withColumn("text", tf.clean_text("text"))

@@ -261,3 +261,14 @@ def test_feeds_remember_users_across_restarts(spark):
         rows = consumer.read_feed(spark, feed.table).collect()
         assert sorted(r["username"] for r in rows) == ["a", "b", "d"]
         assert {r["username"]: r["text"] for r in rows}["a"] == "t"
+
+
+def test_dropping_invalid_records_scores_only_valid_ones(spark, small):
+    from moodstream.plans import ingest as ingest_jobs
+
+    model, _ = models.bow_model(spark, small)
+    records = spark.read.schema(schemas.ENVELOPE).parquet(f"{small}/envelopes.parquet")
+    kept = consumer.score_stream(records, model, drop_invalid=True)
+    invalid = ingest_jobs.invalid_messages(spark, small).count()
+    assert kept.count() == records.count() - invalid
+    assert kept.where("text IS NULL").count() == 0
