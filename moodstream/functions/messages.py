@@ -65,7 +65,7 @@ def format_feed_time(created_at: Column | str) -> Column:
     """'June 09, 07:05' from the first 19 characters, offset ignored; NULL when unreadable."""
     c = _col(created_at)
     head = F.substring(c, 1, 19)
-    valid = head.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}$") & \
+    valid = head.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}\z") & \
         F.try_to_timestamp(F.regexp_replace(head, "T", " "),
                            F.lit("yyyy-MM-dd HH:mm:ss")).isNotNull()
     day = F.try_to_timestamp(F.substring(head, 1, 10), F.lit("yyyy-MM-dd"))

@@ -66,7 +66,8 @@ def normalize_tokens_sql(column: str) -> str:
 def tokenize_lower_sql(column: str) -> str:
     """SQL for the lower-casing whitespace tokenizer (see ``tokenize_lower``)."""
     ws = sql_literal(WHITESPACE_CLASS)
-    trailing = sql_literal(WHITESPACE_CLASS + "+$")
+    # \z is the very end; Java's $ would also match before a final line terminator.
+    trailing = sql_literal(WHITESPACE_CLASS + "+\\z")
     low = f"lower({column})"
     return (f"CASE WHEN {low} = '' THEN array('') "
             f"WHEN regexp_replace({low}, {trailing}, '') = '' THEN cast(array() AS array<string>) "

@@ -38,7 +38,8 @@ def test_clean_text_cases(spark):
 
 
 def test_tokenizers(spark):
-    df = one_col(spark, [" Hi  there ", "", "  ", "I don't LIKE C++ 100% #Café :) not well-known"])
+    df = one_col(spark, [" Hi  there ", "", "  ", "I don't LIKE C++ 100% #Café :) not well-known",
+                         " \u2028", "a \u2029"])
     rows = df.select("v", tf.tokenize_lower("v").alias("low"),
                      F.expr(tf.normalize_tokens_sql(tf.tokenize_pattern_sql("v")))
                      .alias("norm")).collect()
@@ -46,6 +47,9 @@ def test_tokenizers(spark):
     assert got[" Hi  there "][0] == ["", "hi", "", "there"]
     assert got[""][0] == [""]
     assert got["  "][0] == []
+    # A final line separator is an ordinary character, so the space before it still splits.
+    assert got[" \u2028"][0] == ["", "\u2028"]
+    assert got["a \u2029"][0] == ["a", "\u2029"]
     assert got["I don't LIKE C++ 100% #Café :) not well-known"][1] == \
         ["I", "dont", "LIKE", "C++", "Café", "not", "wellknown"]
 
