@@ -78,3 +78,14 @@ def test_command_line_lists_and_runs_jobs(spark, small, tmp_path, capsys):
     out = str(tmp_path / "dist")
     assert main(["label_distribution", small, "--out", out]) == 0
     assert spark.read.parquet(out).count() > 0
+
+
+def test_command_line_never_overwrites_an_existing_folder(spark, small, tmp_path):
+    from moodstream.__main__ import main
+
+    out = tmp_path / "kept"
+    out.mkdir()
+    (out / "note.txt").write_text("made up for the test", encoding="utf-8")
+    with pytest.raises(Exception):
+        main(["label_distribution", small, "--out", str(out)])
+    assert (out / "note.txt").read_text(encoding="utf-8") == "made up for the test"
