@@ -2,12 +2,36 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from moodstream.llm import licenses, mixing, rules
+from moodstream.llm import contamination, languages, licenses, mixing, quality, rules, similar
 from moodstream.sources.tables import read_table
 
 
+def _held_out(parts: int, part: int) -> Column:
+    """Documents kept out of training, by a checksum of their id; null ids are never held out."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % parts == part, F.lit(False))
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score of every document by a model fitted on labels of two thirds of the ids."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = _held_out(3, 1)
+    model = quality.fit_quality_model(docs, read_table(spark, tables_dir, "labels").where(~held_out))
+    return quality.score_quality(docs.select("doc_id", held_out.alias("held_out"), "text"), model).select(
+        "doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language and language spans of every document, learnt on three quarters of the ids."""
+    docs = read_table(spark, tables_dir, "documents")
+    held_out = _held_out(4, 2)
+    model = languages.fit_language_model(docs.where(~held_out))
+    return languages.identify_languages(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score", "spans")
+
+
 def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measures of every document and whether the rule cascade keeps it."""
     return rules.apply_quality_rules(read_table(spark, tables_dir, "documents"))
@@ -21,3 +45,14 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def licence_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licences stated in every document."""
     return licenses.scan_licences(read_table(spark, tables_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Benchmark items that stand in documents, up to small edits."""
+    return contamination.find_leaks(read_table(spark, tables_dir, "documents"),
+                                    read_table(spark, tables_dir, "benchmark"))
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group of every document under links of Jaccard similarity on word n-grams."""
+    return similar.link_similar(read_table(spark, tables_dir, "documents"))
