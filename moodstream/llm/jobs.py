@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodstream.llm import contamination, languages, licenses, mixing, quality, rules, similar
+from moodstream.llm import contamination, languages, licenses, mixing, quality, repeats, rules, similar
 from moodstream.sources.tables import read_table
 
 
@@ -56,3 +56,8 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group of every document under links of Jaccard similarity on word n-grams."""
     return similar.link_similar(read_table(spark, tables_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages that stand in several documents, by document."""
+    return repeats.find_repeats(read_table(spark, tables_dir, "documents"))

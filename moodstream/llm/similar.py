@@ -67,7 +67,8 @@ def _common_shingles(docs: DataFrame) -> np.ndarray:
         counts = np.zeros(1 << COUNTER_BITS, np.int64)
         for batch in batches:
             for found in _sets(batch.column(0)):
-                np.add.at(counts, (found >> np.uint64(64 - COUNTER_BITS)).astype(np.int64), 1)
+                # A set has no shingle twice, and hardly ever two in one counter.
+                counts[(found >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)] += 1
         yield pa.record_batch([pa.array([counts.astype(np.float32).tobytes()], pa.binary())], ["counts"])
 
     tables = docs.select("text").mapInArrow(count, "counts binary").rdd.map(lambda r: np.frombuffer(r.counts, np.float32))
@@ -80,12 +81,36 @@ def _number(data: bytes) -> int:
     return int.from_bytes(blake2b(data, digest_size=8).digest(), "little", signed=True)
 
 
+def _sketch(found: np.ndarray) -> bytes:
+    """Number of shingles in each of about n / 8 classes by hash, at most 255."""
+    classes = 1 << max(3, (len(found) // 8).bit_length())
+    counts = np.bincount((found & np.uint64(classes - 1)).astype(np.int64), minlength=classes)
+    return np.minimum(counts, 255).astype(np.uint8).tobytes()
+
+
+def _may_link(a: bytes, b: bytes, n_a: int, n_b: int) -> bool:
+    """False only for sets that cannot link.
+
+    With a similarity of 0.75 or more, at most a seventh of n_a + n_b shingles are in
+    one set alone, and the class sizes differ by no more than that.
+    """
+    x, y = np.frombuffer(a, np.uint8).astype(int), np.frombuffer(b, np.uint8).astype(int)
+    if max(x.max(), y.max()) == 255:
+        return True
+    while len(x) != len(y):
+        if len(x) > len(y):
+            x = x.reshape(2, -1).sum(0)
+        else:
+            y = y.reshape(2, -1).sum(0)
+    return 7 * int(np.abs(x - y).sum()) <= n_a + n_b
+
+
 def _prefixes(common: Broadcast, with_tokens: bool) -> Callable[[str], Column]:
-    """Per text: size of its set, number of the set, number of its group and, if asked for, its prefix."""
+    """Per text: size of its set, number of the set, number of its group, and its prefix or else its sketch."""
     result = pa.struct([("n", pa.int64()), ("node", pa.int64()), ("grp", pa.int64()), ("rare", pa.int32()),
-                        ("prefix", pa.list_(pa.int64()))])
+                        ("sketch", pa.binary()), ("prefix", pa.list_(pa.int64()))])
 
-    @F.arrow_udf("struct<n:bigint,node:bigint,grp:bigint,rare:int,prefix:array<bigint>>")
+    @F.arrow_udf("struct<n:bigint,node:bigint,grp:bigint,rare:int,sketch:binary,prefix:array<bigint>>")
     def prefixes(texts: pa.Array) -> pa.Array:
         rows, tokens, sizes = [], [], []
         for found in _sets(texts):
@@ -94,27 +119,35 @@ def _prefixes(common: Broadcast, with_tokens: bool) -> Callable[[str], Column]:
             order = np.argsort(kinds, kind="stable")[:n - (3 * n + 3) // 4 + 1]
             prefix = found[order]
             rows.append((n, _number(found.tobytes()), _number(prefix.tobytes() + str(n).encode()),
-                         int((kinds[order] == 0).sum())))
+                         int((kinds[order] == 0).sum()), b"" if with_tokens else _sketch(found)))
             tokens.append(prefix if with_tokens else prefix[:0])
             sizes.append(len(tokens[-1]))
         lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()),
                                          pa.array(np.concatenate([np.zeros(0, np.uint64), *tokens]).view(np.int64)))
         columns = [pa.array(c, f.type) for c, f in zip(zip(*rows), result)] if rows else \
-            [pa.array([], f.type) for f in list(result)[:4]]
+            [pa.array([], f.type) for f in list(result)[:5]]
         return pa.StructArray.from_arrays([*columns, lists], fields=list(result))
 
     return prefixes
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The pairs ``a``, ``b`` of nodes whose sets link, by comparing the sets themselves.
+    """The pairs ``a``, ``b`` of nodes whose sets link.
 
-    Each node is read from one document.  A table of fixed size marks the documents
+    Pairs are first filtered by the sketches of their sets, then the sets themselves
+    are compared.  Each node is read from one document.  A table of fixed size marks the documents
     wanted, so only their sets are made and moved; others that it lets through
     by chance drop out in the join.
     """
-    pairs = (pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a < b")
-             .distinct().checkpoint())
+    @F.arrow_udf("boolean")
+    def may_link(a: pa.Array, b: pa.Array, n_a: pa.Array, n_b: pa.Array) -> pa.Array:
+        return pa.array(map(_may_link, *(x.to_pylist() for x in (a, b, n_a, n_b))), pa.bool_())
+
+    known = nodes.select("node", "n", "sketch")
+    one, two = (known.select(*[F.col(c).alias(f"{c}_{k}") for c in known.columns]) for k in "ab")
+    pairs = (pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a < b").distinct()
+             .join(one, F.col("a") == F.col("node_a")).join(two, F.col("b") == F.col("node_b"))
+             .where(may_link("sketch_a", "sketch_b", "n_a", "n_b")).select("a", "b").checkpoint())
     wanted = (pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
               .join(nodes.select("node", "n", "sample"), "node").checkpoint())
     marks = np.zeros(MARKS, bool)
@@ -130,7 +163,7 @@ def _verified(pairs: DataFrame, docs: DataFrame, nodes: DataFrame) -> DataFrame:
         return pa.array(out, pa.list_(pa.int64()))
 
     found = (docs.selectExpr(SAMPLE, "text").select("sample", sets("sample", "text").alias("found"))
-             .where("found IS NOT NULL").join(wanted, "sample").select("node", "n", "found"))
+             .where("found IS NOT NULL").join(wanted, "sample").select("node", "n", "found").checkpoint())
     one, two = (found.select(*[F.col(c).alias(f"{c}_{k}") for c in found.columns]) for k in "ab")
     shared_size = F.size(F.array_intersect("found_a", "found_b"))
     return (pairs.join(one, F.col("a") == F.col("node_a")).join(two, F.col("b") == F.col("node_b"))
@@ -154,9 +187,9 @@ def link_similar(docs: DataFrame) -> DataFrame:
     docs = docs.select("doc_id", "text")
     common = docs.sparkSession.sparkContext.broadcast(_common_shingles(docs))
     sized = (docs.select("doc_id", F.expr(SAMPLE), _prefixes(common, False)("text").alias("s"))
-             .select("doc_id", "sample", "s.n", "s.node", "s.grp").checkpoint())
+             .select("doc_id", "sample", "s.n", "s.node", "s.grp", "s.sketch").checkpoint())
     nodes = (sized.where("n > 0").groupBy("node").agg(F.first("n").alias("n"), F.first("grp").alias("grp"),
-                                                      F.min("sample").alias("sample")).checkpoint())
+                                                      F.first("sketch").alias("sketch"), F.min("sample").alias("sample")).checkpoint())
 
     # Rows of common shingles are dealt over salts, so that no task gets all of one shingle.
     tokens = (docs.select(_prefixes(common, True)("text").alias("s")).select("s.grp", "s.rare", F.posexplode("s.prefix"))
@@ -177,7 +210,7 @@ def link_similar(docs: DataFrame) -> DataFrame:
              .join(heads.select(F.col("grp").alias("b"), F.col("head").alias("y")), "b").select("x", "y"))
     inside = nodes.join(heads, "grp").where("node != head").select("node", "head")
     edges = _verified(stars.union(inside).toDF("a", "b"), docs, nodes)
-    linked = _with_components(nodes, edges).checkpoint()
+    linked = _with_components(nodes.select("node", "n", "grp"), edges).checkpoint()
 
     # What shares a shingle but is not connected yet is expanded and compared pair by pair.
     parts = linked.groupBy("grp", "component", "n").agg(F.min("node").alias("any"))
@@ -196,7 +229,7 @@ def link_similar(docs: DataFrame) -> DataFrame:
     edges = edges.union(_verified(pairs.union(inner), docs, nodes))
 
     linked = _with_components(nodes, edges).select("node", "component")
-    every = sized.join(linked, "node", "left")
+    every = sized.select("doc_id", "n", "node").join(linked, "node", "left")
     lowest = every.where("n > 0").groupBy("component").agg(F.min("doc_id").alias("lowest"))
     return every.join(lowest, "component", "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("lowest", "doc_id").alias("component_id"))
