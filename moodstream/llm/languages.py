@@ -222,7 +222,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     @F.arrow_udf("struct<lang_pred:string,score:double,spans:array<struct<start:int,end:int,lang:string>>>")
     def tag(text: pa.Array) -> pa.Array:
         # Some texts at a time, by their bytes; a longer text is taken alone.
-        group = np.cumsum(np.diff(utf8(text)[1])) // (4 * PIECE)
+        group = np.cumsum(np.diff(utf8(text)[1])) // (8 * PIECE)
         cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(text)]
         rows = [row for a, b in zip(cuts, cuts[1:]) for row in _tag(text.slice(a, b - a), shared.value)]
         return pa.array([dict(zip(("lang_pred", "score", "spans"), row)) for row in rows], result)

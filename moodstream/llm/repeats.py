@@ -19,16 +19,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from moodstream.llm.arrow_text import PIECE, hash_words, mix, pieces, shingles, utf8, word_ranges
 from moodstream.llm.components import connected_components
 from moodstream.session import checkpoint_root
 
 SHINGLE, PARAGRAPH, NEIGHBOURS = 5, 24, 26
-BANDS, ROWS = 4, 2
+BANDS, ROWS = 5, 3
 MARKS = 1 << 24
 
 _RUNS = PARAGRAPH - SHINGLE + 1
@@ -47,7 +46,7 @@ def _starts(runs: np.ndarray) -> np.ndarray:
 
 def _paragraphs(texts: pa.Array) -> Iterator[tuple[np.ndarray, ...]]:
     """Some texts at a time: of each paragraph its text's number, first word and hash, and its word runs."""
-    ends = np.cumsum(np.diff(utf8(texts)[1])) // (4 * PIECE)
+    ends = np.cumsum(np.diff(utf8(texts)[1])) // (8 * PIECE)
     cuts = [0, *(np.flatnonzero(np.diff(ends)) + 1).tolist(), len(texts)]
     for a, b in zip(cuts, cuts[1:]):
         words, first = hash_words(*utf8(texts.slice(a, b - a)))
@@ -65,8 +64,8 @@ def _paragraphs(texts: pa.Array) -> Iterator[tuple[np.ndarray, ...]]:
 def _marked(numbers: DataFrame) -> np.ndarray:
     """A table of fixed size that is true for these numbers, and for few others."""
     marks = np.zeros(MARKS, bool)
-    places = numbers.select(F.pmod("number", F.lit(MARKS)).cast("int").alias("place")).distinct().toPandas()["place"]
-    marks[places.to_numpy(int)] = True
+    places = numbers.select(F.pmod("number", F.lit(MARKS)).cast("int").alias("place")).distinct().toArrow()["place"]
+    marks[places.to_numpy()] = True
     return np.packbits(marks)
 
 
@@ -89,7 +88,9 @@ def _banded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             own = runs[at[first][:, None] + np.arange(_RUNS)]
             lows = [mix(own * seed).min(1) for seed in _SEEDS]
             for b in range(BANDS):
-                band = mix(lows[ROWS * b] * np.uint64(5) + lows[ROWS * b + 1] + np.uint64(b))
+                band = np.full(len(first), b, np.uint64)
+                for low in lows[ROWS * b:ROWS * (b + 1)]:
+                    band = mix(band * np.uint64(5) + low)
                 yield pa.record_batch([pa.array(band.view(np.int64)), pa.array(number[first].view(np.int64)),
                                        pa.array(doc[first]), pa.array(doc[first] != doc[last])],
                                       ["band", "number", "doc", "more"])
@@ -106,10 +107,12 @@ def _similar(pairs: DataFrame, docs: DataFrame) -> DataFrame:
                 number, first = np.unique(number, return_index=True)
                 own = _is_marked(marks.value, number)
                 rows = runs[at[first[own]][:, None] + np.arange(_RUNS)]
-                yield pa.record_batch([pa.array(number[own].view(np.int64)),
-                                       pa.array(list(rows.view(np.int64)), pa.list_(pa.int64()))], ["number", "runs"])
+                # 32 bits tell the runs of two paragraphs apart.
+                short = pa.array((rows >> np.uint64(32)).astype(np.uint32).view(np.int32).ravel())
+                lists = pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1) * _RUNS, pa.int32()), short)
+                yield pa.record_batch([pa.array(number[own].view(np.int64)), lists], ["number", "runs"])
 
-    found = (docs.select("text").mapInArrow(contents, "number bigint, runs array<bigint>")
+    found = (docs.select("text").mapInArrow(contents, "number bigint, runs array<int>")
              .join(numbers, "number").groupBy("number").agg(F.first("runs").alias("runs")).checkpoint())
     shared = F.size(F.array_intersect("x", "y"))
     return (pairs.join(found.toDF("a", "x"), "a").join(found.toDF("b", "y"), "b")

@@ -8,7 +8,7 @@ same for all sets, the first quarter of two such sets (the prefixes) must share
 2. Groups that share a prefix shingle are candidates.  Each is first compared with one
    centre per shingle, the one it shares most shingles with, which already links nearly
    all copies.
-3. Pairs that share a shingle but are not connected by then are all expanded to
+3. Components that share a shingle but are not connected by then are all expanded to
    their members and compared, so no link is lost; pairs whose sizes rule out a
    link are left out before.
 
@@ -45,7 +45,7 @@ SAMPLE = "xxhash64(doc_id, text) AS sample"
 
 def _sets(texts: pa.Array) -> Iterator[np.ndarray]:
     """The set of shingles of each text, rising; a text of fewer words is one shingle."""
-    ends = np.cumsum(np.diff(utf8(texts)[1])) // (4 * PIECE)
+    ends = np.cumsum(np.diff(utf8(texts)[1])) // (8 * PIECE)
     cuts = [0, *(np.flatnonzero(np.diff(ends)) + 1).tolist(), len(texts)]
     for a, b in zip(cuts, cuts[1:]):
         words, first = hash_words(*utf8(texts.slice(a, b - a)))
@@ -64,14 +64,16 @@ def _common_shingles(docs: DataFrame) -> np.ndarray:
     """How common the shingles of each counter are, from 0 (as most) upwards."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(1 << COUNTER_BITS, np.int64)
+        # One byte a counter; what reaches 255 in one task is common in any case.
+        counts = np.zeros(1 << COUNTER_BITS, np.uint8)
         for batch in batches:
             for found in _sets(batch.column(0)):
                 # A set has no shingle twice, and hardly ever two in one counter.
-                counts[(found >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)] += 1
-        yield pa.record_batch([pa.array([counts.astype(np.float32).tobytes()], pa.binary())], ["counts"])
+                at = (found >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)
+                counts[at] += counts[at] < 255
+        yield pa.record_batch([pa.array([counts.tobytes()], pa.binary())], ["counts"])
 
-    tables = docs.select("text").mapInArrow(count, "counts binary").rdd.map(lambda r: np.frombuffer(r.counts, np.float32))
+    tables = docs.select("text").mapInArrow(count, "counts binary").rdd.map(lambda r: np.frombuffer(r.counts, np.uint8))
     counts = tables.treeAggregate(np.zeros(1 << COUNTER_BITS, np.float32), lambda a, b: a + b, lambda a, b: a + b)
     usual = counts.mean() + 6 * np.sqrt(counts.mean()) + 8
     return np.where(counts > usual, 1 + np.log2(np.maximum(counts, 1) / usual), 0).astype(np.uint8)
@@ -151,7 +153,7 @@ def _verified(pairs: DataFrame, docs: DataFrame, nodes: DataFrame) -> DataFrame:
     wanted = (pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
               .join(nodes.select("node", "n", "sample"), "node").checkpoint())
     marks = np.zeros(MARKS, bool)
-    marks[wanted.select(F.pmod("sample", F.lit(MARKS)).alias("place")).distinct().toPandas()["place"].to_numpy(int)] = True
+    marks[wanted.select(F.pmod("sample", F.lit(MARKS)).alias("place")).distinct().toArrow()["place"].to_numpy()] = True
     shared = docs.sparkSession.sparkContext.broadcast(marks)
 
     @F.arrow_udf("array<bigint>")
@@ -176,6 +178,30 @@ def _with_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             .withColumn("component", F.coalesce("component", "node")))
 
 
+def _met(shared: DataFrame, linked: DataFrame) -> DataFrame:
+    """The groups that have each shingle, with their components, where those are several."""
+    parts = linked.select("grp", "component").distinct()
+    met = shared.select("token", "grp").join(parts, "grp")
+    mixed = met.groupBy("token").agg(F.min("component").alias("c"), F.max("component").alias("d")).where("c < d")
+    return met.join(mixed.select("token"), "token")
+
+
+def _unconnected(shared: DataFrame, linked: DataFrame) -> DataFrame:
+    """All pairs of nodes from different components that have a shingle in common and fit in size."""
+    sizes = linked.groupBy("component").agg(F.min("n").alias("least"), F.max("n").alias("most"))
+    met = _met(shared, linked).select("token", "component").distinct().join(sizes, "component").checkpoint()
+    other = met.select("token", *[F.col(c).alias(f"{c}_b") for c in ("component", "least", "most")])
+    # Groups whose members are in several components have met as well.
+    inside = linked.select("grp", "component").distinct()
+    inside = inside.join(inside.toDF("grp", "component_b"), "grp").where("component < component_b").drop("grp")
+    pairs = (met.join(other, "token").where("component < component_b AND 4 * most >= 3 * least_b AND 4 * most_b >= 3 * least")
+             .select("component", "component_b").union(inside).distinct())
+    members = linked.select("component", "node", "n")
+    return (pairs.join(members, "component")
+            .join(members.select(*[F.col(c).alias(f"{c}_b") for c in members.columns]), "component_b")
+            .where("4 * least(n, n_b) >= 3 * greatest(n, n_b)").select(F.col("node").alias("a"), F.col("node_b").alias("b")))
+
+
 def link_similar(docs: DataFrame) -> DataFrame:
     """Per document ``n_shingles`` and ``component_id``, the smallest id that links lead to.
 
@@ -211,22 +237,7 @@ def link_similar(docs: DataFrame) -> DataFrame:
     inside = nodes.join(heads, "grp").where("node != head").select("node", "head")
     edges = _verified(stars.union(inside).toDF("a", "b"), docs, nodes)
     linked = _with_components(nodes.select("node", "n", "grp"), edges).checkpoint()
-
-    # What shares a shingle but is not connected yet is expanded and compared pair by pair.
-    parts = linked.groupBy("grp", "component", "n").agg(F.min("node").alias("any"))
-    open_ = shared.select("token", "grp").join(parts, "grp")
-    mixed = open_.groupBy("token").agg(F.min("component").alias("c"), F.max("component").alias("d")).where("c < d")
-    open_ = open_.join(mixed.select("token"), "token").select("token", "grp", "component", "n").checkpoint()
-    other = open_.select("token", *[F.col(c).alias(f"{c}_b") for c in ("grp", "component", "n")])
-    rest = (open_.join(other, "token").where("component < component_b AND 4 * least(n, n_b) >= 3 * greatest(n, n_b)")
-            .select("grp", "component", "grp_b", "component_b").distinct())
-    members = linked.select("grp", "component", "node")
-    pairs = (rest.join(members, ["grp", "component"]).withColumnRenamed("node", "a")
-             .join(members.select(*[F.col(c).alias(f"{c}_b") for c in members.columns]), ["grp_b", "component_b"])
-             .select("a", F.col("node_b").alias("b")))
-    inner = members.join(members.select("grp", F.col("component").alias("c"), F.col("node").alias("b")), "grp").where(
-        "component < c").select(F.col("node").alias("a"), "b")
-    edges = edges.union(_verified(pairs.union(inner), docs, nodes))
+    edges = edges.union(_verified(_unconnected(shared, linked), docs, nodes))
 
     linked = _with_components(nodes, edges).select("node", "component")
     every = sized.select("doc_id", "n", "node").join(linked, "node", "left")
