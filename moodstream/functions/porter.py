@@ -3,7 +3,7 @@
 Written from the paper.  Any character other than a to z counts as a
 consonant, and words of one or two characters are left as they are.  Tokens
 are lower-cased (Unicode) before stemming.  ``stem_array`` applies it to
-Arrow batches of token arrays inside Spark tasks, with a per-worker cache,
+Arrow batches of token arrays inside Spark tasks, with a cache per batch,
 since the same words recur across posts.
 """
 
@@ -26,41 +26,32 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _VOWELS = frozenset("aeiou")
 
 
-def _is_consonant(word: str, i: int) -> bool:
-    ch = word[i]
-    if ch in _VOWELS:
-        return False
-    if ch == "y":
-        return i == 0 or not _is_consonant(word, i - 1)
-    return True
+def _consonants(word: str) -> list[bool]:
+    """Whether each character is a consonant; y is one at the start and after a vowel."""
+    flags, last = [], False
+    for ch in word:
+        last = ch not in _VOWELS and (ch != "y" or not last)
+        flags.append(last)
+    return flags
 
 
 def _measure(stem: str) -> int:
     """m in [C](VC)^m[V]: the number of vowel-consonant sequences."""
-    m, prev_vowel = 0, False
-    for i in range(len(stem)):
-        vowel = not _is_consonant(stem, i)
-        if prev_vowel and not vowel:
-            m += 1
-        prev_vowel = vowel
-    return m
+    flags = _consonants(stem)
+    return sum(b and not a for a, b in zip(flags, flags[1:]))
 
 
 def _has_vowel(stem: str) -> bool:
-    return any(not _is_consonant(stem, i) for i in range(len(stem)))
+    return not all(_consonants(stem))
 
 
 def _double_consonant(word: str) -> bool:
-    return len(word) >= 2 and word[-1] == word[-2] and _is_consonant(word, len(word) - 1)
+    return len(word) >= 2 and word[-1] == word[-2] and _consonants(word)[-1]
 
 
 def _cvc(word: str) -> bool:
     """*o: ends consonant-vowel-consonant, the last not w, x or y."""
-    if len(word) < 3:
-        return False
-    n = len(word)
-    return (_is_consonant(word, n - 3) and not _is_consonant(word, n - 2)
-            and _is_consonant(word, n - 1) and word[-1] not in "wxy")
+    return _consonants(word)[-3:] == [True, False, True] and word[-1] not in "wxy"
 
 
 # Step 2 and step 3 suffix rules: (suffix, replacement), applied when m(stem) > 0.

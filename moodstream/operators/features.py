@@ -30,7 +30,8 @@ MIN_DOC_COUNT = 5
 STOP_WORD_LOCALE = "en_US"
 MIN_WORD_COUNT = 5
 # Session setting: most bytes the word-vector model may hold on the Spark driver.
-WORD2VEC_DRIVER_BYTES_CONF = "moodstream.word2vec.maxDriverBytes"
+# Tasks that train word vectors side by side; MLlib merges their models.
+WORD2VEC_PARTITIONS = 4
 
 
 class PorterStemmer(Transformer, HasInputCol, HasOutputCol,
@@ -169,35 +170,15 @@ def stem_vocabulary(clean_tokens: DataFrame, tokens_col: str = "clean_tokens") -
 
 
 def word2vec(input_col: str = "words", output_col: str = "features", size: int = 200,
-             seed: int = 42, num_partitions: int = 1) -> Word2Vec:
+             seed: int = 42, num_partitions: int = WORD2VEC_PARTITIONS) -> Word2Vec:
     """Skip-gram word vectors: window 5, min count 5, one pass, step 0.025."""
     return Word2Vec(vectorSize=size, windowSize=5, minCount=MIN_WORD_COUNT, maxIter=1,
                     stepSize=0.025, seed=seed, inputCol=input_col, outputCol=output_col,
                     numPartitions=num_partitions)
 
 
-def check_word2vec_size(tokens: DataFrame, tokens_col: str = "words", size: int = 200) -> int:
-    """Count the words the model will keep and fail early if it would not fit on the driver.
-
-    MLlib builds the vocabulary and two size-wide float vectors per word on
-    the driver; the vocabulary grows with the corpus, so its size is
-    checked with a distributed count before fitting.
-    """
-    spark = tokens.sparkSession
-    budget = int(spark.conf.get(WORD2VEC_DRIVER_BYTES_CONF, str(4 << 30)))
-    words = tokens.select(F.explode(tokens_col).alias("w")).groupBy("w").count() \
-        .where(F.col("count") >= MIN_WORD_COUNT).count()
-    needed = words * size * 4 * 2
-    if needed > budget:
-        raise ValueError(f"word vectors for {words} words need about {needed >> 20} MiB on the "
-                         f"driver, over {WORD2VEC_DRIVER_BYTES_CONF}={budget}; raise the limit "
-                         "and the driver memory, or shorten the vectors")
-    return words
-
-
 def embed_words(tokens: DataFrame, key: str = "sample_id", tokens_col: str = "words",
-                size: int = 200, seed: int = 42, num_partitions: int = 1) -> DataFrame:
+                size: int = 200, seed: int = 42, num_partitions: int = WORD2VEC_PARTITIONS) -> DataFrame:
     """Fit word vectors on the token lists and average them per row (unknown tokens add zeros)."""
-    check_word2vec_size(tokens, tokens_col, size)
     model = word2vec(tokens_col, "vector", size, seed, num_partitions).fit(tokens)
     return model.transform(tokens).select(key, vector_to_array("vector").alias("vector"))

@@ -39,7 +39,7 @@ WORD2VEC_PARTITIONS_CONF = "moodstream.word2vec.numPartitions"
 
 
 def word2vec_partitions(spark) -> int:
-    return int(spark.conf.get(WORD2VEC_PARTITIONS_CONF, "1"))
+    return int(spark.conf.get(WORD2VEC_PARTITIONS_CONF, str(features.WORD2VEC_PARTITIONS)))
 
 
 def logistic_regression(params: dict, features_col: str = "features",
@@ -104,7 +104,6 @@ def fit_embedding_model(train: DataFrame, params: dict | None = None,
     """Word-vector pipeline fitted on ``train``."""
     tokens = stable(features.apply_stages(labeled(train), features.embedding_token_stages())
                     .select("sample_id", "label", "words"))
-    features.check_word2vec_size(tokens, "words")
     w2v = features.word2vec("words", "features", seed=seed,
                             num_partitions=word2vec_partitions(train.sparkSession)).fit(tokens)
     vectors = stable(w2v.transform(tokens).select("sample_id", "label", "features"))

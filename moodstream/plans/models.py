@@ -70,10 +70,14 @@ def train_embedding_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def bow_model(spark: SparkSession, tables_dir: str) -> tuple[PipelineModel, str]:
-    """The saved bag-of-words model of this tables folder, trained first if this process has none."""
+    """The saved bag-of-words model of this tables folder; trained first if none is saved."""
     path = model_path(spark, tables_dir, "bow")
     if path not in _FITTED:
-        train_bow_model(spark, tables_dir)
+        saved = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/stages")
+        if saved.getFileSystem(spark._jsc.hadoopConfiguration()).exists(saved):
+            _FITTED[path] = ops.load_model(path)
+        else:
+            train_bow_model(spark, tables_dir)
     return _FITTED[path], path
 
 
@@ -125,7 +129,6 @@ def tune_embedding_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     train, _ = training_rows(spark, tables_dir)
     tokens = ops.stable(feature_ops.apply_stages(ops.labeled(train), feature_ops.embedding_token_stages())
                         .select("sample_id", "label", "words"))
-    feature_ops.check_word2vec_size(tokens, "words")
     w2v = feature_ops.word2vec("words", "features", seed=SEED,
                                num_partitions=ops.word2vec_partitions(spark)).fit(tokens)
     vectors = ops.stable(w2v.transform(tokens).select("sample_id", "label", "features"))

@@ -238,14 +238,13 @@ def run_side_by_side(queries: list[StreamingQuery], poll_s: float | None = None,
     run (for example to flush progress records).
     """
     try:
-        if poll_s is not None:
-            while any(q.isActive for q in queries):
-                for q in queries:
-                    if q.exception() is not None:
-                        raise q.exception()
-                queries[0].awaitTermination(poll_s)
-                if on_poll is not None:
-                    on_poll()
+        while any(q.isActive for q in queries):
+            for q in queries:
+                if q.exception() is not None:
+                    raise q.exception()
+            next(q for q in [*filter(lambda q: q.isActive, queries), queries[0]]).awaitTermination(poll_s or 1)
+            if on_poll is not None:
+                on_poll()
         for q in queries:
             q.awaitTermination()
     finally:
@@ -274,8 +273,8 @@ def run_consumer(scored: DataFrame, run_dir: str, transport=None, dashboard_url:
         if "availableNow" in trigger:
             run_side_by_side([scoring])
         scored = read_scored(scored.sparkSession, f"{run_dir}/scored")
-    counts = Delivery(f"{run_dir}/counts", transport, dashboard_url.rstrip("/") + "/updateData")
-    feed = Delivery(f"{run_dir}/feed", transport, dashboard_url.rstrip("/") + "/addNegative")
+    counts = Delivery(f"{run_dir}/counts", transport, dashboard_url.rstrip("/") + "/updatedata")
+    feed = Delivery(f"{run_dir}/feed", transport, dashboard_url.rstrip("/") + "/add_negative_tweet")
     started += [start_counts(scored, f"{run_dir}/checkpoints/counts", counts, trigger),
                 start_negative_feed(scored, f"{run_dir}/checkpoints/feed", feed, trigger)]
     if wait:

@@ -126,7 +126,7 @@ def _outbox(run: str) -> sinks.OutboxTable:
 def stream_sentiment_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running per-class counts, upserted into the stored summary after every batch."""
     run = run_path(spark, tables_dir, "stream_sentiment_counts")
-    delivery = consumer.Delivery(f"{run}/counts", _outbox(run), DASHBOARD_URL + "/updateData")
+    delivery = consumer.Delivery(f"{run}/counts", _outbox(run), DASHBOARD_URL + "/updatedata")
     q = consumer.start_counts(scored_stream(spark, tables_dir), f"{run}/checkpoint", delivery)
     q.awaitTermination()
     return consumer.read_counts(spark, delivery.table)
@@ -148,7 +148,7 @@ def stream_sentiment_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_negative_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feed of negative messages, each username at most once across batches."""
     run = run_path(spark, tables_dir, "stream_negative_feed")
-    delivery = consumer.Delivery(f"{run}/feed", _outbox(run), DASHBOARD_URL + "/addNegative")
+    delivery = consumer.Delivery(f"{run}/feed", _outbox(run), DASHBOARD_URL + "/add_negative_tweet")
     q = consumer.start_negative_feed(scored_stream(spark, tables_dir), f"{run}/checkpoint", delivery)
     q.awaitTermination()
     return consumer.read_feed(spark, delivery.table)
@@ -157,7 +157,7 @@ def stream_negative_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_negative_feed_ordered(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feed whose entry per username is its earliest negative message in the deciding batch."""
     run = run_path(spark, tables_dir, "stream_negative_feed_ordered")
-    delivery = consumer.Delivery(f"{run}/feed", _outbox(run), DASHBOARD_URL + "/addNegative")
+    delivery = consumer.Delivery(f"{run}/feed", _outbox(run), DASHBOARD_URL + "/add_negative_tweet")
     q = consumer.start_ordered_negative_feed(scored_stream(spark, tables_dir), f"{run}/checkpoint",
                                              delivery)
     q.awaitTermination()

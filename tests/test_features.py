@@ -81,14 +81,6 @@ def test_embedding_laws(spark, small):
         by_bag[key] = vec
 
 
-def test_word_vector_size_check(spark, small):
-    from moodstream.operators import features as ops
-
-    tokens = ops.word_tokens(jobs.complete_corpus(spark, small))
-    assert ops.check_word2vec_size(tokens) > 0
-    spark.conf.set(ops.WORD2VEC_DRIVER_BYTES_CONF, "1000")
-    try:
-        with pytest.raises(ValueError):
-            ops.check_word2vec_size(tokens)
-    finally:
-        spark.conf.unset(ops.WORD2VEC_DRIVER_BYTES_CONF)
+def test_long_runs_of_y_are_stemmed():
+    from moodstream.functions.porter import stem
+    assert stem("y" * 50_000 + "es") == "y" * 50_000

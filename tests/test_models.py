@@ -5,6 +5,7 @@ import subprocess
 import sys
 import textwrap
 
+import pytest
 from pyspark.sql import functions as F
 
 from moodstream.operators import corpus as corpus_ops
@@ -131,3 +132,17 @@ def test_reused_grid_points_equal_fresh_fits(spark, small):
     f1 = evaluation.weighted_f1(fresh.transform(valid_part).select("label", "prediction")).first()["f1"]
     listed = table.where("reg_param = 0.008 AND max_iter = 10000 AND tol = 0.001").first()["f1"]
     assert abs(listed - f1) < 1e-9
+
+
+def test_saved_model_is_loaded_not_trained_again(spark, small, monkeypatch):
+    _, path = models.bow_model(spark, small)
+    monkeypatch.setattr(models, "_FITTED", {})
+    monkeypatch.setattr(models, "train_bow_model", lambda *a: pytest.fail("trained again"))
+    assert models.bow_model(spark, small)[0].stages
+
+
+def test_word_vector_model_beats_the_majority_class(spark, small):
+    report = {r["class"]: r for r in models.train_embedding_model(spark, small).collect()}
+    shares = [r["support"] for c, r in report.items() if c in ("0", "1", "2")]
+    share = max(shares) / sum(shares)
+    assert report["weighted avg"]["f1"] > 2 * share ** 2 / (1 + share)
