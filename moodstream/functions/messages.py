@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from moodstream import schemas
 
@@ -17,18 +18,32 @@ def decode_value(value: Column | str) -> Column:
     return F.make_valid_utf8(_col(value).cast("string"))
 
 
+def _only_element(value_text: Column) -> Column:
+    """The message fields of a text that can stand alone in a JSON array, else NULL."""
+    elements = F.from_json(F.concat(F.lit("["), value_text, F.lit("]")), T.ArrayType(schemas.MESSAGE),
+                           {"allowSingleQuotes": "false"})
+    return F.when(F.size(elements) == 1, F.get(elements, F.lit(0)))
+
+
 def parse_message(value_text: Column | str) -> Column:
     """The five message fields as a struct of strings.
 
     A numeric id keeps its exact digits, extra fields are ignored, and a
-    value that is not one JSON object gives NULL fields.
+    value that is not exactly one JSON object gives NULL fields.
     """
-    return F.from_json(_col(value_text), schemas.MESSAGE)
+    return F.when(is_json_object(value_text), _only_element(_col(value_text)))
 
 
 def is_json_object(value_text: Column | str) -> Column:
-    """True when the text parses as a JSON object."""
-    return F.json_object_keys(_col(value_text)).isNotNull()
+    """True when the text is exactly one JSON object.
+
+    The parser ignores what follows a complete value, so the text is read as the
+    only element of an array and as a member of an object: what follows it would
+    have to close both at once.
+    """
+    c = _col(value_text)
+    member = F.json_object_keys(F.concat(F.lit('{"m":'), c, F.lit("}")))
+    return _only_element(c).isNotNull() & member.isNotNull()
 
 
 def invalid_reason(value: Column | str) -> Column:
@@ -61,17 +76,23 @@ def encode_json(*cols: str) -> Column:
     return F.to_json(F.struct(*cols), {"ignoreNullFields": "false"})
 
 
+def written_time(created_at: Column | str) -> Column:
+    """The first 19 characters as 'yyyy-MM-dd HH:mm:ss' text, offset ignored; NULL when unreadable.
+
+    As text it sorts by time in every session time zone.
+    """
+    head = F.substring(_col(created_at), 1, 19)
+    spaced = F.regexp_replace(head, "T", " ")
+    valid = head.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}\z") & \
+        F.try_to_timestamp(spaced, F.lit("yyyy-MM-dd HH:mm:ss")).isNotNull()
+    return F.when(valid, spaced)
+
+
 def format_feed_time(created_at: Column | str) -> Column:
     """'June 09, 07:05' from the first 19 characters, offset ignored; NULL when unreadable."""
-    c = _col(created_at)
-    head = F.substring(c, 1, 19)
-    valid = head.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}\z") & \
-        F.try_to_timestamp(F.regexp_replace(head, "T", " "),
-                           F.lit("yyyy-MM-dd HH:mm:ss")).isNotNull()
-    day = F.try_to_timestamp(F.substring(head, 1, 10), F.lit("yyyy-MM-dd"))
-    text = F.concat(F.date_format(day, "MMMM dd"),
-                    F.lit(", "), F.substring(head, 12, 5))
-    return F.when(valid, text)
+    time = written_time(created_at)
+    day = F.try_to_timestamp(F.substring(time, 1, 10), F.lit("yyyy-MM-dd"))
+    return F.concat(F.date_format(day, "MMMM dd"), F.lit(", "), F.substring(time, 12, 5))
 
 
 def sentiment_name(code: Column | str) -> Column:

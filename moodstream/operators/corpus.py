@@ -23,13 +23,18 @@ def with_clean_text(df: DataFrame, text_col: str = "text") -> DataFrame:
 
 
 def drop_incomplete(corpus: DataFrame, subset=("text", "polarity")) -> DataFrame:
-    """Keep rows whose cleaned text and label are both present; empty text stays."""
-    return corpus.na.drop("any", subset=list(subset))
+    """Keep rows whose text and label are both present; empty text stays.
+
+    Cleaning never makes a NULL, so this can come first and reach the scan.
+    """
+    for name in subset:
+        corpus = corpus.where(F.col(name).isNotNull())
+    return corpus
 
 
 def complete_corpus(labeled: DataFrame) -> DataFrame:
     """sample_id, cleaned text and polarity of every row with both present."""
-    return drop_incomplete(with_clean_text(labeled).select("sample_id", "text", "polarity"))
+    return with_clean_text(drop_incomplete(labeled.select("sample_id", "text", "polarity")))
 
 
 def valid_labels(corpus: DataFrame, label_col: str = "polarity") -> DataFrame:
@@ -43,8 +48,7 @@ def invalid_labels(corpus: DataFrame, label_col: str = "polarity") -> DataFrame:
 
 def table_shape(labeled: DataFrame, columns=("text", "polarity")) -> DataFrame:
     """Rows and columns of the corpus before and after cleaning, in one scan."""
-    cleaned = tf.clean_text("text")
-    complete = cleaned.isNotNull() & F.col("polarity").isNotNull()
+    complete = F.col("text").isNotNull() & F.col("polarity").isNotNull()
     counts = labeled.agg(F.count(F.lit(1)).alias("raw"), F.count_if(complete).alias("complete"))
     return counts.select(F.inline(F.array(
         F.struct(F.lit("raw").alias("stage"), F.col("raw").alias("n_rows")),
@@ -81,7 +85,7 @@ def profile_corpus(labeled: DataFrame) -> DataFrame:
     The scan groups by (label, complete?) so only a few rows are shuffled;
     shares and ranks are then computed over that small result.
     """
-    complete = tf.clean_text("text").isNotNull() & F.col("polarity").isNotNull()
+    complete = F.col("text").isNotNull() & F.col("polarity").isNotNull()
     groups = labeled.groupBy("polarity", complete.alias("complete")) \
         .agg(F.count(F.lit(1)).alias("n"))
     everything = Window.partitionBy()

@@ -29,7 +29,6 @@ VOCAB_SIZE = 10_000
 MIN_DOC_COUNT = 5
 STOP_WORD_LOCALE = "en_US"
 MIN_WORD_COUNT = 5
-# Session setting: most bytes the word-vector model may hold on the Spark driver.
 # Tasks that train word vectors side by side; MLlib merges their models.
 WORD2VEC_PARTITIONS = 4
 

@@ -5,7 +5,8 @@ aggregate (partial per task, so a prolific author is no hot spot) before the
 join.  The join is a plain equi-join: adaptive execution broadcasts the
 reduced author side only when its measured size is under the broadcast
 threshold, and otherwise sort-merges, splitting the partition of a hot
-author across tasks.
+author across tasks.  It can split only where no aggregate lies between the
+shuffle and the join, so jobs write the reduced authors to a table first.
 """
 
 from __future__ import annotations
@@ -69,9 +70,12 @@ def attach_authors(posts: DataFrame, authors: DataFrame) -> DataFrame:
 
 
 def posts_without_author(posts: DataFrame, authors: DataFrame) -> DataFrame:
-    """Posts whose author id has no author record (an anti-join on the distinct ids)."""
-    known = authors.select("author_id").distinct()
-    return posts.join(known, "author_id", "left_anti").select(*posts.columns)
+    """Posts whose author id has no author record.
+
+    The ids are not made distinct first: an aggregate before the join would keep
+    adaptive execution from splitting a hot author.
+    """
+    return posts.join(authors.select("author_id"), "author_id", "left_anti").select(*posts.columns)
 
 
 def project_message(posts_with_authors: DataFrame) -> DataFrame:

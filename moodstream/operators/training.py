@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodstream.operators import evaluation, features
-from moodstream.operators.corpus import train_test
+from moodstream.operators.corpus import train_test, valid_labels
 from moodstream.session import work_path
 
 BOW_PARAMS = {"regParam": 0.008, "tol": 0.001, "maxIter": 1000}
@@ -81,13 +81,13 @@ class BowFeatures:
 
 def bow_features(train: DataFrame, vocab_size: int = features.VOCAB_SIZE,
                  min_doc_count: int = features.MIN_DOC_COUNT) -> BowFeatures:
-    """Stems of the training rows, their vocabulary, and count vectors."""
+    """The vocabulary of all given rows, and count vectors of those with a valid label."""
     stems = stable(features.apply_stages(labeled(train), features.bow_text_stages())
                    .select("sample_id", "label", "token_features"))
     vocabulary = features.build_vocabulary(stems, vocab_size=vocab_size,
                                            min_doc_count=min_doc_count)
     vocab = features.vocabulary_list(vocabulary)
-    rows = stable(features.count_vectorizer(vocab).transform(stems)
+    rows = stable(features.count_vectorizer(vocab).transform(valid_labels(stems, "label"))
                   .select("sample_id", "label", "features"))
     return BowFeatures(rows, vocabulary, vocab)
 

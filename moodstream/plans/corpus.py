@@ -140,8 +140,7 @@ JOIN ({COMPLETE_CORPUS_SQL}) c USING (sample_id) WHERE l.polarity NOT IN (0, 1,
 
 
 def invalid_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
-    labeled = labeled_posts(spark, tables_dir)
-    complete = ops.drop_incomplete(ops.with_clean_text(labeled))
+    complete = ops.drop_incomplete(labeled_posts(spark, tables_dir))
     return ops.invalid_labels(complete).select("sample_id", "source", "polarity")
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from moodstream.functions import messages as mf
 from moodstream.operators import ingest as ops
+from moodstream.operators.training import stable
 from moodstream.session import run_path
 from moodstream.sources import topic as topics
 from moodstream.sources.tables import read_table
@@ -104,7 +105,8 @@ def dedupe_authors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def attach_authors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.attach_authors(raw_posts(spark, tables_dir), authors(spark, tables_dir))
+    current = stable(ops.dedupe_authors(authors(spark, tables_dir)))
+    return ops.join_current_authors(raw_posts(spark, tables_dir), current)
 
 
 def posts_without_author(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -157,7 +159,7 @@ def publish(posts: DataFrame, authors_df: DataFrame, target: str, quarantine: st
     found = ops.search_posts(posts, SEARCH_TERMS, SEARCH_LANG, True)
     if quarantine:
         ops.posts_without_author(found, authors_df).write.mode("append").parquet(quarantine)
-    current = authors_df if authors_are_current else ops.dedupe_authors(authors_df)
+    current = authors_df if authors_are_current else stable(ops.dedupe_authors(authors_df))
     messages = ops.project_message(ops.join_current_authors(found, current))
     topics.write_topic(ops.encode_message(messages), target, topic)
 

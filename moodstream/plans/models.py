@@ -106,9 +106,11 @@ def reload_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fit_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Logistic-regression coefficients on bag-of-words counts of the whole valid corpus."""
-    rows = corpus_ops.valid_labels(complete_corpus(spark, tables_dir))
-    feats = ops.bow_features(rows)
+    """Logistic-regression coefficients on bag-of-words counts of the whole valid corpus.
+
+    The vocabulary also counts the complete rows whose label is invalid.
+    """
+    feats = ops.bow_features(complete_corpus(spark, tables_dir))
     params = {"regParam": ops.BOW_PARAMS["regParam"], "tol": 1e-9, "maxIter": 2000}
     lr_model = ops.logistic_regression(params).fit(feats.rows)
     return ops.coefficients(lr_model, feats.vocab, spark)

@@ -62,15 +62,21 @@ def next_offsets(spark: SparkSession, topic_dir: str) -> DataFrame:
     """(partition, next_offset) of each partition already in the folder.
 
     Read from the small offset index each write appends to (one row per
-    partition per write), so a write never rescans the records; a folder
-    without an index is scanned once.
+    partition per write), and from records past it, which a write that stopped
+    before its index entry has left.  The filter for those is pushed to the scan,
+    which skips the files the index covers.
     """
     try:
         index = spark.read.parquet(_offset_index(topic_dir))
-        return index.groupBy("partition").agg(F.max("next_offset").alias("next_offset"))
     except AnalysisException:
-        return read_topic(spark, topic_dir).groupBy("partition").agg(
-            (F.max("offset") + 1).alias("next_offset"))
+        index = spark.createDataFrame([], "partition int, next_offset bigint")
+    known = {r["partition"]: r["end"] for r in index.groupBy("partition").agg(F.max("next_offset").alias("end")).collect()}
+    past = ~F.col("partition").isin(list(known))
+    for partition, end in known.items():
+        past |= (F.col("partition") == partition) & (F.col("offset") >= end)
+    later = read_topic(spark, topic_dir).where(past).select("partition", (F.col("offset") + 1).alias("next_offset"))
+    return index.select("partition", "next_offset").unionByName(later).groupBy("partition").agg(
+        F.max("next_offset").alias("next_offset"))
 
 
 def assign_offsets(values: DataFrame, existing: DataFrame, topic: str,

@@ -151,10 +151,9 @@ ORDER_COLUMNS = ["_ts_missing", "_ts", "_id_missing", "_id", "partition", "offse
 
 def with_feed_order(df: DataFrame) -> DataFrame:
     """Add NULL-free sort keys: earliest time as written, then numeric id, then position."""
-    ts = F.unix_micros(F.try_to_timestamp(F.regexp_replace(F.substring("created_at", 1, 19), "T", " "),
-                                          F.lit("yyyy-MM-dd HH:mm:ss")))
+    ts = mf.written_time("created_at")
     tweet = F.col("tweet_id").try_cast("decimal(38,0)")
-    return df.select("*", ts.isNull().alias("_ts_missing"), F.coalesce(ts, F.lit(0)).alias("_ts"),
+    return df.select("*", ts.isNull().alias("_ts_missing"), F.coalesce(ts, F.lit("")).alias("_ts"),
                      tweet.isNull().alias("_id_missing"),
                      F.coalesce(tweet, F.lit(0).cast("decimal(38,0)")).alias("_id"))
 

@@ -86,13 +86,14 @@ def publish_stream(posts: DataFrame, current: DataFrame, run: str) -> DataFrame:
     """Publish each micro-batch of new posts to the topic folder in ``run``; resumes from ``run``.
 
     A batch replayed after a crash is published again (at-least-once), as
-    with a broker.
+    with a broker; its posts without an author replace those set aside before.
     """
     target = f"{run}/{ingest_jobs.PUBLISH_TOPIC}"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        ingest_jobs.publish(batch, current, target, f"{run}/quarantine/batch_id={batch_id}",
-                            authors_are_current=True)
+        found = ingest_ops.search_posts(batch, ingest_jobs.SEARCH_TERMS, ingest_jobs.SEARCH_LANG)
+        sinks.write_batch(ingest_ops.posts_without_author(found, current), f"{run}/quarantine", batch_id)
+        ingest_jobs.publish(batch, current, target, None, authors_are_current=True)
 
     q = (posts.writeStream.queryName("publish_posts").option("checkpointLocation", f"{run}/checkpoint")
          .foreachBatch(process).trigger(**AVAILABLE_NOW).start())
@@ -177,11 +178,14 @@ def _consume(spark: SparkSession, tables_dir: str, run: str, recorder=None,
 def run_sentiment_consumer(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the count and negative-feed queries side by side; report what each delivered."""
     run = run_path(spark, tables_dir, "consumer")
-    queries = _consume(spark, tables_dir, run)
+    recorder = progress.record_progress(spark)
+    try:
+        _consume(spark, tables_dir, run, recorder)
+    finally:
+        spark.streams.removeListener(recorder)
     counts = consumer.read_counts(spark, f"{run}/counts")
     feed = consumer.read_feed(spark, f"{run}/feed")
-    batches = {q.name: len(q.recentProgress) for q in queries}
-    rows_in = {q.name: sum(p["numInputRows"] for p in q.recentProgress) for q in queries}
+    batches, rows_in = recorder.totals()
     count_row = counts.agg(F.count(F.lit(1)).alias("rows"), F.sum("count").alias("messages"))
     feed_row = feed.agg(F.count(F.lit(1)).alias("rows"), F.lit(None).cast("bigint").alias("messages"))
     return (count_row.select(F.lit("sentiment_counts").alias("query_name"), "rows", "messages")

@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import threading
 import time
+from collections import Counter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
@@ -60,7 +61,11 @@ class ProgressRecorder(StreamingQueryListener):
         pass
 
     def wait_for(self, queries: list[StreamingQuery], timeout_s: float = 10.0) -> None:
-        """Wait until the events of every finished batch of ``queries`` have arrived."""
+        """Wait until the events of every finished batch of ``queries`` have arrived.
+
+        Events come in order, so the latest batches stand for all; raises
+        TimeoutError if they do not arrive in time.
+        """
         deadline = time.time() + timeout_s
         want = {(q.name, p["batchId"]) for q in queries for p in (q.recentProgress or [])}
         while time.time() < deadline:
@@ -68,6 +73,16 @@ class ProgressRecorder(StreamingQueryListener):
                 if want <= self._seen:
                     return
             time.sleep(0.1)
+        raise TimeoutError(f"progress events missing after {timeout_s} s")
+
+    def totals(self) -> tuple[Counter, Counter]:
+        """Micro-batches and input rows by query name, over the records held."""
+        batches, rows = Counter(), Counter()
+        with self._lock:
+            for _, name, _, _, _, num_input_rows, *_ in self.records:
+                batches[name] += 1
+                rows[name] += num_input_rows
+        return batches, rows
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         with self._lock:

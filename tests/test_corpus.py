@@ -15,3 +15,9 @@ def test_corpus_job_matches_sql(spark, data_root, name, scale):
     tables = f"{data_root}/{scale}"
     df = getattr(jobs, name)(spark, tables)
     assert_same_rows(df, tables, getattr(jobs, f"{name.upper()}_SQL"))
+
+
+def test_missing_values_are_filtered_at_the_scan(spark, small):
+    plan = jobs.complete_corpus(spark, small)._jdf.queryExecution().executedPlan().toString()
+    assert "IsNotNull(text)" in plan and "IsNotNull(polarity)" in plan
+    assert "regexp" not in jobs.table_shape(spark, small)._jdf.queryExecution().executedPlan().toString()

@@ -146,3 +146,13 @@ def test_word_vector_model_beats_the_majority_class(spark, small):
     shares = [r["support"] for c, r in report.items() if c in ("0", "1", "2")]
     share = max(shares) / sum(shares)
     assert report["weighted avg"]["f1"] > 2 * share ** 2 / (1 + share)
+
+
+def test_vocabulary_counts_rows_with_invalid_labels(spark):
+    from moodstream.operators import training
+
+    # Made-up posts: the fifth use of the word has a label outside the classes.
+    rows = spark.createDataFrame([(i, "zebra", 4 if i == 4 else i % 3) for i in range(5)],
+                                 "sample_id bigint, text string, polarity int")
+    feats = training.bow_features(rows)
+    assert len(feats.vocab) == 1 and feats.rows.count() == 4

@@ -8,18 +8,28 @@ from moodstream.streaming import jobs
 
 
 def test_salted_join_equals_plain_join(spark):
-    many = spark.createDataFrame([(i, 1 if i % 3 else i % 50, f"v{i}") for i in range(3000)],
+    many = spark.createDataFrame([(i, 2 if i % 3 else i % 50, f"v{i}") for i in range(3000)],
                                  "id bigint, k bigint, v string")
     one = spark.createDataFrame([(k, f"name{k}") for k in range(0, 60, 2)], "k bigint, name string")
     hot = skew.hot_keys(many, "k", 0.2)
-    assert [r["k"] for r in hot.collect()] == [1]
+    assert [r["k"] for r in hot.collect()] == [2]
     salted = skew.salted_join(many, one, "k", hot, salts=8, spread_by="id")
     plain = many.join(one, "k")
     assert salted.count() == plain.count()
     assert salted.exceptAll(plain.select(*salted.columns)).count() == 0
     # The hot key lands in several shuffle partitions instead of one.
-    per_task = salted.where("k = 1").withColumn("p", F.spark_partition_id()).select("p").distinct()
-    assert per_task.count() > 1 or salted.where("k = 1").count() == 0
+    # Small partitions would be merged and a small table broadcast, which hides the spread.
+    plain_plans = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in plain_plans}
+    try:
+        for k, v in plain_plans.items():
+            spark.conf.set(k, v)
+        salted = skew.salted_join(many, one, "k", hot, salts=8, spread_by="id")
+        per_task = salted.where("k = 2").withColumn("p", F.spark_partition_id()).select("p").distinct()
+        assert per_task.count() > 1
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
 
 
 def test_stream_join_with_hot_authors_equals_batch(spark, small):
