@@ -6,11 +6,10 @@ same for all sets, the first quarter of two such sets (the prefixes) must share
 
 1. Documents with the same prefix and size are one group; only groups are joined.
 2. Groups that share a prefix shingle are candidates.  Each is first compared with one
-   centre per shingle, the one it shares most shingles with, which already links nearly
-   all copies.
-3. Components that share a shingle but are not connected by then are all expanded to
-   their members and compared, so no link is lost; pairs whose sizes rule out a
-   link are left out before.
+   centre, the one it shares most shingles with, which already links nearly all copies.
+3. Groups that share a shingle but are not connected by then are all expanded to
+   their members and compared, so no link is lost; pairs are left out before only where
+   their sizes and the places of the shingle rule out a link.
 
 Shingles are ordered by how common they are, rare ones first, so passages that stand in
 many texts hardly ever make candidates.  How common they are is counted over all
@@ -178,28 +177,27 @@ def _with_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             .withColumn("component", F.coalesce("component", "node")))
 
 
-def _met(shared: DataFrame, linked: DataFrame) -> DataFrame:
-    """The groups that have each shingle, with their components, where those are several."""
+def _unconnected(shared: DataFrame, linked: DataFrame) -> DataFrame:
+    """All pairs of nodes from different components that could still link.
+
+    The first shingle that two linked sets share, in the common order, leaves room in both
+    for 3/7 of their joint size.  ``fits`` is the largest partner for which a
+    shingle's place does, so heavily edited copies of one text make no pairs.
+    """
     parts = linked.select("grp", "component").distinct()
-    met = shared.select("token", "grp").join(parts, "grp")
+    met = shared.select("token", "grp", "n", "fits").join(parts, "grp")
     mixed = met.groupBy("token").agg(F.min("component").alias("c"), F.max("component").alias("d")).where("c < d")
-    return met.join(mixed.select("token"), "token")
-
-
-def _unconnected(shared: DataFrame, linked: DataFrame) -> DataFrame:
-    """All pairs of nodes from different components that have a shingle in common and fit in size."""
-    sizes = linked.groupBy("component").agg(F.min("n").alias("least"), F.max("n").alias("most"))
-    met = _met(shared, linked).select("token", "component").distinct().join(sizes, "component").checkpoint()
-    other = met.select("token", *[F.col(c).alias(f"{c}_b") for c in ("component", "least", "most")])
-    # Groups whose members are in several components have met as well.
-    inside = linked.select("grp", "component").distinct()
-    inside = inside.join(inside.toDF("grp", "component_b"), "grp").where("component < component_b").drop("grp")
-    pairs = (met.join(other, "token").where("component < component_b AND 4 * most >= 3 * least_b AND 4 * most_b >= 3 * least")
-             .select("component", "component_b").union(inside).distinct())
-    members = linked.select("component", "node", "n")
-    return (pairs.join(members, "component")
-            .join(members.select(*[F.col(c).alias(f"{c}_b") for c in members.columns]), "component_b")
-            .where("4 * least(n, n_b) >= 3 * greatest(n, n_b)").select(F.col("node").alias("a"), F.col("node_b").alias("b")))
+    met = met.join(mixed.select("token"), "token").checkpoint()
+    smaller = met.where("n <= fits").select("token", *[F.col(c).alias(f"{c}_b") for c in ("grp", "n", "fits", "component")])
+    pairs = (met.join(smaller, "token")
+             .where("component != component_b AND grp != grp_b AND n_b <= n AND n <= fits_b AND n_b <= fits")
+             .select("grp", "grp_b"))
+    # Groups whose members are in several components meet themselves.
+    inside = parts.groupBy("grp").agg(F.count(F.lit(1)).alias("parts")).where("parts > 1").select("grp", F.col("grp").alias("grp_b"))
+    members = linked.select("grp", "node", "component")
+    return (pairs.union(inside).distinct().join(members, "grp")
+            .join(members.select(*[F.col(c).alias(f"{c}_b") for c in members.columns]), "grp_b")
+            .where("component != component_b").select(F.col("node").alias("a"), F.col("node_b").alias("b")))
 
 
 def link_similar(docs: DataFrame) -> DataFrame:
@@ -218,21 +216,23 @@ def link_similar(docs: DataFrame) -> DataFrame:
                                                       F.first("sketch").alias("sketch"), F.min("sample").alias("sample")).checkpoint())
 
     # Rows of common shingles are dealt over salts, so that no task gets all of one shingle.
-    tokens = (docs.select(_prefixes(common, True)("text").alias("s")).select("s.grp", "s.rare", F.posexplode("s.prefix"))
-              .select("grp", F.col("col").alias("token"), F.when(F.col("pos") < F.col("rare"), 0).otherwise(
-                  1 + F.pmod("grp", F.lit(SALTS))).alias("salt")))
+    tokens = (docs.select(_prefixes(common, True)("text").alias("s")).select("s.grp", "s.n", "s.rare", F.posexplode("s.prefix"))
+              .select("grp", F.col("n").cast("int").alias("n"), "rare", F.col("col").alias("token"),
+                      F.expr("CAST(floor((4 * n - 7 * pos) / 3) AS int)").alias("fits"),
+                      F.when(F.col("pos") < F.col("rare"), 0).otherwise(1 + F.pmod("grp", F.lit(SALTS))).alias("salt")))
     same = Window.partitionBy("token", "salt")
     shared = (tokens.withColumns({"low": F.min("grp").over(same), "high": F.max("grp").over(same)})
-              .where("salt > 0 OR low < high").select("token", "salt", "grp", "low").distinct().checkpoint())
-
-    centres = shared.where("salt > 0").groupBy("token").agg(F.min("low").alias("b"))
-    near = shared.where("grp != low").groupBy(F.col("grp").alias("a"), F.col("low").alias("b")).agg(
-        F.count(F.lit(1)).alias("times")).groupBy("a").agg(F.max_by("b", F.struct("times", "b")).alias("b"))
-    across = (shared.where("salt > 0").select("token", "low").distinct().join(centres, "token")
-              .where("low != b").groupBy(F.col("low").alias("a"), "b").agg(F.count(F.lit(1)).alias("times"))
-              .groupBy("a").agg(F.max_by("b", F.struct("times", "b")).alias("b")))
+              .where("salt > 0 OR low < high").drop("high").distinct().checkpoint())
+
+    # The text that many copies were edited from has the fewest rare shingles among them.
+    centres = (shared.where("salt > 0").groupBy("token").agg(F.min(F.struct("rare", "grp")).alias("centre"))
+               .select("token", F.col("centre.grp").alias("b")).checkpoint())
+    near = (shared.where("salt = 0").select(F.col("grp").alias("a"), F.col("low").alias("b"))
+            .union(shared.where("salt > 0").join(centres, "token").select(F.col("grp").alias("a"), "b")).where("a != b"))
+    stars = (near.groupBy("a", "b").agg(F.count(F.lit(1)).alias("times"))
+             .groupBy("a").agg(F.max_by("b", F.struct("times", "b")).alias("b")))
     heads = nodes.groupBy("grp").agg(F.min("node").alias("head"))
-    stars = (near.union(across).join(heads.select(F.col("grp").alias("a"), F.col("head").alias("x")), "a")
+    stars = (stars.join(heads.select(F.col("grp").alias("a"), F.col("head").alias("x")), "a")
              .join(heads.select(F.col("grp").alias("b"), F.col("head").alias("y")), "b").select("x", "y"))
     inside = nodes.join(heads, "grp").where("node != head").select("node", "head")
     edges = _verified(stars.union(inside).toDF("a", "b"), docs, nodes)
