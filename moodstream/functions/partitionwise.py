@@ -1,8 +1,8 @@
-"""Per-partition reductions that need no shuffle, for use before a keyed shuffle.
+"""Reductions within Arrow batches that need no shuffle, for use before a keyed shuffle.
 
-Keeping one row per key within each task caps what any task sends for a hot
-key at one row, so a key with a third of all rows no longer lands whole on
-one task downstream.  Works on streams too, since it keeps no state.
+Keeping one row per key and batch (10,000 rows by default) cuts what a hot key
+sends downstream by that factor.  Each batch is passed on at once, so memory does not
+grow with the partition.  Works on streams too, since it keeps no state.
 """
 
 from __future__ import annotations
@@ -18,17 +18,12 @@ from pyspark.sql import DataFrame
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def first_per_key_in_partition(df: DataFrame, key: str) -> DataFrame:
-    """Each task keeps only the first row it sees for every value of ``key``."""
+def first_per_key_in_batch(df: DataFrame, key: str) -> DataFrame:
+    """Each batch keeps only its first row for every value of ``key``."""
 
     def keep_first(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen: set = set()
         for batch in batches:
-            fresh = batch.drop_duplicates(subset=[key])
-            fresh = fresh[~fresh[key].isin(seen)]
-            seen.update(fresh[key].tolist())
-            if len(fresh):
-                yield fresh
+            yield batch.drop_duplicates(subset=[key])
 
     return df.mapInPandas(keep_first, df.schema)
 
@@ -37,17 +32,16 @@ def _earliest(frame: pd.DataFrame, key: str, order: list[str]) -> pd.DataFrame:
     return frame.sort_values(order, kind="mergesort").drop_duplicates(subset=[key], keep="first")
 
 
-def earliest_per_key_in_partition(df: DataFrame, key: str, order: list[str]) -> DataFrame:
-    """Each task keeps, for every value of ``key``, its row smallest by the ``order`` columns.
+def earliest_per_key_in_batch(df: DataFrame, key: str, order: list[str]) -> DataFrame:
+    """Each batch keeps, for every value of ``key``, its row smallest by the ``order`` columns.
 
     ``order`` columns must sort correctly as they are (no NULLs; encode
     "missing last" as a leading flag column).
     """
 
     def keep_earliest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        kept = [_earliest(batch, key, order) for batch in batches if len(batch)]
-        if kept:
-            yield _earliest(pd.concat(kept, ignore_index=True), key, order)
+        for batch in batches:
+            yield _earliest(batch, key, order)
 
     return df.mapInPandas(keep_earliest, df.schema)
 
@@ -62,8 +56,10 @@ def once_per_key(key: str, order: list[str], columns: list[str]):
     def pick(key_value, frames: Iterator[pd.DataFrame], state):
         if state.exists:
             return
-        rows = pd.concat(list(frames), ignore_index=True)
+        best = next(frames)
+        for frame in frames:
+            best = _earliest(pd.concat([_earliest(best, key, order), frame], ignore_index=True), key, order)
         state.update((True,))
-        yield _earliest(rows, key, order).head(1)[columns]
+        yield _earliest(best, key, order).head(1)[columns]
 
     return pick

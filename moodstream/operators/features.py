@@ -148,12 +148,17 @@ def count_vectorize(tokens: DataFrame, vocabulary: DataFrame, key: str = "sample
                     tokens_col: str = "token_features") -> DataFrame:
     """(row, term) counts of in-vocabulary terms in sparse long form.
 
+    Terms are counted within the row, as runs of its sorted tokens, so nothing is shuffled.
     The vocabulary is at most ``VOCAB_SIZE`` rows, a proven bound, so it is broadcast.
     """
-    occurrences = tokens.select(key, F.explode(tokens_col).alias("term"))
+    in_order = tokens.where(F.size(tokens_col) > 0).select(key, F.array_sort(tokens_col).alias("terms"))
+    runs = in_order.select(key, "terms", F.expr(
+        "filter(sequence(0, size(terms) - 1), i -> i = 0 OR terms[i] != terms[greatest(i - 1, 0)])").alias("starts"))
+    counts = runs.select(key, F.expr(
+        "inline(transform(starts, (i, k) -> struct(terms[i] AS term, "
+        "CAST(coalesce(get(starts, k + 1), size(terms)) - i AS bigint) AS count)))"))
     vocab = F.broadcast(vocabulary.select("term", "term_index"))
-    return occurrences.join(vocab, "term").groupBy(key, "term", "term_index").agg(
-        F.count(F.lit(1)).alias("count"))
+    return counts.join(vocab, "term").select(key, "term", "term_index", "count")
 
 
 def stem_vocabulary(clean_tokens: DataFrame, tokens_col: str = "clean_tokens") -> DataFrame:

@@ -125,12 +125,11 @@ def start_negative_feed(scored: DataFrame, checkpoint: str, delivery: Delivery,
     With ``forget_after`` (e.g. "7 days", needs a ``timestamp`` column) a
     username is remembered only that long past the newest send time seen,
     which bounds the state; a username may then enter the feed again.
-    Each task first keeps one message per username (no shuffle), so a very
-    active username sends at most one row per task into the state store.
+    Each Arrow batch first keeps one message per username (no shuffle), so a very
+    active username sends few rows into the state store.
     """
     columns = FEED_COLUMNS + (["timestamp"] if forget_after else [])
-    # One row per username per task before the shuffle into the state store.
-    candidates = partitionwise.first_per_key_in_partition(
+    candidates = partitionwise.first_per_key_in_batch(
         negatives(scored).select(*columns), "username")
     if forget_after:
         deduped = candidates.withWatermark("timestamp", forget_after) \
@@ -162,14 +161,14 @@ def start_ordered_negative_feed(scored: DataFrame, checkpoint: str, delivery: De
                                 trigger: dict | None = None) -> StreamingQuery:
     """Negative feed whose entry is each new username's earliest message in its first batch.
 
-    Each task first keeps its earliest message per username (stateless, so
-    a group reaching the state step holds at most one row per task); the
+    Each Arrow batch first keeps its earliest message per username (stateless, so
+    a group reaching the state step holds at most one row per batch); the
     stateful step then emits a username once and remembers it in the
     checkpointed state store.
     """
     keyed = with_feed_order(negatives(scored).select(
         *FEED_COLUMNS, "tweet_id", "partition", "offset"))
-    reduced = partitionwise.earliest_per_key_in_partition(keyed, "username", ORDER_COLUMNS)
+    reduced = partitionwise.earliest_per_key_in_batch(keyed, "username", ORDER_COLUMNS)
     feed = reduced.groupBy("username").applyInPandasWithState(
         partitionwise.once_per_key("username", ORDER_COLUMNS, FEED_COLUMNS),
         outputStructType="username string, created_at string, text string, "

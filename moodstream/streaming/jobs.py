@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from moodstream import schemas
 from moodstream.operators import ingest as ingest_ops
@@ -19,7 +20,7 @@ from moodstream.plans import ingest as ingest_jobs
 from moodstream.plans import models
 from moodstream.session import run_path
 from moodstream.sources.tables import read_table, stream_table
-from moodstream.sources.topic import stream_topic
+from moodstream.sources.topic import KafkaTopic, stream_topic
 from moodstream.streaming import consumer, progress, sinks
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -82,22 +83,26 @@ def stream_attach_authors(spark: SparkSession, tables_dir: str) -> DataFrame:
                                  hot_authors(spark, tables_dir))
 
 
-def publish_stream(posts: DataFrame, current: DataFrame, run: str) -> DataFrame:
-    """Publish each micro-batch of new posts to the topic folder in ``run``; resumes from ``run``.
+def start_publishing(posts: DataFrame, current: DataFrame, run: str, target: str | KafkaTopic,
+                     trigger: dict | None = None) -> StreamingQuery:
+    """Publish each micro-batch of new posts to ``target``, a topic folder or Kafka topic; resumes from ``run``.
 
     A batch replayed after a crash is published again (at-least-once), as
     with a broker; its posts without an author replace those set aside before.
     """
-    target = f"{run}/{ingest_jobs.PUBLISH_TOPIC}"
-
     def process(batch: DataFrame, batch_id: int) -> None:
         found = ingest_ops.search_posts(batch, ingest_jobs.SEARCH_TERMS, ingest_jobs.SEARCH_LANG)
         sinks.write_batch(ingest_ops.posts_without_author(found, current), f"{run}/quarantine", batch_id)
         ingest_jobs.publish(batch, current, target, None, authors_are_current=True)
 
-    q = (posts.writeStream.queryName("publish_posts").option("checkpointLocation", f"{run}/checkpoint")
-         .foreachBatch(process).trigger(**AVAILABLE_NOW).start())
-    q.awaitTermination()
+    return (posts.writeStream.queryName("publish_posts").option("checkpointLocation", f"{run}/checkpoint")
+            .foreachBatch(process).trigger(**(trigger or AVAILABLE_NOW)).start())
+
+
+def publish_stream(posts: DataFrame, current: DataFrame, run: str) -> DataFrame:
+    """Publish the posts available now to the topic folder in ``run`` and read it back."""
+    target = f"{run}/{ingest_jobs.PUBLISH_TOPIC}"
+    start_publishing(posts, current, run, target).awaitTermination()
     return ingest_jobs.read_back_messages(posts.sparkSession, target)
 
 

@@ -41,13 +41,13 @@ def test_stream_join_with_hot_authors_equals_batch(spark, small):
     assert streamed.exceptAll(batch).count() == 0
 
 
-def test_partitionwise_first_keeps_one_row_per_key_per_task(spark):
-    from moodstream.functions.partitionwise import first_per_key_in_partition
+def test_first_per_key_keeps_one_row_per_batch(spark):
+    from moodstream.functions.partitionwise import first_per_key_in_batch
 
     # Made-up rows: one hot key and a few cold ones, over four tasks.
     rows = [(f"u{i % 3}" if i % 4 == 0 else "hot", i) for i in range(400)]
     df = spark.createDataFrame(rows, "username string, n int").repartition(4)
-    out = first_per_key_in_partition(df, "username")
+    out = first_per_key_in_batch(df, "username")
     per_task = out.groupBy(F.spark_partition_id().alias("p"), "username").count()
     assert per_task.where("count > 1").count() == 0
     assert {r["username"] for r in out.collect()} == {"hot", "u0", "u1", "u2"}
