@@ -4,7 +4,7 @@ Texts are cut into overlapping paragraphs of 24 words.  A paragraph starts where
 the hash of a word run is the smallest among 26 neighbours, so equal passages
 are cut alike wherever they stand: one of 49 words or more always has a whole
 paragraph.  MinHash bands over the paragraphs' word shingles bring similar ones
-together (4 bands of 2 find 96% of the pairs at a similarity of 0.75, 99.9% at
+together (5 bands of 3 find 94% of the pairs at a similarity of 0.75, over 99.8% at
 0.9, and all equal ones), their exact Jaccard similarity is verified, and
 connected components of similar paragraphs form groups.  In each group the
 document with the smallest id keeps the passage.
