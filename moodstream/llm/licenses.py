@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from moodstream.llm.text import let
 
 # Known sentences of licence texts and notices, normalised, with an identifier each.
+# A colon or semicolon ends a sentence too.
 SENTENCES = {
     "licensed under the apache license version 2 0": "apache2_notice",
     "licensed under the apache license version 2 0 the license": "apache2_notice",
@@ -32,6 +33,8 @@ SENTENCES = {
     "this work is licensed under the gnu general public license version 3": "gpl3_notice",
     "licensed under the gnu general public license version 3": "gpl3_notice",
     "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version": "gpl3_or_later",
+    "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version": "gpl3_or_later",
+    "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation version 3": "gpl3_notice",
     "licensed under cc by 4 0": "cc_by4",
     "this work is licensed under a creative commons attribution 4 0 international license": "cc_by4",
     "licensed under cc by sa 4 0": "cc_by_sa4",

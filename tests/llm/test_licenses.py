@@ -17,6 +17,52 @@ THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
 IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY,
 FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT."""
 
+BSD_2 = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution."""
+
+GPL_3 = """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, """
+
+# The wording that each licence itself gives, as it stands in files.
+ORIGINALS = [
+    ("Apache-2.0", """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at"""),
+    ("MIT", MIT),
+    ("BSD-2-Clause", BSD_2),
+    ("BSD-3-Clause", BSD_2 + """
+
+3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission."""),
+    ("GPL-3.0-or-later", GPL_3 + """either version 3 of the License, or
+(at your option) any later version.
+
+This program is distributed in the hope that it will be useful,
+but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+GNU General Public License for more details."""),
+    ("GPL-3.0-only", GPL_3 + "version 3."),
+    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+    ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
+    ("LicenseRef-All-Rights-Reserved", "All rights reserved."),
+]
+
+
+def test_original_texts_are_recognised(spark):
+    assert {name for name, _ in ORIGINALS} == {name for name, _ in RULES}
+    rows = scan_licences(documents(spark, [text for _, text in ORIGINALS])).collect()
+    assert [r.licences for r in sorted(rows, key=lambda r: r.doc_id)] == [[name] for name, _ in ORIGINALS]
+
 
 def test_licences_are_found(spark):
     cases = [
