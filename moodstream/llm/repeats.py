@@ -3,11 +3,13 @@
 Texts are cut into overlapping paragraphs of 24 words.  A paragraph starts where
 the hash of a word run is the smallest among 26 neighbours, so equal passages
 are cut alike wherever they stand: one of 49 words or more always has a whole
-paragraph.  MinHash bands over the paragraphs' word shingles bring similar ones
-together (5 bands of 3 find 94% of the pairs at a similarity of 0.75, over 99.8% at
-0.9, and all equal ones), their exact Jaccard similarity is verified, and
-connected components of similar paragraphs form groups.  In each group the
-document with the smallest id keeps the passage.
+paragraph.  Two paragraphs are similar if they have 22 words in a row in common.
+Unless a paragraph repeats itself, that is the same as a Jaccard similarity of 0.75 or
+more on runs of five words: 18 of the 20 runs must be shared, and an edit further
+inside breaks more than two.  Each paragraph has three stretches of 22 words, whose
+hashes are its keys, so all similar paragraphs meet and no others do.  Connected
+components of similar paragraphs form groups.  In each group the document with the
+smallest id keeps the passage.
 
 Equal paragraphs are merged in the tasks that read them, before any shuffle, so a
 passage in a third of all documents costs no more than others.
@@ -27,11 +29,11 @@ from moodstream.llm.components import connected_components
 from moodstream.session import checkpoint_root
 
 SHINGLE, PARAGRAPH, NEIGHBOURS = 5, 24, 26
-BANDS, ROWS = 5, 3
+COMMON = 22
 MARKS = 1 << 24
+NO_ID = -(1 << 63)
 
 _RUNS = PARAGRAPH - SHINGLE + 1
-_SEEDS = mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) | np.uint64(1)
 
 
 def _starts(runs: np.ndarray) -> np.ndarray:
@@ -74,10 +76,10 @@ def _is_marked(marks: np.ndarray, numbers: np.ndarray) -> np.ndarray:
     return (marks[place >> 3] >> (7 - (place & 7)).astype(np.uint8) & 1).astype(bool)
 
 
-def _banded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Band, paragraph, smallest document and whether there are others; equal paragraphs merged."""
+def _keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Key, paragraph, smallest document and whether there are others; equal paragraphs merged."""
     for batch in batches:
-        ids = batch.column("doc_id").fill_null(-(1 << 63)).to_numpy(zero_copy_only=False)
+        ids = batch.column("doc_id").fill_null(NO_ID).to_numpy(zero_copy_only=False)
         for text, _, number, at, runs in _paragraphs(batch.column("text")):
             order = np.lexsort((ids[text], number))
             number, doc, at = number[order], ids[text][order], at[order]
@@ -85,53 +87,28 @@ def _banded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if not len(first):
                 continue
             last = np.append(first[1:], len(number)) - 1
-            own = runs[at[first][:, None] + np.arange(_RUNS)]
-            lows = [mix(own * seed).min(1) for seed in _SEEDS]
-            for b in range(BANDS):
-                band = np.full(len(first), b, np.uint64)
-                for low in lows[ROWS * b:ROWS * (b + 1)]:
-                    band = mix(band * np.uint64(5) + low)
-                yield pa.record_batch([pa.array(band.view(np.int64)), pa.array(number[first].view(np.int64)),
+            for skipped in range(PARAGRAPH - COMMON + 1):
+                key = np.zeros(len(first), np.uint64)
+                for k in (0, 5, 10, 15, COMMON - SHINGLE):
+                    key = mix(key * np.uint64(5) + runs[at[first] + skipped + k])
+                yield pa.record_batch([pa.array(key.view(np.int64)), pa.array(number[first].view(np.int64)),
                                        pa.array(doc[first]), pa.array(doc[first] != doc[last])],
-                                      ["band", "number", "doc", "more"])
-
-
-def _similar(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs ``a``, ``b`` of paragraphs with a Jaccard similarity of 0.75 or more."""
-    numbers = pairs.select(F.explode(F.array("a", "b")).alias("number")).distinct().checkpoint()
-    marks = docs.sparkSession.sparkContext.broadcast(_marked(numbers))
-
-    def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, _, number, at, runs in _paragraphs(batch.column("text")):
-                number, first = np.unique(number, return_index=True)
-                own = _is_marked(marks.value, number)
-                rows = runs[at[first[own]][:, None] + np.arange(_RUNS)]
-                # 32 bits tell the runs of two paragraphs apart.
-                short = pa.array((rows >> np.uint64(32)).astype(np.uint32).view(np.int32).ravel())
-                lists = pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1) * _RUNS, pa.int32()), short)
-                yield pa.record_batch([pa.array(number[own].view(np.int64)), lists], ["number", "runs"])
-
-    found = (docs.select("text").mapInArrow(contents, "number bigint, runs array<int>")
-             .join(numbers, "number").groupBy("number").agg(F.first("runs").alias("runs")).checkpoint())
-    shared = F.size(F.array_intersect("x", "y"))
-    return (pairs.join(found.toDF("a", "x"), "a").join(found.toDF("b", "y"), "b")
-            .where(100 * shared >= 75 * F.size(F.array_union("x", "y"))).select("a", "b"))
+                                      ["key", "number", "doc", "more"])
 
 
 def repeated_paragraphs(docs: DataFrame) -> DataFrame:
     """``number`` of each paragraph that stands in several documents, its ``passage`` group and ``first_doc``."""
     checkpoint_root(docs.sparkSession)
-    same = Window.partitionBy("band")
+    same = Window.partitionBy("key")
     lowest = {"low": F.min("number").over(same), "high": F.max("number").over(same), "doc_low": F.min("doc").over(same),
               "doc_high": F.max("doc").over(same), "any_more": F.max("more").over(same)}
     met = (docs.select(F.col("doc_id").cast("long"), "text")
-           .mapInArrow(_banded, "band bigint, number bigint, doc bigint, more boolean").withColumns(lowest)
+           .mapInArrow(_keyed, "key bigint, number bigint, doc bigint, more boolean").withColumns(lowest)
            .where("low < high OR doc_low < doc_high OR any_more")
            .groupBy("number", "low").agg(F.min("doc").alias("doc"), F.max("doc").alias("doc_high"),
                                          F.max("more").alias("more")).checkpoint())
-    pairs = met.where("number != low").select(F.col("low").alias("a"), F.col("number").alias("b")).distinct()
-    groups = connected_components(_similar(pairs, docs))
+    # All paragraphs with one key are similar to each other, so a link to the lowest joins them all.
+    groups = connected_components(met.where("number != low").select(F.col("low").alias("a"), F.col("number").alias("b")))
     every = (met.groupBy("number").agg(F.min("doc").alias("doc"), F.max("doc_high").alias("doc_high"),
                                        F.max("more").alias("more"))
              .join(groups.withColumnRenamed("node", "number"), "number", "left")

@@ -1,3 +1,5 @@
+import random
+
 from moodstream.llm.repeats import find_repeats, remove_repeats
 from tests.llm.rows import ODD_TEXTS, documents, prose
 
@@ -23,6 +25,21 @@ def test_slightly_changed_passages_are_one_group(spark):
     assert {r.doc_id for r in found} == {0, 1} and len({r.repeats[0].passage for r in found}) == 1
 
 
+def test_all_similar_copies_are_linked(spark):
+    rng = random.Random(7)
+    words, texts = prose(62, 24).split(), []
+    for _ in range(300):
+        copy = list(words)
+        for k in rng.sample(range(24), rng.randint(1, 3)):
+            copy[k] = f"edit{rng.randrange(4)}"
+        texts.append(" ".join(copy))
+    runs = [{tuple(t.split()[k:k + 5]) for k in range(20)} for t in texts]
+    similar = {(i, j) for i in range(300) for j in range(i) if len(runs[i] & runs[j]) >= 0.75 * len(runs[i] | runs[j])}
+    passage = {r.doc_id: r.repeats[0].passage for r in find_repeats(documents(spark, texts)).collect()}
+    assert set(passage) == {i for pair in similar for i in pair}
+    assert all(passage[i] == passage[j] for i, j in similar)
+
+
 def test_odd_rows(spark):
     docs = documents(spark, ODD_TEXTS)
     assert find_repeats(docs.union(docs)).count() == 0
