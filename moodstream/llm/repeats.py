@@ -7,9 +7,10 @@ paragraph.  Two paragraphs are similar if they have 22 words in a row in common.
 Unless a paragraph repeats itself, that is the same as a Jaccard similarity of 0.75 or
 more on runs of five words: 18 of the 20 runs must be shared, and an edit further
 inside breaks more than two.  Each paragraph has three stretches of 22 words, whose
-hashes are its keys, so all similar paragraphs meet and no others do.  Connected
-components of similar paragraphs form groups.  In each group the document with the
-smallest id keeps the passage.
+hashes are its keys, so all similar paragraphs meet and no others do.  Of those that
+meet, the document with the smallest id keeps the passage, so what is cut elsewhere
+does stand there.  From the paragraphs on, each text is compared with the one that
+keeps them, word by word in both directions, to find the whole passage.
 
 Equal paragraphs are merged in the tasks that read them, before any shuffle, so a
 passage in a third of all documents costs no more than others.
@@ -25,14 +26,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodstream.llm.arrow_text import PIECE, hash_words, mix, pieces, shingles, utf8, word_ranges
-from moodstream.llm.components import connected_components
 from moodstream.session import checkpoint_root
 
 SHINGLE, PARAGRAPH, NEIGHBOURS = 5, 24, 26
 COMMON = 22
+EDIT = 8
+PARTNERS = 64
 MARKS = 1 << 24
 NO_ID = -(1 << 63)
 
+#: SQL of a number that tells one row of a document from others.
+ROW_KEY = "xxhash64(doc_id, text) AS row_key"
+
 _RUNS = PARAGRAPH - SHINGLE + 1
 
 
@@ -77,12 +82,13 @@ def _is_marked(marks: np.ndarray, numbers: np.ndarray) -> np.ndarray:
 
 
 def _keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Key, paragraph, smallest document and whether there are others; equal paragraphs merged."""
+    """Key, paragraph, smallest document, its row and whether there are others; equal paragraphs merged."""
     for batch in batches:
         ids = batch.column("doc_id").fill_null(NO_ID).to_numpy(zero_copy_only=False)
+        keys = batch.column("row_key").to_numpy()
         for text, _, number, at, runs in _paragraphs(batch.column("text")):
-            order = np.lexsort((ids[text], number))
-            number, doc, at = number[order], ids[text][order], at[order]
+            order = np.lexsort((keys[text], ids[text], number))
+            number, doc, row, at = number[order], ids[text][order], keys[text][order], at[order]
             first = np.flatnonzero(np.concatenate([[True], number[1:] != number[:-1]])[:len(number)])
             if not len(first):
                 continue
@@ -92,38 +98,153 @@ def _keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 for k in (0, 5, 10, 15, COMMON - SHINGLE):
                     key = mix(key * np.uint64(5) + runs[at[first] + skipped + k])
                 yield pa.record_batch([pa.array(key.view(np.int64)), pa.array(number[first].view(np.int64)),
-                                       pa.array(doc[first]), pa.array(doc[first] != doc[last])],
-                                      ["key", "number", "doc", "more"])
+                                       pa.array(doc[first]), pa.array(row[first]), pa.array(doc[first] != doc[last])],
+                                      ["key", "number", "doc", "row", "more"])
 
 
 def repeated_paragraphs(docs: DataFrame) -> DataFrame:
-    """``number`` of each paragraph that stands in several documents, its ``passage`` group and ``first_doc``."""
+    """``number`` of each paragraph with similar ones in other documents, their ``first_doc`` and its row, ``home``.
+
+    A paragraph whose three stretches stand first in different documents has a row for each.
+    """
     checkpoint_root(docs.sparkSession)
     same = Window.partitionBy("key")
-    lowest = {"low": F.min("number").over(same), "high": F.max("number").over(same), "doc_low": F.min("doc").over(same),
-              "doc_high": F.max("doc").over(same), "any_more": F.max("more").over(same)}
-    met = (docs.select(F.col("doc_id").cast("long"), "text")
-           .mapInArrow(_keyed, "key bigint, number bigint, doc bigint, more boolean").withColumns(lowest)
-           .where("low < high OR doc_low < doc_high OR any_more")
-           .groupBy("number", "low").agg(F.min("doc").alias("doc"), F.max("doc").alias("doc_high"),
-                                         F.max("more").alias("more")).checkpoint())
-    # All paragraphs with one key are similar to each other, so a link to the lowest joins them all.
-    groups = connected_components(met.where("number != low").select(F.col("low").alias("a"), F.col("number").alias("b")))
-    every = (met.groupBy("number").agg(F.min("doc").alias("doc"), F.max("doc_high").alias("doc_high"),
-                                       F.max("more").alias("more"))
-             .join(groups.withColumnRenamed("node", "number"), "number", "left")
-             .withColumn("passage", F.coalesce("component", "number")))
-    kept = (every.groupBy("passage").agg(F.min("doc").alias("first_doc"), F.max("doc_high").alias("last"),
-                                         F.max("more").alias("more")).where("first_doc < last OR more"))
-    return every.select("number", "passage").join(kept.select("passage", "first_doc"), "passage").checkpoint()
+    return (docs.select(F.col("doc_id").cast("long"), F.expr(ROW_KEY), "text")
+            .mapInArrow(_keyed, "key bigint, number bigint, doc bigint, row bigint, more boolean")
+            .withColumns({"first": F.min(F.struct("doc", "row")).over(same), "last": F.max("doc").over(same),
+                          "any_more": F.max("more").over(same)})
+            .where("first.doc < last OR any_more")
+            .select("number", F.nullif(F.col("first.doc"), F.lit(NO_ID)).alias("first_doc"), F.col("first.row").alias("home"))
+            .distinct().checkpoint())
+
+
+def _words(texts: pa.Array) -> Iterator[np.ndarray]:
+    """The words of each text as numbers; 32 bits tell those of two texts apart."""
+    ends = np.cumsum(np.diff(utf8(texts)[1])) // (8 * PIECE)
+    cuts = [0, *(np.flatnonzero(np.diff(ends)) + 1).tolist(), len(texts)]
+    for a, b in zip(cuts, cuts[1:]):
+        words, first = hash_words(*utf8(texts.slice(a, b - a)))
+        short = (words >> np.uint64(32)).astype(np.uint32)
+        yield from (short[s:e] for s, e in zip(first[:-1].tolist(), first[1:].tolist()))
+
+
+def _reach(own: np.ndarray, home: np.ndarray) -> tuple[int, int]:
+    """How many words of each text match from the start on; after an edit, a run of words must match again."""
+    i = j = 0
+    while True:
+        n = min(len(own) - i, len(home) - j, 1024)
+        differ = own[i:i + n] != home[j:j + n]
+        same = int(differ.argmax()) if differ.any() else n
+        i, j = i + same, j + same
+        if same == n == 1024:
+            continue
+        x, y = own[i:i + EDIT + SHINGLE], home[j:j + EDIT + SHINGLE]
+        p, q = len(x) - SHINGLE + 1, len(y) - SHINGLE + 1
+        if min(p, q) < 1:
+            return i, j
+        equal = x[:, None] == y
+        again = np.argwhere(np.logical_and.reduce([equal[k:k + p, k:k + q] for k in range(SHINGLE)]))
+        if not len(again):
+            return i, j
+        skip = again[again.sum(1).argmin()]
+        i, j = i + int(skip[0]), j + int(skip[1])
+
+
+def _matches(own: np.ndarray, home: np.ndarray, seeds: list[int]) -> Iterator[tuple[bool, int, int, int]]:
+    """What a text shares with the one that keeps its paragraphs: whether the words are counted there, place there, start, end."""
+    runs, there = (shingles(x.astype(np.uint64), SHINGLE)[:max(0, len(x) - SHINGLE + 1)] for x in (own, home))
+    order = np.argsort(there, kind="stable")
+    there, done = there[order], 0
+    for start in seeds:
+        end = start + PARAGRAPH
+        if end <= done:
+            continue
+        part = runs[start:start + _RUNS]
+        low, high = np.searchsorted(there, part), np.searchsorted(there, part, "right")
+        places = np.concatenate([order[x:y] for x, y in zip(low, high)])
+        anchors = np.repeat(np.arange(start, start + _RUNS), high - low)
+        # The paragraph may stand there more than once, each time at another shift.
+        shifts, index, times = np.unique(places - anchors, return_index=True, return_counts=True)
+        best = times == times.max(initial=0)
+        shifts, anchors = shifts[best], anchors[index[best]]
+        place = int(anchors[0] + shifts[0])
+        while len(shifts):
+            # In a text that repeats itself, the first and last place leave most room.
+            for k in {0, len(shifts) - 1}:
+                x, y = int(anchors[k]), int(anchors[k] + shifts[k])
+                (left, left_there), (right, right_there) = _reach(own[:x][::-1], home[:y][::-1]), _reach(own[x:], home[y:])
+                start, end = min(start, x - left), max(end, x + right)
+                yield True, place, y - left_there, y + right_there
+            shifts, anchors = shifts[1:-1], anchors[1:-1]
+            before, after = start - 1 + shifts, end + shifts
+            further = np.zeros(len(shifts), bool)
+            if start > 0:
+                further |= (before >= 0) & (home[before.clip(0, len(home) - 1)] == own[start - 1])
+            if end < len(own):
+                further |= (after < len(home)) & (home[after.clip(0, len(home) - 1)] == own[end])
+            shifts, anchors = shifts[further], anchors[further]
+        yield False, place, start, end
+        done = end
+
+
+def _extended(docs: DataFrame, at: DataFrame) -> DataFrame:
+    """The paragraphs ``at``, drawn out as far as their text and the one that keeps them (``home``) match.
+
+    A text that keeps a passage of many others is dealt over several tasks.
+    """
+    pairs = (at.where("row_key != home").groupBy("row_key", "home")
+             .agg(F.first("doc_id").alias("doc_id"), F.first("first_doc").alias("first_doc"),
+                  F.sort_array(F.collect_set("start")).alias("seeds")).checkpoint())
+    wanted = docs.sparkSession.sparkContext.broadcast(
+        _marked(pairs.select(F.explode(F.array("row_key", "home")).alias("number"))))
+
+    @F.arrow_udf("binary")
+    def words(keys: pa.Array, texts: pa.Array) -> pa.Array:
+        own = np.flatnonzero(_is_marked(wanted.value, keys.to_numpy(zero_copy_only=False).view(np.uint64)))
+        out = np.full(len(texts), None, object)
+        for i, found in zip(own.tolist(), _words(texts.take(pa.array(own)))):
+            out[i] = found.tobytes()
+        return pa.array(out, pa.binary())
+
+    @F.arrow_udf("array<struct<there:boolean,place:int,start:int,end:int>>")
+    def matches(own: pa.Array, home: pa.Array, seeds: pa.Array) -> pa.Array:
+        kind = pa.list_(pa.struct([("there", pa.bool_()), ("place", pa.int32()), ("start", pa.int32()), ("end", pa.int32())]))
+        return pa.array([[dict(zip(("there", "place", "start", "end"), m)) for m in _matches(
+            np.frombuffer(x.as_py(), np.uint32), np.frombuffer(y.as_py(), np.uint32), s.as_py())]
+            for x, y, s in zip(own, home, seeds)], kind)
+
+    texts = (docs.select(F.expr(ROW_KEY), "text").select("row_key", words("row_key", "text").alias("words"))
+             .where("words IS NOT NULL").dropDuplicates(["row_key"]))
+    parts = pairs.groupBy("home").agg(F.floor(F.count(F.lit(1)) / PARTNERS).cast("int").alias("parts"))
+    homes = (texts.select(F.col("row_key").alias("home"), F.col("words").alias("home_words")).join(parts, "home")
+             .select("home", "home_words", F.explode(F.sequence(F.lit(0), "parts")).alias("part")))
+    found = (pairs.join(parts, "home").withColumn("part", F.expr("CAST(pmod(row_key, parts + 1) AS int)"))
+             .join(texts, "row_key").join(homes, ["home", "part"])
+             .select("doc_id", "row_key", "home", "first_doc", F.explode(matches("words", "home_words", "seeds")).alias("m"))
+             .select("doc_id", "row_key", "home", "first_doc", "m.*").checkpoint())
+    columns = ["doc_id", "row_key", "home", "first_doc", "place", "start", "end"]
+    kept = (found.where("there").groupBy("home", "first_doc", "start").agg(F.max("end").alias("end"))
+            .withColumns({"row_key": F.col("home"), "doc_id": F.col("first_doc"), "place": F.col("start")}))
+    own = at.where("row_key = home").withColumns({"place": F.col("start"), "end": F.col("start") + PARAGRAPH})
+    return found.where("NOT there").select(columns).union(kept.select(columns)).union(own.select(columns)).checkpoint()
+
+
+def _with_runs(spans: DataFrame, *keys: str) -> DataFrame:
+    """``spans`` with a ``run`` that is the same for those of equal keys that overlap or touch."""
+    rising = Window.partitionBy(*keys).orderBy("start", "end")
+    ended = F.max("end").over(rising.rowsBetween(Window.unboundedPreceding, -1))
+    return (spans.withColumn("new", F.coalesce(ended < F.col("start"), F.lit(True)).cast("int"))
+            .withColumn("run", F.sum("new").over(rising.rowsBetween(Window.unboundedPreceding, 0))))
 
 
 def find_repeats(docs: DataFrame) -> DataFrame:
     """One row per document with repeated passages: ``doc_id``, ``row_key``, ``n_repeats``, ``repeats``.
 
     ``repeats`` holds the first word, word after the last, passage group and first document
-    of each repeated paragraph, in order; paragraphs may overlap.  Documents of under
-    24 words, null texts and passages repeated only within a document are not reported.
+    of each repeated passage, in order.  A passage goes as far as the text matches that of the
+    first document, across edits of up to 8 words if five match again after them; passages with
+    different first documents may overlap.  Documents of under 24 words, null texts and
+    passages repeated only within a document are not reported.
     ``row_key`` tells rows with the same id and different texts apart; equal rows give one.
     """
     repeated = repeated_paragraphs(docs)
@@ -142,10 +263,21 @@ def find_repeats(docs: DataFrame) -> DataFrame:
                                            pa.array(np.concatenate([np.zeros(0, np.int32), *starts]))], fields=list(place))
         return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32()), rows)
 
-    return (docs.select("doc_id", F.expr("xxhash64(doc_id, text)").alias("row_key"), F.explode(places("text")).alias("at"))
-            .select("doc_id", "row_key", "at.*").join(repeated, "number")
+    at = (docs.select("doc_id", F.expr(ROW_KEY), F.explode(places("text")).alias("at"))
+          .select("doc_id", "row_key", "at.*").join(repeated, "number")
+          .select("doc_id", "row_key", "home", "first_doc", "start").distinct().checkpoint())
+    spans = _extended(docs, at)
+
+    # What the first document has in one piece is one passage, in all documents.
+    whole = (_with_runs(spans.where("row_key = home"), "home").groupBy("home", "run")
+             .agg(F.min("start").alias("low"), F.max("end").alias("high"))
+             .select("home", "low", "high", F.xxhash64("home", "low").alias("passage")))
+    return (_with_runs(spans.join(whole, "home").where("low <= place AND place < high"), "row_key", "passage")
+            .groupBy("row_key", "passage", "run")
+            .agg(F.first("doc_id").alias("doc_id"), F.first("first_doc").alias("first_doc"),
+                 F.min("start").alias("start"), F.max("end").alias("end"))
             .groupBy("doc_id", "row_key").agg(F.sort_array(F.collect_set(F.struct(
-                "start", (F.col("start") + PARAGRAPH).alias("end"), "passage", "first_doc"))).alias("repeats"))
+                "start", "end", "passage", "first_doc"))).alias("repeats"))
             .select("doc_id", "row_key", F.size("repeats").alias("n_repeats"), "repeats"))
 
 

@@ -14,10 +14,25 @@ def test_shared_passages_are_found_and_cut(spark):
     assert all(70 - 5 <= s.start and s.end <= 130 + 5 and s.first_doc == 0 for s in found[0].repeats)
     cut = {r.doc_id: r for r in remove_repeats(docs).collect()}
     assert [cut[i].text for i in (0, 3, 4, 5)] == [texts[i] for i in (0, 3, 4, 5)]
-    assert 33 + 90 <= len(cut[1].text.split()) <= 33 + 90 + 36 and cut[1].n_chars == len(cut[1].text)
+    assert len(cut[1].text.split()) == 33 + 90 and cut[1].n_chars == len(cut[1].text)
     assert cut[1].text.startswith(prose(3, 33)) and cut[1].text.endswith(prose(4, 90))
 
 
+def test_passages_with_edits_are_cut_whole(spark):
+    words = prose(51, 200).split()
+    edited = list(words)
+    for k in (30, 70, 100, 140, 175):
+        edited[k] = "changed"
+    edited[120:121] = ["two", "more", "words"]
+    texts = [f"{prose(11, 80)} {' '.join(words)} {prose(12, 60)}", f"{prose(13, 50)} {' '.join(edited)} {prose(14, 70)}"]
+    docs = documents(spark, texts)
+    found = {r.doc_id: r.repeats for r in find_repeats(docs).collect()}
+    assert [(s.start, s.end) for i in (0, 1) for s in found[i]] == [(80, 280), (50, 252)]
+    assert found[0][0].passage == found[1][0].passage
+    cut = {r.doc_id: r.text for r in remove_repeats(docs).collect()}
+    assert cut[0] == texts[0] and cut[1].split() == f"{prose(13, 50)} {prose(14, 70)}".split()
+
+
 def test_slightly_changed_passages_are_one_group(spark):
     words = prose(60, 24).split()
     texts = [" ".join(words), " ".join([*words[:-1], "changed"]), prose(61, 24)]
@@ -35,9 +50,12 @@ def test_all_similar_copies_are_linked(spark):
         texts.append(" ".join(copy))
     runs = [{tuple(t.split()[k:k + 5]) for k in range(20)} for t in texts]
     similar = {(i, j) for i in range(300) for j in range(i) if len(runs[i] & runs[j]) >= 0.75 * len(runs[i] | runs[j])}
-    passage = {r.doc_id: r.repeats[0].passage for r in find_repeats(documents(spark, texts)).collect()}
-    assert set(passage) == {i for pair in similar for i in pair}
-    assert all(passage[i] == passage[j] for i, j in similar)
+    found = {r.doc_id: r.repeats for r in find_repeats(documents(spark, texts)).collect()}
+    assert set(found) == {i for pair in similar for i in pair}
+    # The first similar copy keeps the passage, and both name it alike.
+    for i in {i for i, _ in similar}:
+        first = min(j for k, j in similar if k == i)
+        assert {s.passage for s in found[i] if s.first_doc == first} & {s.passage for s in found[first]}
 
 
 def test_odd_rows(spark):
