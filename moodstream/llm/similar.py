@@ -200,13 +200,8 @@ def _unconnected(shared: DataFrame, linked: DataFrame) -> DataFrame:
             .where("component != component_b").select(F.col("node").alias("a"), F.col("node_b").alias("b")))
 
 
-def link_similar(docs: DataFrame) -> DataFrame:
-    """Per document ``n_shingles`` and ``component_id``, the smallest id that links lead to.
-
-    ``docs`` has ``doc_id`` and ``text``; other columns are ignored and repeated rows stay.
-    A to Z count as a to z.  A text of one to four words has one shingle, all of them;
-    one without words, or null, has none and links with nothing.
-    """
+def _linked_rows(docs: DataFrame) -> DataFrame:
+    """Per row ``doc_id``, ``sample``, size of its set ``n`` and ``component``, null without words."""
     checkpoint_root(docs.sparkSession)
     docs = docs.select("doc_id", "text")
     common = docs.sparkSession.sparkContext.broadcast(_common_shingles(docs))
@@ -240,7 +235,30 @@ def link_similar(docs: DataFrame) -> DataFrame:
     edges = edges.union(_verified(_unconnected(shared, linked), docs, nodes))
 
     linked = _with_components(nodes, edges).select("node", "component")
-    every = sized.select("doc_id", "n", "node").join(linked, "node", "left")
+    return sized.select("doc_id", "sample", "n", "node").join(linked, "node", "left").drop("node")
+
+
+def link_similar(docs: DataFrame) -> DataFrame:
+    """Per document ``n_shingles`` and ``component_id``, the smallest id that links lead to.
+
+    ``docs`` has ``doc_id`` and ``text``; other columns are ignored and repeated rows stay.
+    A to Z count as a to z.  A text of one to four words has one shingle, all of them;
+    one without words, or null, has none and links with nothing.
+    """
+    every = _linked_rows(docs)
     lowest = every.where("n > 0").groupBy("component").agg(F.min("doc_id").alias("lowest"))
     return every.join(lowest, "component", "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("lowest", "doc_id").alias("component_id"))
+
+
+def keep_first(docs: DataFrame) -> DataFrame:
+    """One row of ``docs`` for each group of linked texts, the one with the smallest ``doc_id``.
+
+    Null ids come last; among rows with the same id and different texts a hash decides.
+    Rows with the same id and text count as one.  Texts without words link with nothing and stay.
+    """
+    first = (_linked_rows(docs).groupBy(F.coalesce("component", "sample").alias("component"))
+             .agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "sample")).alias("first"))
+             .select(F.col("first.sample").alias("_sample")))
+    return (docs.withColumn("_sample", F.expr("xxhash64(doc_id, text)")).join(first, "_sample", "left_semi")
+            .dropDuplicates(["_sample"]).select(*docs.columns))

@@ -3,7 +3,7 @@ import re
 from collections import defaultdict
 
 from moodstream.llm.components import connected_components
-from moodstream.llm.similar import link_similar
+from moodstream.llm.similar import keep_first, link_similar
 from tests.llm.rows import ODD_TEXTS, documents, prose
 
 WORD = re.compile("[^\x20\x09-\x0D]+")
@@ -66,3 +66,11 @@ def test_components(spark):
     want = smallest_reachable(200, links)
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert got == {n: want[n] for n in {x for link in links for x in link}}
+
+
+def test_one_row_of_a_group_is_kept(spark):
+    one, two = prose(70, 60), prose(71, 60)
+    rows = [(4, one), (4, one), (4, one + " more"), (None, one), (9, one), (None, two), (None, two), (None, two + " more"),
+            (5, None), (6, "")]
+    kept = keep_first(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0) for r in kept) == [0, 4, 5, 6]
