@@ -80,13 +80,20 @@ class LanguageModel:
 def fit_language_model(docs: DataFrame, max_rows: int = 20_000, switch: float = 12.0) -> LanguageModel:
     """Learn from ``text`` and ``lang`` of about ``max_rows`` documents that have both.
 
-    The share of documents with the smallest text hashes that gives this number
-    is taken.  ``switch`` is the score that another language must gain before a span
+    Of each language the documents with the smallest text hashes are taken: nine tenths of
+    ``max_rows`` go by the languages' sizes, the rest in equal parts, so that rare
+    languages are learnt too.  ``switch`` is the score that another language must gain before a span
     changes to it.  The number of languages is taken to be in the hundreds at most.
     """
     labelled = docs.where("lang IS NOT NULL AND text IS NOT NULL").select("lang", "text")
-    share = min(1.0, max_rows / max(1, labelled.count()))
-    sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000) + 1)
+    sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    if not sizes:
+        raise ValueError("no document has both a text and a language to learn from")
+    total = sum(sizes.values())
+    shares = {lang: 1.0 if total <= max_rows else min(1.0, max_rows * (0.9 / total + 0.1 / len(sizes) / n))
+              for lang, n in sizes.items()}
+    limits = F.create_map(*[F.lit(x) for lang, share in shares.items() for x in (lang, int(share * 1_000_000) + 1)])
+    sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < limits[F.col("lang")])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         runs: dict[str, np.ndarray] = {}
@@ -109,8 +116,6 @@ def fit_language_model(docs: DataFrame, max_rows: int = 20_000, switch: float =
     # Eight tasks give eight count tables a language, whatever the number of input files.
     parts = sample.repartition(8).mapInArrow(count, "lang string, runs binary, scripts binary").toPandas()
     languages = sorted(set(parts["lang"]))
-    if not languages:
-        raise ValueError("no document has both a text and a language to learn from")
     total = {c: np.array([sum(np.frombuffer(x, np.int64) for x in parts.loc[parts["lang"] == lang, c])
                           for lang in languages]) for c in ("runs", "scripts")}
     runs = np.log((total["runs"] + 0.5) / (total["runs"].sum(1, keepdims=True) + 0.5 * RUNS))

@@ -59,3 +59,9 @@ def test_odd_rows(spark, model):
     assert identify_languages(docs.limit(0), model).count() == 0
     with pytest.raises(ValueError):
         fit_language_model(docs.limit(0))
+
+
+def test_rare_languages_are_learnt(spark):
+    texts = spark.range(20_000).selectExpr("concat('some words and number ', id) AS text",
+                                           "IF(id < 3, 'rare', 'common') AS lang")
+    assert fit_language_model(texts, max_rows=200).languages == ["common", "rare"]
