@@ -17,6 +17,9 @@ PIECE = 1 << 17
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
 
+#: ASCII characters other than letters and digits, for terms without punctuation.
+PUNCTUATION = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
+
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
@@ -54,28 +57,28 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def pieces(data: np.ndarray, size: int = PIECE) -> Iterator[tuple[int, int]]:
+def pieces(data: np.ndarray, size: int = PIECE, space: np.ndarray = SPACE) -> Iterator[tuple[int, int]]:
     """Ranges of about ``size`` bytes that together cover the data and end after a space."""
     start = 0
     while start < len(data):
         end = min(start + size, len(data))
         if end < len(data):
-            back = SPACE[data[start:end]][::-1].argmax()
-            if SPACE[data[end - 1 - back]]:
+            back = space[data[start:end]][::-1].argmax()
+            if space[data[end - 1 - back]]:
                 end -= back
             else:
-                while end < len(data) and not SPACE[data[end - 1]]:
+                while end < len(data) and not space[data[end - 1]]:
                     end += 1
         yield start, end
         start = end
 
 
-def word_ranges(data: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_ranges(data: np.ndarray, cuts: np.ndarray, space: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray]:
     """Start and end of each word; no word goes across a position in ``cuts``."""
     edge = np.zeros(len(data) + 1, bool)
     edge[cuts] = edge[0] = edge[-1] = True
     inside = np.zeros(len(data) + 2, bool)
-    inside[1:-1] = ~SPACE[data]
+    inside[1:-1] = ~space[data]
     starts = np.flatnonzero(inside[1:-1] & (~inside[:-2] | edge[:-1]))
     ends = np.flatnonzero(inside[1:-1] & (~inside[2:] | edge[1:])) + 1
     return starts, ends
@@ -88,17 +91,18 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
-def hash_words(data: np.ndarray, offsets: np.ndarray, lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
+def hash_words(data: np.ndarray, offsets: np.ndarray, lower: bool = True,
+               space: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of every word, and the number of the first word of each text (plus the total).
 
-    With ``lower``, A to Z are hashed as a to z.
+    With ``lower``, A to Z are hashed as a to z.  ``space`` marks the bytes between words.
     """
     hashes, first = [np.zeros(0, np.uint64)], np.zeros(len(offsets), np.int64)
     total = 0
-    for a, b in pieces(data):
+    for a, b in pieces(data, space=space):
         lo, hi = np.searchsorted(offsets, (a, b))
         part = data[a:b]
-        starts, ends = word_ranges(part, offsets[lo:hi] - a)
+        starts, ends = word_ranges(part, offsets[lo:hi] - a, space)
         up, down = _Powers.get(len(part) + 1)
         sums = np.zeros(len(part) + 1, np.uint64)
         codes = (LOWER[part] if lower else part).astype(np.uint64) + np.uint64(1)
@@ -116,3 +120,25 @@ def shingles(words: np.ndarray, size: int) -> np.ndarray:
     for k in range(size):
         out = out * np.uint64(0xD1342543DE82EF95) + np.roll(words, -k)
     return mix(out)
+
+
+def hashed_texts(texts: pa.Array, space: np.ndarray = SPACE) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Some texts at a time: the number of the first one, and their words as by ``hash_words``."""
+    ends = np.cumsum(np.diff(utf8(texts)[1])) // (8 * PIECE)
+    cuts = [0, *(np.flatnonzero(np.diff(ends)) + 1).tolist(), len(texts)]
+    for a, b in zip(cuts, cuts[1:]):
+        yield a, *hash_words(*utf8(texts.slice(a, b - a)), space=space)
+
+
+def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
+    """The set of ``size``-word shingles of each text, rising; a text of fewer words is one shingle."""
+    for _, words, first in hashed_texts(texts):
+        runs = shingles(words, size)
+        for s, e in zip(first[:-1].tolist(), first[1:].tolist()):
+            if e - s >= size:
+                yield np.unique(runs[s:e - size + 1])
+            else:
+                whole = np.zeros(min(1, e - s), np.uint64)
+                for w in words[s:e]:
+                    whole = mix(whole + w)
+                yield whole

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodstream.llm import contamination, languages, licenses, mixing, quality, repeats, rules, similar
+from moodstream.llm import codebooks, contamination, languages, licenses, mixing, quality, repeats, rules, similar
+from moodstream.operators.training import stable
 from moodstream.sources.tables import read_table
 
 
@@ -61,3 +62,21 @@ def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passages that stand in several documents, by document."""
     return repeats.find_repeats(read_table(spark, tables_dir, "documents"))
+
+
+def code_errors(vectors: DataFrame) -> DataFrame:
+    """Code and error of every usable vector, with the error of all that have its label.
+
+    The codebooks are named by their digest.  Without usable vectors there are no rows.
+    """
+    usable = codebooks.usable_vectors(vectors.select("vec_id", "embedding", "label"))
+    books = codebooks.fit_codebooks(usable)
+    coded = stable(codebooks.encode(usable, books).select("vec_id", "label", "code", "error"))
+    by_label = stable(coded.groupBy(F.col("label").alias("of_label")).agg(F.try_sum("error").alias("label_error")))
+    return (coded.join(by_label, F.col("label").eqNullSafe(F.col("of_label")))
+            .select("vec_id", "code", "error", "label_error", F.lit(codebooks.digest(books)).alias("codebooks_sha256")))
+
+
+def vector_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Short codes of all embeddings and how far they are from them."""
+    return code_errors(read_table(spark, tables_dir, "embeddings"))
