@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodstream.session import checkpoint_root
+from moodstream.operators.training import stable
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -16,18 +16,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     number of changed nodes reaches the driver.  Equal ends, repeated edges and
     an empty table are fine.
     """
-    checkpoint_root(edges.sparkSession)
-    both = edges.select("a", "b").union(edges.select("b", "a")).distinct().checkpoint()
-    parents = both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("low")).select(
-        "node", F.least("node", "low").alias("component")).checkpoint()
+    both = stable(edges.select("a", "b").union(edges.select("b", "a")).distinct())
+    parents = stable(both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("low")).select(
+        "node", F.least("node", "low").alias("component")))
     while True:
         near = (both.join(parents, both["b"] == parents["node"]).groupBy("a").agg(F.min("component").alias("near")))
         lower = (parents.join(near, parents["node"] == near["a"], "left")
                  .select("node", "component", F.least("component", "near").alias("lower")))
         above = parents.select(F.col("node").alias("lower"), F.col("component").alias("above"))
-        moved = lower.join(above, "lower", "left").select(
+        moved = stable(lower.join(above, "lower", "left").select(
             "node", F.least("lower", "above").alias("component"),
-            (F.least("lower", "above") != F.col("component")).alias("changed")).checkpoint()
+            (F.least("lower", "above") != F.col("component")).alias("changed")))
         parents = moved.select("node", "component")
-        if not moved.where("changed").limit(1).count():
+        if moved.where("changed").isEmpty():
             return parents

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodstream.llm import codebooks, contamination, languages, licenses, mixing, quality, repeats, rules, similar
+from moodstream.llm import (codebooks, contamination, languages, licenses, minmax, mixing, quality, repeats, rules,
+                            search, similar)
 from moodstream.operators.training import stable
 from moodstream.sources.tables import read_table
 
@@ -80,3 +81,13 @@ def code_errors(vectors: DataFrame) -> DataFrame:
 def vector_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Short codes of all embeddings and how far they are from them."""
     return code_errors(read_table(spark, tables_dir, "embeddings"))
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return search.rank_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group of every document under links of close copies, and whether it is the one to keep."""
+    return minmax.link_copies(read_table(spark, tables_dir, "documents"))
