@@ -65,7 +65,7 @@ def stable(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     path = work_path(spark, "tables", uuid.uuid4().hex)
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 @dataclass
