@@ -62,22 +62,31 @@ def _linked_pairs(met: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _around_cores(met: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Per large bucket and set: ``f`` (times 100 + percent), that of the ``centre``, and the elements of D to meet by."""
-    chosen = met.where(F.pmod(F.xxhash64("key", "node"), F.col("size")) < CORE).select("key", "node")
+    """Per large bucket and set: f(X) + f(C), times 100 + percent, the ``centre`` C, and the elements of D to meet by."""
+    sizes = met.groupBy("key").agg(F.count(F.lit(1)).alias("size"))
+    chosen = met.select("key", "node").join(sizes, "key").where(F.pmod(F.xxhash64("key", "node"), F.col("size")) < CORE)
     elements = chosen.join(sets, "node").select("key", F.explode("found").alias("element"))
     of = chosen.groupBy("key").agg(F.count(F.lit(1)).alias("of"))
     cores = (elements.groupBy("key", "element").agg(F.count(F.lit(1)).alias("times")).join(of, "key")
              .where("2 * times > of").groupBy("key").agg(F.collect_list("element").alias("core")))
     core = F.coalesce("core", F.array().cast("array<bigint>"))
     apart = stable(met.select("key", "node").join(sets, "node").join(cores, "key", "left")
-             .select("key", "node", "n", F.concat(F.array_except("found", core), F.array_except(core, "found")).alias("d"))
-             .withColumn("f", F.expr(f"{100 + percent}L * size(d) - {100 - percent}L * n")))
+                   .select("key", "node", "n", F.concat(F.array_except("found", core), F.array_except(core, "found")).alias("d"))
+                   .withColumn("f", F.expr(f"{100 + percent}L * size(d) - {100 - percent}L * n")))
     centres = apart.groupBy("key").agg(F.min(F.struct("f", "node")).alias("centre"))
     # Sets that link, but not both with the centre, share half of f(X) + f(Y) elements at least.
-    return apart.join(centres, "key").select(
+    return stable(apart.join(centres, "key").select(
         "key", "node", "n", F.col("centre.node").alias("centre"), (F.col("f") + F.col("centre.f")).alias("sum"),
         F.expr(f"slice(array_sort(d), 1, size(d) + 1 - greatest(1, CAST(ceil((f + centre.f) / {2.0 * (100 + percent)} - 1e-6) AS int)))")
-        .alias("d"))
+        .alias("d")))
+
+
+def _by_family(met: DataFrame, components: DataFrame) -> DataFrame:
+    """Buckets put together if the largest component among their sets is the same."""
+    sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("sets"))
+    families = (met.select("key", "component").distinct().join(sizes, "component")
+                .groupBy("key").agg(F.max_by("component", F.struct("sets", "component")).alias("family")))
+    return met.join(families, "key").select(F.col("family").alias("key"), "node", "n").distinct()
 
 
 def link_buckets(buckets: DataFrame, components: DataFrame, percent: int,
@@ -87,17 +96,32 @@ def link_buckets(buckets: DataFrame, components: DataFrame, percent: int,
     ``buckets`` has ``key``, ``node`` and the size ``n`` of its set, no row twice; ``components`` the
     ``node`` and ``component`` known so far.  ``sets_of`` gives ``node``, ``n`` and the array
     ``found`` for a table of nodes.  A set is an array of distinct longs.
+
+    Copies of one text meet in many buckets.  They are first linked in the largest one of each set, and
+    what is still apart then has one bucket for all of a family.
     """
     nodes = components.select("node")
+    met = stable(_mixed(buckets, components))
+    if met.isEmpty():
+        return components
+    sets = stable(sets_of(met.select("node").distinct()).select("node", "n", "found"))
     links = components.where("node != component").select(F.col("node").alias("a"), F.col("component").alias("b"))
-    while True:
-        met = stable(_mixed(buckets, components))
-        if met.isEmpty():
-            return components
-        sets = stable(sets_of(met.select("node").distinct()).select("node", "n", "found"))
-        around = stable(_around_cores(met.where(F.col("size") > SMALL), sets, percent))
+
+    def joined(around: DataFrame, more: DataFrame) -> tuple[DataFrame, DataFrame]:
         near = around.where("sum <= 0 AND node != centre").select(F.col("node").alias("a"), F.col("centre").alias("b"))
-        links = stable(links.union(_linked_pairs(met.where(F.col("size") <= SMALL), sets, percent)).union(near).distinct())
-        components = stable(with_components(nodes, links))
-        buckets = (around.select(F.explode("d").alias("element"), "key", "node", "n")
-                   .select(F.xxhash64("key", "element").alias("key"), "node", "n"))
+        found = stable(links.union(more).union(near).distinct())
+        return found, stable(with_components(nodes, found))
+
+    large = F.col("size") > SMALL
+    largest = met.where(large).groupBy("node").agg(F.max(F.struct("size", "key")).alias("top")).select("top.key", "node")
+    links, components = joined(_around_cores(largest, sets, percent), links.limit(0))
+    met = stable(_mixed(buckets, components))
+    wide = _by_family(met.where(large), components)
+    while not met.isEmpty():
+        around = _around_cores(wide, sets, percent)
+        links, components = joined(around, _linked_pairs(met.where(~large), sets, percent))
+        further = around.select(F.explode("d").alias("element"), "key", "node", "n").select(
+            F.xxhash64("key", "element").alias("key"), "node", "n")
+        met = stable(_mixed(further, components))
+        wide = met.where(large)
+    return components

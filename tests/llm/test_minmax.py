@@ -48,12 +48,12 @@ def test_links_of_large_buckets(spark):
     sets = {}
     for i in range(120):
         base = range(60) if i % 3 else range(40, 110)
-        gone = rng.sample(base, rng.randrange(7))
-        sets[i] = list({*base} - {*gone} | {200 + rng.randrange(60) for _ in range(rng.randrange(12))})
+        gone = rng.sample(base, rng.randrange(9))
+        sets[i] = list({*base} - {*gone} | {200 + rng.randrange(60) for _ in range(rng.randrange(16))})
     table = spark.createDataFrame([(i, len(s), s) for i, s in sets.items()], "node long, n int, found array<long>")
     exact = [(i, j) for i in sets for j in range(i) if 100 * len({*sets[i]} & {*sets[j]}) >= 80 * len({*sets[i]} | {*sets[j]})]
     want = smallest_reachable(120, exact)
     got = linking.link_buckets(table.selectExpr("1L AS key", "node", "n"), table.selectExpr("node", "node AS component"),
                                80, lambda wanted: table.join(wanted, "node"))
     assert {r.node: r.component for r in got.collect()} == want
-    assert 10 < len(set(want.values())) < 110
+    assert 20 < len(set(want.values())) < 110
