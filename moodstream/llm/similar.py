@@ -8,8 +8,8 @@ same for all sets, the first quarter of two such sets (the prefixes) must share
 2. Groups that share a prefix shingle are candidates.  Each is first compared with one
    centre, the one it shares most shingles with, which already links nearly all copies.
 3. Groups that share a shingle but are not connected by then are all expanded to
-   their members and compared, so no link is lost; pairs are left out before only where
-   their sizes and the places of the shingle rule out a link.
+   their members and linked exactly, as ``linking`` describes, so no link is lost and
+   large groups of edited copies make no pairs of all their members.
 
 Shingles are ordered by how common they are, rare ones first, so passages that stand in
 many texts hardly ever make candidates.  How common they are is counted over all
@@ -29,11 +29,12 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from moodstream.llm.arrow_text import PIECE, hash_words, mix, shingles, utf8
-from moodstream.llm.components import connected_components
+from moodstream.llm.arrow_text import shingle_sets
+from moodstream.llm.linking import link_buckets, with_components
+from moodstream.operators.training import stable
 from moodstream.session import checkpoint_root
 
-SHINGLE = 5
+SHINGLE, PERCENT = 5, 75
 COUNTER_BITS = 20
 SALTS = 64
 MARKS = 1 << 21
@@ -42,23 +43,6 @@ MARKS = 1 << 21
 SAMPLE = "xxhash64(doc_id, text) AS sample"
 
 
-def _sets(texts: pa.Array) -> Iterator[np.ndarray]:
-    """The set of shingles of each text, rising; a text of fewer words is one shingle."""
-    ends = np.cumsum(np.diff(utf8(texts)[1])) // (8 * PIECE)
-    cuts = [0, *(np.flatnonzero(np.diff(ends)) + 1).tolist(), len(texts)]
-    for a, b in zip(cuts, cuts[1:]):
-        words, first = hash_words(*utf8(texts.slice(a, b - a)))
-        runs = shingles(words, SHINGLE)
-        for s, e in zip(first[:-1].tolist(), first[1:].tolist()):
-            if e - s >= SHINGLE:
-                yield np.unique(runs[s:e - SHINGLE + 1])
-            else:
-                whole = np.zeros(min(1, e - s), np.uint64)
-                for w in words[s:e]:
-                    whole = mix(whole + w)
-                yield whole
-
-
 def _common_shingles(docs: DataFrame) -> np.ndarray:
     """How common the shingles of each counter are, from 0 (as most) upwards."""
 
@@ -66,7 +50,7 @@ def _common_shingles(docs: DataFrame) -> np.ndarray:
         # One byte a counter; what reaches 255 in one task is common in any case.
         counts = np.zeros(1 << COUNTER_BITS, np.uint8)
         for batch in batches:
-            for found in _sets(batch.column(0)):
+            for found in shingle_sets(batch.column(0), SHINGLE):
                 # A set has no shingle twice, and hardly ever two in one counter.
                 at = (found >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)
                 counts[at] += counts[at] < 255
@@ -114,7 +98,7 @@ def _prefixes(common: Broadcast, with_tokens: bool) -> Callable[[str], Column]:
     @F.arrow_udf("struct<n:bigint,node:bigint,grp:bigint,rare:int,sketch:binary,prefix:array<bigint>>")
     def prefixes(texts: pa.Array) -> pa.Array:
         rows, tokens, sizes = [], [], []
-        for found in _sets(texts):
+        for found in shingle_sets(texts, SHINGLE):
             n = len(found)
             kinds = common.value[(found >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)]
             order = np.argsort(kinds, kind="stable")[:n - (3 * n + 3) // 4 + 1]
@@ -159,7 +143,7 @@ def _verified(pairs: DataFrame, docs: DataFrame, nodes: DataFrame) -> DataFrame:
     def sets(samples: pa.Array, texts: pa.Array) -> pa.Array:
         own = pa.array(np.flatnonzero(shared.value[np.asarray(samples) % MARKS]))
         out = np.full(len(texts), None, object)
-        for i, found in zip(own.to_pylist(), _sets(texts.take(own))):
+        for i, found in zip(own.to_pylist(), shingle_sets(texts.take(own), SHINGLE)):
             out[i] = found.view(np.int64)
         return pa.array(out, pa.list_(pa.int64()))
 
@@ -172,32 +156,36 @@ def _verified(pairs: DataFrame, docs: DataFrame, nodes: DataFrame) -> DataFrame:
             .select("a", "b").distinct().checkpoint())
 
 
-def _with_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    return (nodes.join(connected_components(edges), "node", "left")
-            .withColumn("component", F.coalesce("component", "node")))
+def _sets_of(docs: DataFrame, nodes: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """Gives the set ``found`` of each wanted node, read from one of its documents."""
+    @F.arrow_udf("array<bigint>")
+    def sets(texts: pa.Array) -> pa.Array:
+        return pa.array([found.view(np.int64) for found in shingle_sets(texts, SHINGLE)], pa.list_(pa.int64()))
+
+    def sets_of(wanted: DataFrame) -> DataFrame:
+        rows = wanted.join(nodes.select("node", "n", "sample"), "node")
+        return (docs.selectExpr(SAMPLE, "text").join(rows, "sample").dropDuplicates(["node"])
+                .select("node", "n", sets("text").alias("found")))
+
+    return sets_of
 
 
-def _unconnected(shared: DataFrame, linked: DataFrame) -> DataFrame:
-    """All pairs of nodes from different components that could still link.
+def _apart(shared: DataFrame, linked: DataFrame) -> DataFrame:
+    """Buckets ``key``, ``node``, ``n`` of those nodes from different components that could still link.
 
     The first shingle that two linked sets share, in the common order, leaves room in both
     for 3/7 of their joint size.  ``fits`` is the largest partner for which a
-    shingle's place does, so heavily edited copies of one text make no pairs.
+    shingle's place does; sets for which the bucket has no partner of such a size are left out.
     """
     parts = linked.select("grp", "component").distinct()
     met = shared.select("token", "grp", "n", "fits").join(parts, "grp")
-    mixed = met.groupBy("token").agg(F.min("component").alias("c"), F.max("component").alias("d")).where("c < d")
-    met = met.join(mixed.select("token"), "token").checkpoint()
-    smaller = met.where("n <= fits").select("token", *[F.col(c).alias(f"{c}_b") for c in ("grp", "n", "fits", "component")])
-    pairs = (met.join(smaller, "token")
-             .where("component != component_b AND grp != grp_b AND n_b <= n AND n <= fits_b AND n_b <= fits")
-             .select("grp", "grp_b"))
+    mixed = (met.groupBy("token").agg(F.min("component").alias("c"), F.max("component").alias("d"),
+                                      F.min("n").alias("least"), F.max("fits").alias("most")).where("c < d"))
+    groups = (met.join(mixed, "token").where("least <= fits AND n <= most")
+              .select(F.xxhash64("token").alias("key"), "grp").distinct())
     # Groups whose members are in several components meet themselves.
-    inside = parts.groupBy("grp").agg(F.count(F.lit(1)).alias("parts")).where("parts > 1").select("grp", F.col("grp").alias("grp_b"))
-    members = linked.select("grp", "node", "component")
-    return (pairs.union(inside).distinct().join(members, "grp")
-            .join(members.select(*[F.col(c).alias(f"{c}_b") for c in members.columns]), "grp_b")
-            .where("component != component_b").select(F.col("node").alias("a"), F.col("node_b").alias("b")))
+    inside = parts.groupBy("grp").agg(F.count(F.lit(1)).alias("parts")).where("parts > 1").select(F.xxhash64(F.lit(0), "grp").alias("key"), "grp")
+    return groups.union(inside).join(linked.select("grp", "node", "n"), "grp").select("key", "node", "n")
 
 
 def _linked_rows(docs: DataFrame) -> DataFrame:
@@ -231,10 +219,8 @@ def _linked_rows(docs: DataFrame) -> DataFrame:
              .join(heads.select(F.col("grp").alias("b"), F.col("head").alias("y")), "b").select("x", "y"))
     inside = nodes.join(heads, "grp").where("node != head").select("node", "head")
     edges = _verified(stars.union(inside).toDF("a", "b"), docs, nodes)
-    linked = _with_components(nodes.select("node", "n", "grp"), edges).checkpoint()
-    edges = edges.union(_verified(_unconnected(shared, linked), docs, nodes))
-
-    linked = _with_components(nodes, edges).select("node", "component")
+    linked = stable(with_components(nodes.select("node", "n", "grp"), edges))
+    linked = link_buckets(_apart(shared, linked), linked.select("node", "component"), PERCENT, _sets_of(docs, nodes))
     return sized.select("doc_id", "sample", "n", "node").join(linked, "node", "left").drop("node")
 
 
