@@ -8,11 +8,10 @@ smallest f is the centre, C.  For two sets X and Y of the bucket there are two c
 
 - D(X) and D(Y) have nothing in common.  Then X and Y differ in |D(X)| + |D(Y)| elements, so they link if
   f(X) + f(Y) <= 0.  But then f(X) + f(C) <= 0 and f(Y) + f(C) <= 0 too, so both link with C.
-- They share an element.  The next round has a bucket for each element of D, where they meet again.
+- They share an element.  The next round has a bucket for each of the rarest elements of D, where they meet again.
 
-So only links with C are noted, which need no comparison, and no link is lost, whatever the core.  Less
-than about half of the sets have a given element in D, so buckets shrink fast: copies of one text
-differ from it in few places, each in its own.
+So only links with C are noted, which need no comparison, and no link is lost, whatever the core.
+Copies of one text differ from it in few places, each in its own, so buckets shrink fast.
 
 Buckets whose sets are all in one component already are dropped, since further links there
 change nothing.  The result is thus not every link, but enough to give the same components.
@@ -29,7 +28,7 @@ from moodstream.llm.components import connected_components
 from moodstream.operators.training import stable
 
 #: Buckets of up to so many sets are compared pair by pair.
-SMALL = 8
+SMALL = 16
 #: About so many sets of a bucket make its core.
 CORE = 16
 
@@ -62,7 +61,7 @@ def _linked_pairs(met: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _around_cores(met: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Per large bucket and set: f(X) + f(C), times 100 + percent, the ``centre`` C, and the elements of D to meet by."""
+    """Per large bucket and set: the ``centre`` C, ``sum``, which is f(X) + f(C) times 100 + percent, and D as ``d``."""
     sizes = met.groupBy("key").agg(F.count(F.lit(1)).alias("size"))
     chosen = met.select("key", "node").join(sizes, "key").where(F.pmod(F.xxhash64("key", "node"), F.col("size")) < CORE)
     elements = chosen.join(sets, "node").select("key", F.explode("found").alias("element"))
@@ -74,11 +73,25 @@ def _around_cores(met: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                    .select("key", "node", "n", F.concat(F.array_except("found", core), F.array_except(core, "found")).alias("d"))
                    .withColumn("f", F.expr(f"{100 + percent}L * size(d) - {100 - percent}L * n")))
     centres = apart.groupBy("key").agg(F.min(F.struct("f", "node")).alias("centre"))
-    # Sets that link, but not both with the centre, share half of f(X) + f(Y) elements at least.
-    return stable(apart.join(centres, "key").select(
-        "key", "node", "n", F.col("centre.node").alias("centre"), (F.col("f") + F.col("centre.f")).alias("sum"),
-        F.expr(f"slice(array_sort(d), 1, size(d) + 1 - greatest(1, CAST(ceil((f + centre.f) / {2.0 * (100 + percent)} - 1e-6) AS int)))")
-        .alias("d")))
+    return stable(apart.join(centres, "key").select("key", "node", "n", F.col("centre.node").alias("centre"),
+                                                    (F.col("f") + F.col("centre.f")).alias("sum"), "d"))
+
+
+def _further(around: DataFrame, components: DataFrame, percent: int) -> DataFrame:
+    """The next round's buckets: one for each element of D, the rarest ones of each set.
+
+    No more than t (|X| + |Y|) elements of D(X) are missing in D(Y) if X and Y link, so one more than
+    that are enough for them to meet.
+    """
+    mixed = (around.select("key", "node").join(components, "node").groupBy("key")
+             .agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key"))
+    elements = around.join(mixed, "key").select("key", "node", "n", F.explode("d").alias("element"))
+    times = elements.groupBy("key", "element").agg(F.count(F.lit(1)).alias("times"))
+    enough = F.expr(f"CAST(floor({(100 - percent) / (100 + percent)} * (n + 100 * n / {percent}) + 1e-6) AS int) + 1")
+    rarest = (elements.join(times, ["key", "element"]).groupBy("key", "node", "n")
+              .agg(F.array_sort(F.collect_list(F.struct("times", "element"))).alias("d"))
+              .select("key", "node", "n", F.inline(F.slice("d", F.lit(1), enough))))
+    return rarest.where("times > 1").select(F.xxhash64("key", "element").alias("key"), "node", "n")
 
 
 def _by_family(met: DataFrame, components: DataFrame) -> DataFrame:
@@ -120,8 +133,6 @@ def link_buckets(buckets: DataFrame, components: DataFrame, percent: int,
     while not met.isEmpty():
         around = _around_cores(wide, sets, percent)
         links, components = joined(around, _linked_pairs(met.where(~large), sets, percent))
-        further = around.select(F.explode("d").alias("element"), "key", "node", "n").select(
-            F.xxhash64("key", "element").alias("key"), "node", "n")
-        met = stable(_mixed(further, components))
+        met = stable(_mixed(_further(around, components, percent), components))
         wide = met.where(large)
     return components
