@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,11 +20,18 @@ def decode_value(value: Column | str) -> Column:
     return F.make_valid_utf8(_col(value).cast("string"))
 
 
-def _only_element(value_text: Column) -> Column:
-    """The message fields of a text that can stand alone in a JSON array, else NULL."""
-    elements = F.from_json(F.concat(F.lit("["), value_text, F.lit("]")), T.ArrayType(schemas.MESSAGE),
-                           {"allowSingleQuotes": "false"})
-    return F.when(F.size(elements) == 1, F.get(elements, F.lit(0)))
+def _with_message(value_text: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of the message fields, which are NULL unless the text is exactly one JSON object.
+
+    The text is parsed once, as the first of two elements of an array.  The parser ignores what
+    follows a complete array, so the second one, made from a hash of the text, proves that the
+    text ended where the first element did.  The lambda keeps the result for ``body``.
+    """
+    mark = F.xxhash64(value_text).cast("string")
+    elements = F.from_json(F.concat(F.lit("["), value_text, F.lit(',{"text":"'), mark, F.lit('"}]')),
+                           T.ArrayType(schemas.MESSAGE), {"allowSingleQuotes": "false"})
+    return F.transform(F.array(elements), lambda e: body(
+        F.when((F.size(e) == 2) & (F.get(e, F.lit(1))["text"] == mark), F.get(e, F.lit(0)))))[0]
 
 
 def parse_message(value_text: Column | str) -> Column:
@@ -31,28 +40,15 @@ def parse_message(value_text: Column | str) -> Column:
     A numeric id keeps its exact digits, extra fields are ignored, and a
     value that is not exactly one JSON object gives NULL fields.
     """
-    return F.when(is_json_object(value_text), _only_element(_col(value_text)))
-
-
-def is_json_object(value_text: Column | str) -> Column:
-    """True when the text is exactly one JSON object.
-
-    The parser ignores what follows a complete value, so the text is read as the
-    only element of an array and as a member of an object: what follows it would
-    have to close both at once.
-    """
-    c = _col(value_text)
-    member = F.json_object_keys(F.concat(F.lit('{"m":'), c, F.lit("}")))
-    return _only_element(c).isNotNull() & member.isNotNull()
+    return _with_message(_col(value_text), lambda message: message)
 
 
 def invalid_reason(value: Column | str) -> Column:
     """Why a record cannot be scored: 'empty', 'malformed', 'no_text', or NULL when valid."""
     raw = _col(value)
-    text = decode_value(raw)
-    return (F.when(raw.isNull() | (F.length(raw) == 0), F.lit("empty"))
-            .when(~is_json_object(text), F.lit("malformed"))
-            .when(parse_message(text)["text"].isNull(), F.lit("no_text")))
+    parsed = _with_message(decode_value(raw), lambda message: F.when(message.isNull(), F.lit("malformed"))
+                           .when(message["text"].isNull(), F.lit("no_text")))
+    return F.when(raw.isNull() | (F.length(raw) == 0), F.lit("empty")).otherwise(parsed)
 
 
 def utc_wall_clock(ts: Column | str) -> Column:
@@ -88,6 +84,18 @@ def written_time(created_at: Column | str) -> Column:
     return F.when(valid, spaced)
 
 
+#: A time with its offset: date, space or T, time, up to six decimals, Z or hours and minutes.
+INSTANT = (r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[ T]([0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?)"
+           r"(Z|[+-](?:0[0-9]|1[0-7]):[0-5][0-9]|[+-]18:00)\z")
+
+
+def written_instant(created_at: Column | str) -> Column:
+    """The instant that a text with date, time and offset names; NULL for any other text or an impossible date."""
+    c = _col(created_at)
+    parts = F.concat(F.regexp_extract(c, INSTANT, 1), F.lit("T"), F.regexp_extract(c, INSTANT, 2), F.regexp_extract(c, INSTANT, 3))
+    return F.when(c.rlike(INSTANT), parts.try_cast("timestamp"))
+
+
 def format_feed_time(created_at: Column | str) -> Column:
     """'June 09, 07:05' from the first 19 characters, offset ignored; NULL when unreadable."""
     time = written_time(created_at)

@@ -46,6 +46,29 @@ def earliest_per_key_in_batch(df: DataFrame, key: str, order: list[str]) -> Data
     return df.mapInPandas(keep_earliest, df.schema)
 
 
+def negatives_per_user(scored: DataFrame, negative: float) -> DataFrame:
+    """Each batch as one row with its number of messages (``total``), and one for each user with negative ones."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            users = batch.loc[(batch["prediction"] == negative) & batch["username"].notna(), "username"].value_counts()
+            yield pd.DataFrame({"total": [True] + [False] * len(users), "username": ["", *users.index],
+                                "messages": [len(batch), *users]})
+
+    return scored.select("username", "prediction").mapInPandas(count, "total boolean, username string, messages bigint")
+
+
+def count_repeats(key_value, frames: Iterator[pd.DataFrame], state):
+    """A stateful group function: a user's negative messages, and how many of them are not the user's first."""
+    number = sum(int(frame["messages"].sum()) for frame in frames)
+    if key_value[0]:
+        yield pd.DataFrame({"messages": [number], "negative_messages": [0], "repeats": [0]})
+    else:
+        repeats = number - (not state.exists)
+        state.update((True,))
+        yield pd.DataFrame({"messages": [0], "negative_messages": [number], "repeats": [repeats]})
+
+
 def once_per_key(key: str, order: list[str], columns: list[str]):
     """A stateful group function: emit a key's earliest row the first time the key is seen.
 

@@ -21,6 +21,9 @@ WHITESPACE_CLASS = "[ \\t\\n\\x0B\\f\\r]"
 # Characters a normalized token keeps: Unicode letters and the plus sign.
 NOT_LETTER_OR_PLUS = r"[^\p{L}+]"
 
+# A word of a search is a run of these.
+WORD_CHARACTER = r"[\p{L}\p{Nd}_]"
+
 # Longest token the pattern tokenizer keeps.
 MAX_TOKEN_LENGTH = 99_999
 
@@ -99,6 +102,15 @@ def contains_word(text: Column | str, term: str) -> Column:
     A word is a maximal run of Unicode letters, digits and underscores, so
     '#Zephyr' holds 'zephyr' and '@zephyr_fan' does not.
     """
-    word_char = r"[\p{L}\p{Nd}_]"
-    pattern = f"(?<!{word_char})\\Q{term.lower()}\\E(?!{word_char})"
+    pattern = f"(?<!{WORD_CHARACTER})\\Q{term.lower()}\\E(?!{WORD_CHARACTER})"
     return F.lower(_col(text)).rlike(pattern)
+
+
+def distinct_words(text: Column | str) -> Column:
+    """The different words of lower(text), as ``contains_word`` finds them."""
+    return F.array_distinct(F.regexp_extract_all(F.lower(_col(text)), F.lit(f"({WORD_CHARACTER}+)"), F.lit(1)))
+
+
+def is_word(term: Column) -> Column:
+    """True for a term that is exactly one word."""
+    return term.rlike(f"^{WORD_CHARACTER}+\\z")

@@ -7,6 +7,7 @@ with 0 wherever a ratio is undefined.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -68,3 +69,35 @@ def weighted_f1(pairs: DataFrame, label: str = "label", prediction: str = "predi
     sums = confusion_sums(pairs, label, prediction)
     total = sum((_per_class(c)[2] * F.col(f"sup{c}") for c in CLASSES), F.lit(0.0))
     return sums.select(_ratio(total, F.col("n")).alias("f1"))
+
+
+def _f1_of_cells(counts: np.ndarray, labels: np.ndarray, predicted: np.ndarray) -> np.ndarray:
+    """Weighted F1 for each row of ``counts``, which says how often each pair of label and prediction occurs."""
+    total = np.zeros(len(counts))
+    for c in CLASSES:
+        support = counts[:, labels == c].sum(1)
+        both = support + counts[:, predicted == c].sum(1)
+        right = counts[:, (labels == c) & (predicted == c)].sum(1)
+        total += support * np.divide(2 * right, both, out=np.zeros(len(counts)), where=both > 0)
+    return total / np.maximum(counts.sum(1), 1)
+
+
+def f1_intervals(compared: DataFrame, label: str, predictions: dict[str, str], resamples: int = 20_000,
+                 seed: int = 42) -> list[tuple[str, float, float, float]]:
+    """Name, weighted F1 and its 2.5th and 97.5th percentile over resamples, for two classifiers and their difference.
+
+    ``predictions`` names the column of each classifier.  F1 depends only on how often each
+    combination of label and predictions occurs, of which there are 27.  So Spark counts them, and to draw
+    as many rows as there are, with replacement, is to draw these few numbers.
+    """
+    columns = [label, *predictions.values()]
+    cells = np.array(sorted(tuple(map(float, r)) for r in compared.groupBy(*columns).count().collect()), float).reshape(-1, len(columns) + 1)
+    counts = cells[:, -1].astype(np.int64)
+    n = int(counts.sum())
+    drawn = np.random.default_rng(seed).multinomial(n, counts / max(n, 1), resamples) if n else np.zeros((1, 0), np.int64)
+    exact, random = ([_f1_of_cells(c, cells[:, 0], cells[:, k + 1]) for k in range(len(predictions))] for c in (counts[None], drawn))
+    out = []
+    for name, value, values in zip([*predictions, "difference"], [*exact, exact[0] - exact[1]], [*random, random[0] - random[1]]):
+        low, high = np.percentile(values, [2.5, 97.5])
+        out.append((name, float(value[0]), float(low), float(high)))
+    return out

@@ -11,7 +11,7 @@ shuffle and the join, so jobs write the reduced authors to a table first.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodstream.functions import messages as mf
@@ -78,6 +78,50 @@ def posts_without_author(posts: DataFrame, authors: DataFrame) -> DataFrame:
     return posts.join(authors.select("author_id"), "author_id", "left_anti").select(*posts.columns)
 
 
+def author_periods(authors: DataFrame) -> DataFrame:
+    """Author snapshots with the time ``until`` which each is the latest; the first one counts from the start."""
+    in_order = Window.partitionBy("author_id").orderBy("seen_at")
+    return authors.dropDuplicates(["author_id", "seen_at"]).select(
+        "author_id", "username", "profile_image_url", "seen_at",
+        F.when(F.lag("seen_at").over(in_order).isNotNull(), F.col("seen_at")).alias("since"),
+        F.lead("seen_at").over(in_order).alias("until"))
+
+
+def authors_at_fetch(posts: DataFrame, periods: DataFrame) -> DataFrame:
+    """Posts with their author's handle and picture as they were when the post was fetched.
+
+    ``periods`` comes from ``author_periods``, written to a table so that a hot author's posts can be
+    dealt over several tasks.  Each post falls into one period; posts of unknown authors are dropped.
+    """
+    fetched = F.col("fetched_at")
+    own = (posts["author_id"] == periods["author_id"]) & (F.col("since").isNull() | (fetched >= F.col("since"))) & (
+        F.col("until").isNull() | (fetched < F.col("until")))
+    return posts.join(periods, own).select(*[posts[c] for c in posts.columns], "username", "profile_image_url", "seen_at")
+
+
+def match_searches(posts: DataFrame, searches: DataFrame, lang: str | None = "en", exclude_retweets: bool = True) -> DataFrame:
+    """Every pair of a saved search and a post that it returns: ``search`` and the columns of ``posts``.
+
+    ``searches`` has ``search`` and its ``terms``.  A post is looked up by its words in an index that
+    has each search once, under the term that the fewest posts hold; the other terms are then
+    compared.  Words are those of ``search_posts``.  A search with a term that is not exactly one
+    word, or without terms, returns nothing.
+    """
+    posts = search_posts(posts, (), lang, exclude_retweets)
+    worded = posts.withColumn("_words", tf.distinct_words("text"))
+    wanted = (searches.select("search", F.array_distinct(F.transform("terms", F.lower)).alias("_terms"))
+              .where(F.size("_terms") > 0).where(F.forall("_terms", tf.is_word)))
+    terms = wanted.select(F.explode("_terms").alias("_word")).distinct()
+    held = (worded.select(F.explode("_words").alias("_word")).groupBy("_word").agg(F.count(F.lit(1)).alias("posts"))
+            .join(terms, "_word"))
+    # A search with a term that no post holds has fewer counted terms than it needs, and returns nothing.
+    index = (wanted.select("search", "_terms", F.explode("_terms").alias("_word")).join(held, "_word")
+             .groupBy("search", "_terms").agg(F.min(F.struct("posts", "_word")).alias("rarest"), F.count(F.lit(1)).alias("found"))
+             .where(F.col("found") == F.size("_terms")).select("search", "_terms", F.col("rarest._word").alias("_word")))
+    return (worded.withColumn("_word", F.explode("_words")).join(index, "_word")
+            .where(F.size(F.array_except("_terms", "_words")) == 0).select("search", *posts.columns))
+
+
 def project_message(posts_with_authors: DataFrame) -> DataFrame:
     """The five-field message: UTC time text, raw text, id, handle and picture."""
     return posts_with_authors.select(

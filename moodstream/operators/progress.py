@@ -80,3 +80,19 @@ def sheet_scalability_report(metrics: DataFrame, first_batch: int = 5,
         mean_of("input_rate").alias("mean_input_rate"),
         mean_of("process_rate").alias("mean_process_rate"))
     return means.withColumn("speedup", speedup(means, "stream", "mean_batch_duration_ms"))
+
+
+def stream_capacity(progress: DataFrame, first_batch: int = 5) -> DataFrame:
+    """The highest rate each query can hold per worker count, from how batch duration grows with rows.
+
+    A least-squares line gives the fixed cost of a batch and the cost of a row.  Measured rates
+    only show how fast messages came in.
+    """
+    rows, duration = F.col("num_input_rows").cast("double"), F.col("duration_ms.trigger_execution").cast("double")
+    steady = (progress.where((F.col("batch_id") >= first_batch) & duration.isNotNull()).dropDuplicates(["run_id", "batch_id"])
+              .select("query_name", "workers", rows.alias("rows"), duration.alias("ms")))
+    varied = F.min("rows") < F.max("rows")
+    line = steady.groupBy("query_name", "workers").agg(
+        F.count(F.lit(1)).alias("n_batches"), F.when(varied, F.regr_intercept("ms", "rows")).alias("fixed_ms"),
+        F.when(varied, F.regr_slope("ms", "rows")).alias("ms_per_row"))
+    return line.withColumn("max_rows_per_second", F.when(F.col("ms_per_row") > 0, 1000 / F.col("ms_per_row")))

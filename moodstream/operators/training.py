@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from moodstream.operators import evaluation, features
 from moodstream.operators.corpus import train_test, valid_labels
 from moodstream.session import work_path
+from moodstream.sources.pointers import read_pointer, write_pointer
 
 BOW_PARAMS = {"regParam": 0.008, "tol": 0.001, "maxIter": 1000}
 EMBEDDING_PARAMS = {"regParam": 0.00008, "tol": 0.0004, "maxIter": 10000}
@@ -139,6 +140,25 @@ def load_model(path: str) -> PipelineModel:
     return PipelineModel.load(path)
 
 
+def publish_model(model: PipelineModel, folder: str, spark) -> str:
+    """Save a model as a new version in ``folder`` and make it the current one, in one step.
+
+    Earlier versions stay, so whoever is loading one can finish, and going back is a switch of the pointer.
+    """
+    version = f"{folder}/{uuid.uuid4().hex}"
+    model.write().save(version)
+    write_pointer(spark, f"{folder}/current", version)
+    return version
+
+
+def load_published_model(folder: str, spark) -> PipelineModel:
+    """The current model of a folder that ``publish_model`` keeps."""
+    version = read_pointer(spark, f"{folder}/current")
+    if version is None:
+        raise FileNotFoundError(f"no model has been published in {folder}")
+    return load_model(version)
+
+
 def coefficients(model, vocab: list[str], spark) -> DataFrame:
     """(class, term, coefficient) for every class and term, plus '(intercept)' rows."""
     matrix = model.coefficientMatrix.toArray()

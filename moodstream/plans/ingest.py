@@ -177,3 +177,17 @@ def publish_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     target = f"{run}/{PUBLISH_TOPIC}"
     publish(raw_posts(spark, tables_dir), authors(spark, tables_dir), target, f"{run}/quarantine")
     return read_back_messages(spark, target)
+
+
+AUTHORS_AT_FETCH_SQL = """
+SELECT p.post_id, p.fetched_at, p.author_id, a.username, a.profile_image_url, a.seen_at
+FROM (SELECT post_id, fetched_at, author_id, row_number() OVER () AS r FROM raw_posts) p
+JOIN (SELECT DISTINCT * FROM authors) a USING (author_id)
+QUALIFY row_number() OVER (PARTITION BY r ORDER BY a.seen_at > p.fetched_at,
+  CASE WHEN a.seen_at > p.fetched_at THEN epoch_us(a.seen_at) ELSE -epoch_us(a.seen_at) END) = 1"""
+
+
+def authors_at_fetch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each fetched post with its author's handle and picture at the time of the search."""
+    periods = stable(ops.author_periods(authors(spark, tables_dir)))
+    return ops.authors_at_fetch(raw_posts(spark, tables_dir).select("post_id", "fetched_at", "author_id"), periods)

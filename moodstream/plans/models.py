@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from moodstream.operators import corpus as corpus_ops
 
+from moodstream.operators import evaluation
 from moodstream.operators import features as feature_ops
 from moodstream.operators import scores
 from moodstream.operators import training as ops
@@ -143,3 +144,40 @@ def tune_embedding_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 def post_sentiment_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What share of fetched posts is positive, negative and neutral, by the saved model."""
     return scores.sentiment_shares(scores.sentiment_summary(score_posts(spark, tables_dir)))
+
+
+def holdout_predictions(bow: PipelineModel, embedding: PipelineModel, test: DataFrame) -> DataFrame:
+    """``sample_id``, ``label`` and the class that each classifier predicts, for every row of ``test``."""
+    first = bow.transform(test).select("sample_id", "text", F.col("polarity").alias("label"), F.col("prediction").alias("bow_prediction"))
+    return embedding.transform(first).select("sample_id", "label", "bow_prediction", F.col("prediction").alias("embedding_prediction"))
+
+
+def select_serving_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit both classifiers on the training rows and publish the one that does better on the hold-out rows."""
+    train, test = training_rows(spark, tables_dir)
+    fitted = {"bow": ops.fit_bow_model(train, ops.BOW_PARAMS), "embedding": ops.fit_embedding_model(train, ops.EMBEDDING_PARAMS, SEED)}
+    compared = ops.stable(holdout_predictions(fitted["bow"], fitted["embedding"], test))
+    f1 = {name: evaluation.weighted_f1(compared, "label", f"{name}_prediction").head().f1 for name in fitted}
+    served = max(fitted, key=f1.get)
+    folder = model_path(spark, tables_dir, "serving")
+    version = ops.publish_model(fitted[served], folder, spark)
+    spark.createDataFrame([(version, name, value, name == served) for name, value in f1.items()],
+                          "version string, classifier string, f1 double, served boolean").write.mode("append").parquet(folder + "_f1")
+    return compared.withColumn("served", F.lit(served))
+
+
+def model_f1_interval(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weighted F1 of both classifiers and their difference, with the range that chance allows."""
+    compared = select_serving_model(spark, tables_dir)
+    rows = evaluation.f1_intervals(compared, "label", {"bow": "bow_prediction", "embedding": "embedding_prediction"})
+    return spark.createDataFrame(rows, "model string, f1 double, low double, high double")
+
+
+def negative_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per word stem, how many posts use it and what share of them is negative; each post counts once."""
+    _, path = bow_model(spark, tables_dir)
+    posts = read_table(spark, tables_dir, "raw_posts").groupBy("post_id").agg(F.max_by("text", "fetched_at").alias("text"))
+    scored = ops.load_model(path).transform(corpus_ops.with_clean_text(posts))
+    stems = scored.select(F.explode(F.array_distinct("token_features")).alias("stem"), (F.col("prediction") == 2.0).alias("negative"))
+    counts = stems.groupBy("stem").agg(F.count(F.lit(1)).alias("posts"), F.count_if("negative").alias("negative_posts"))
+    return counts.withColumn("negative_share", F.col("negative_posts") / F.col("posts"))

@@ -85,3 +85,17 @@ def progress_scalability_report(spark: SparkSession, tables_dir: str,
     target = target or run_path(spark, tables_dir, "scalability_report")
     report.write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
+
+
+STREAM_CAPACITY_SQL = """
+WITH p AS (SELECT query_name, workers, CAST(num_input_rows AS DOUBLE) AS n, CAST(duration_ms.trigger_execution AS DOUBLE) AS ms
+           FROM stream_progress WHERE batch_id >= 5 QUALIFY row_number() OVER (PARTITION BY run_id, batch_id) = 1),
+s AS (SELECT query_name, workers, count(*) AS n_batches,
+             CASE WHEN min(n) < max(n) THEN regr_intercept(ms, n) END AS fixed_ms,
+             CASE WHEN min(n) < max(n) THEN regr_slope(ms, n) END AS ms_per_row
+      FROM p WHERE ms IS NOT NULL GROUP BY ALL)
+SELECT *, CASE WHEN ms_per_row > 0 THEN 1000 / ms_per_row END AS max_rows_per_second FROM s"""
+
+
+def stream_capacity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ops.stream_capacity(read_table(spark, tables_dir, "stream_progress"), FIRST_STEADY_BATCH)

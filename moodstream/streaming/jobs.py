@@ -20,8 +20,9 @@ from moodstream.plans import ingest as ingest_jobs
 from moodstream.plans import models
 from moodstream.session import run_path
 from moodstream.sources.tables import read_table, stream_table
-from moodstream.sources.topic import KafkaTopic, stream_topic
-from moodstream.streaming import consumer, progress, sinks
+from moodstream.sources.topic import KafkaTopic, stream_topic, write_topic
+from moodstream.sources.topic import read_topic as topic_records
+from moodstream.streaming import consumer, history, progress, sinks
 
 AVAILABLE_NOW = {"availableNow": True}
 DASHBOARD_URL = "http://localhost:5000"
@@ -213,3 +214,75 @@ def record_stream_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
     finally:
         spark.streams.removeListener(recorder)
     return recorder.write(spark, f"{run}/stream_progress")
+
+
+def archive_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The topic's messages in a lasting table, one typed row per post."""
+    run = run_path(spark, tables_dir, "archive_messages")
+    history.start_archive(envelope_stream(spark, tables_dir), run).awaitTermination()
+    return history.read_archive(spark, run)
+
+
+def sentiment_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages per class for each hour in which posts were written."""
+    run = run_path(spark, tables_dir, "sentiment_by_hour")
+    history.start_by_hour(scored_stream(spark, tables_dir), run).awaitTermination()
+    return history.read_by_hour(spark, run)
+
+
+def authors_by_class(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many different authors stand behind each class, per day and so far."""
+    run = run_path(spark, tables_dir, "authors_by_class")
+    scored = consumer.score_stream(envelope_stream(spark, tables_dir), models.ops.load_model(models.bow_model(spark, tables_dir)[1]),
+                                   extra=["timestamp"])
+    history.start_authors(scored, run).awaitTermination()
+    return history.read_authors(spark, run)
+
+
+def negative_feed_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per micro-batch, the negative messages of users already in the feed, and the size of its state."""
+    run = run_path(spark, tables_dir, "negative_feed_backlog")
+    history.start_backlog(scored_stream(spark, tables_dir), run).awaitTermination()
+    return history.read_backlog(spark, run)
+
+
+def live_sentiment_service(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Producer and consumer at work together until every post has gone through; the dashboard's final state."""
+    run = run_path(spark, tables_dir, "live_sentiment_service")
+    posts = stream_table(spark, tables_dir, "raw_posts", schemas.RAW_POSTS, max_files_per_trigger=1)
+    model = models.ops.load_model(models.bow_model(spark, tables_dir)[1])
+    serve(posts, current_authors(spark, tables_dir), model, run, _outbox(run), DASHBOARD_URL)
+    return service_state(spark, run)
+
+
+def serve(posts: DataFrame, current: DataFrame, model, run: str, transport, dashboard_url: str = "", every: str = "1 second") -> None:
+    """Run producer and consumer side by side over a new topic in ``run`` until all posts there are have been handled.
+
+    The consumer starts first and follows the topic while it grows.  Once the producer has
+    published everything, each query in turn works off what the one before it left.  The first
+    failure stops the service with its error.
+    """
+    spark, target, trigger = posts.sparkSession, f"{run}/{ingest_jobs.PUBLISH_TOPIC}", {"processingTime": every}
+    write_topic(spark.createDataFrame([], "value binary"), target, ingest_jobs.PUBLISH_TOPIC)
+    queries = consumer.run_consumer(consumer.score_stream(stream_topic(spark, target), model), run, transport, dashboard_url,
+                                    trigger, wait=False)
+    try:
+        queries.insert(0, start_publishing(posts, current, f"{run}/produce", target, trigger))
+        for query in queries:
+            query.processAllAvailable()
+        for query in queries:
+            if query.exception() is not None:
+                raise query.exception()
+    finally:
+        for query in queries:
+            query.stop()
+
+
+def service_state(spark: SparkSession, run: str) -> DataFrame:
+    """One row: records published, messages per class with their shares, and entries of the negative feed."""
+    summary = scores.summary_from_counts(consumer.read_counts(spark, f"{run}/counts"))
+    published = topic_records(spark, f"{run}/{ingest_jobs.PUBLISH_TOPIC}").agg(F.count(F.lit(1)).alias("published"))
+    feed = consumer.read_feed(spark, f"{run}/feed").agg(F.count(F.lit(1)).alias("feed_authors"))
+    # Each of the four has exactly one row.
+    one_row = published.crossJoin(summary).crossJoin(scores.sentiment_shares(summary)).crossJoin(feed)
+    return one_row.select("published", "total", "positive", "negative", "neutral", "positive_pct", "negative_pct", "neutral_pct", "feed_authors")

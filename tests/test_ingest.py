@@ -66,7 +66,7 @@ def test_only_whole_json_objects_are_messages(spark):
     bad = ['{"text":"a"} trailing', '{"text":"a"}{"text":"b"}', '{"text":"a"},{"text":"b"}', "{'text':'a'}",
            '{"text":"a"}]', '{"text":"a"}}', '{"text":"a"}]}', '{"text":"a","x":{"y":1}', '[{"text":"a"}]', '5', 'null', ' ']
     rows = spark.createDataFrame([(v,) for v in good + bad], "v string").select(
-        "v", messages.is_json_object("v").alias("ok"), messages.parse_message("v")["text"].alias("text"),
+        "v", messages.parse_message("v").isNotNull().alias("ok"), messages.parse_message("v")["text"].alias("text"),
         messages.invalid_reason(F.col("v").cast("binary")).alias("reason")).collect()
     assert [r["v"] for r in rows if r["ok"]] == good
     assert [r["v"] for r in rows if r["text"] is not None] == good
