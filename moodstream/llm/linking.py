@@ -29,6 +29,8 @@ from moodstream.operators.training import stable
 
 #: Buckets of up to so many sets are compared pair by pair.
 SMALL = 16
+#: The same for buckets around a core, where only what lies beyond the core is compared.
+NARROW = 64
 #: About so many sets of a bucket make its core.
 CORE = 16
 
@@ -48,16 +50,20 @@ def _mixed(buckets: DataFrame, components: DataFrame) -> DataFrame:
     return met.join(mixed, "key")
 
 
-def _linked_pairs(met: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links within small buckets, each pair compared."""
-    pairs = (met.groupBy("key").agg(F.array_sort(F.collect_list(F.struct("n", "node", "component"))).alias("m"))
-             .select(F.expr("inline(flatten(transform(m, (x, i) -> transform(filter(slice(m, i + 2, size(m)), y -> "
-                            f"x.component != y.component AND 100L * x.n >= {percent}L * y.n), "
-                            "y -> struct(x.node AS a, y.node AS b)))))")).distinct())
-    one, two = (sets.select(*[F.col(c).alias(f"{c}_{k}") for c in sets.columns]) for k in "ab")
-    shared = F.size(F.array_intersect("found_a", "found_b"))
-    return (pairs.join(one, F.col("a") == F.col("node_a")).join(two, F.col("b") == F.col("node_b"))
-            .where(100 * shared.cast("bigint") >= percent * (F.col("n_a") + F.col("n_b") - shared)).select("a", "b"))
+def _linked_pairs(met: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
+    """Links within small buckets, each pair compared once.
+
+    ``met`` names the ``core`` of its buckets and ``parts`` has ``core``, ``node``, ``n`` and ``d``, what the set and the
+    core do not share.  Without a core that is the set itself.
+    """
+    pairs = (met.groupBy("core", "key").agg(F.array_sort(F.collect_list(F.struct("n", "node", "component"))).alias("m"))
+             .select("core", F.expr("inline(flatten(transform(m, (x, i) -> transform(filter(slice(m, i + 2, size(m)), y -> "
+                                    f"x.component != y.component AND 100L * x.n >= {percent}L * y.n), "
+                                    "y -> struct(x.node AS a, y.node AS b)))))")).distinct())
+    one, two = (parts.select("core", F.col("node").alias(k), F.col("n").alias(f"n_{k}"), F.col("d").alias(f"d_{k}")) for k in "ab")
+    apart = F.expr("size(d_a) + size(d_b) - 2L * size(array_intersect(d_a, d_b))")
+    return (pairs.join(one, ["core", "a"]).join(two, ["core", "b"])
+            .where((100 + percent) * apart <= (100 - percent) * (F.col("n_a") + F.col("n_b"))).select("a", "b"))
 
 
 def _around_cores(met: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -91,15 +97,14 @@ def _further(around: DataFrame, components: DataFrame, percent: int) -> DataFram
     rarest = (elements.join(times, ["key", "element"]).groupBy("key", "node", "n")
               .agg(F.array_sort(F.collect_list(F.struct("times", "element"))).alias("d"))
               .select("key", "node", "n", F.inline(F.slice("d", F.lit(1), enough))))
-    return rarest.where("times > 1").select(F.xxhash64("key", "element").alias("key"), "node", "n")
+    return rarest.where("times > 1").select(F.xxhash64("key", "element").alias("key"), "node", "n", F.col("key").alias("core"))
 
 
-def _by_family(met: DataFrame, components: DataFrame) -> DataFrame:
-    """Buckets put together if the largest component among their sets is the same."""
-    sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("sets"))
-    families = (met.select("key", "component").distinct().join(sizes, "component")
-                .groupBy("key").agg(F.max_by("component", F.struct("sets", "component")).alias("family")))
-    return met.join(families, "key").select(F.col("family").alias("key"), "node", "n").distinct()
+def _by_family(met: DataFrame) -> DataFrame:
+    """Overlapping buckets put together: each goes by the largest bucket that one of its sets is in."""
+    largest = met.groupBy("node").agg(F.max(F.struct("size", "key")).alias("largest"))
+    families = met.join(largest, "node").groupBy("key").agg(F.max("largest").alias("family"))
+    return met.join(families, "key").select(F.col("family.key").alias("key"), "node", "n").distinct()
 
 
 def link_buckets(buckets: DataFrame, components: DataFrame, percent: int,
@@ -110,29 +115,23 @@ def link_buckets(buckets: DataFrame, components: DataFrame, percent: int,
     ``node`` and ``component`` known so far.  ``sets_of`` gives ``node``, ``n`` and the array
     ``found`` for a table of nodes.  A set is an array of distinct longs.
 
-    Copies of one text meet in many buckets.  They are first linked in the largest one of each set, and
-    what is still apart then has one bucket for all of a family.
+    Copies of one text meet in many buckets, so large buckets that overlap are first put together.
     """
-    nodes = components.select("node")
+    nodes, none = components.select("node"), F.lit(0).cast("bigint").alias("core")
     met = stable(_mixed(buckets, components))
     if met.isEmpty():
         return components
     sets = stable(sets_of(met.select("node").distinct()).select("node", "n", "found"))
-    links = components.where("node != component").select(F.col("node").alias("a"), F.col("component").alias("b"))
-
-    def joined(around: DataFrame, more: DataFrame) -> tuple[DataFrame, DataFrame]:
-        near = around.where("sum <= 0 AND node != centre").select(F.col("node").alias("a"), F.col("centre").alias("b"))
-        found = stable(links.union(more).union(near).distinct())
-        return found, stable(with_components(nodes, found))
-
-    large = F.col("size") > SMALL
-    largest = met.where(large).groupBy("node").agg(F.max(F.struct("size", "key")).alias("top")).select("top.key", "node")
-    links, components = joined(_around_cores(largest, sets, percent), links.limit(0))
-    met = stable(_mixed(buckets, components))
-    wide = _by_family(met.where(large), components)
-    while not met.isEmpty():
+    known = components.where("node != component").select(F.col("node").alias("a"), F.col("component").alias("b"))
+    links = known.union(_linked_pairs(met.where(F.col("size") <= SMALL).select("*", none),
+                                      sets.select(none, "node", "n", F.col("found").alias("d")), percent))
+    wide = stable(_by_family(met.where(F.col("size") > SMALL)))
+    while not wide.isEmpty():
         around = _around_cores(wide, sets, percent)
-        links, components = joined(around, _linked_pairs(met.where(~large), sets, percent))
+        near = around.where("sum <= 0 AND node != centre").select(F.col("node").alias("a"), F.col("centre").alias("b"))
+        links = stable(links.union(near).distinct())
+        components = stable(with_components(nodes, links))
         met = stable(_mixed(_further(around, components, percent), components))
-        wide = met.where(large)
-    return components
+        links = links.union(_linked_pairs(met.where(F.col("size") <= NARROW), around.withColumnRenamed("key", "core"), percent))
+        wide = met.where(F.col("size") > NARROW).select("key", "node", "n")
+    return stable(with_components(nodes, stable(links.distinct())))
