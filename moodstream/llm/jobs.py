@@ -26,10 +26,17 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Language and language spans of every document, learnt on three quarters of the ids."""
+    """Language and language spans of every document, learnt on three quarters of the ids.
+
+    If there is nothing to learn from, all are ``und``.
+    """
     docs = read_table(spark, tables_dir, "documents")
     held_out = _held_out(4, 2)
-    model = languages.fit_language_model(docs.where(~held_out))
+    known = docs.where(~held_out)
+    if known.where("lang IS NOT NULL AND text IS NOT NULL").isEmpty():
+        return docs.select("doc_id", held_out.alias("held_out"), F.lit("und").alias("lang_pred"), F.lit(0.0).alias("score"),
+                           F.array().cast("array<struct<start:int,end:int,lang:string>>").alias("spans"))
+    model = languages.fit_language_model(known)
     return languages.identify_languages(docs, model).select(
         "doc_id", held_out.alias("held_out"), "lang_pred", "score", "spans")
 

@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from moodstream.llm.text import let, word_count
+from moodstream.llm.text import let, set_aside, word_count
 from moodstream.session import checkpoint_root
 
 #: Knots (time, weight), linear in between; the first is at time 0, the last at 1.
@@ -109,7 +109,9 @@ def assign_positions(docs: DataFrame, schedules: Sequence[Schedule] = FADE_STEAD
     checkpoint_root(docs.sparkSession)
     buckets = max(256, -(-docs.count() // DOCS_PER_BUCKET))
     order = F.xxhash64(F.lit("training order"), "doc_id")
-    sized = docs.drop("size", "source_size", "target", "taken", "positions").withColumns({
+    docs, back = set_aside(docs.drop("size", "source_size", "target", "taken", "positions"),
+                           "rank", "bucket_size", "_source", "_order", "_bucket", "_before", "_within")
+    sized = docs.withColumns({
         "size": word_count(F.col("text")), "_source": F.coalesce(F.concat(F.lit("="), "source"), F.lit("")),
         "_order": order, "_bucket": F.pmod(order, F.lit(buckets))})
     # One row per source and bucket; it cuts the lineage, so texts are read twice, not more.
@@ -130,7 +132,7 @@ def assign_positions(docs: DataFrame, schedules: Sequence[Schedule] = FADE_STEAD
     return (sized.withColumn("_within", F.sum("size").over(within)).join(places, ["_source", "_bucket"])
             .withColumn("positions", F.transform(reads, lambda r: _time_at(place(r) / F.col("target"), schedules)))
             .withColumn("taken", F.col("size") * F.size("positions"))
-            .drop("_source", "_bucket", "_order", "_before", "_within", "rank"))
+            .drop("_source", "_bucket", "_order", "_before", "_within", "rank").withColumnsRenamed(back))
 
 
 def mixed_sizes(docs: DataFrame, schedules: Sequence[Schedule] = FADE_STEADY_GROW) -> DataFrame:

@@ -26,11 +26,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodstream.llm.arrow_text import PIECE, hash_words, mix, pieces, shingles, utf8, word_ranges
+from moodstream.llm.text import set_aside
 from moodstream.session import checkpoint_root
 
 SHINGLE, PARAGRAPH, NEIGHBOURS = 5, 24, 26
 COMMON = 22
 EDIT = 8
+#: An edit of a passage takes back so many matching words for each of its own.  A passage ends where matching words
+#: have not made up for that, and for good when they are behind by more than ``BEHIND``.
+EDIT_COST, BEHIND = 8, 64
 PARTNERS = 64
 MARKS = 1 << 24
 NO_ID = -(1 << 63)
@@ -129,25 +133,29 @@ def _words(texts: pa.Array) -> Iterator[np.ndarray]:
 
 
 def _reach(own: np.ndarray, home: np.ndarray) -> tuple[int, int]:
-    """How many words of each text match from the start on; after an edit, a run of words must match again."""
-    i = j = 0
+    """How far each text matches from the start on, across edits that enough matching words follow."""
+    i = j = score = 0
+    best = (0, 0, 0)
     while True:
         n = min(len(own) - i, len(home) - j, 1024)
         differ = own[i:i + n] != home[j:j + n]
         same = int(differ.argmax()) if differ.any() else n
-        i, j = i + same, j + same
+        i, j, score = i + same, j + same, score + same
+        best = max(best, (score, i, j))
         if same == n == 1024:
             continue
         x, y = own[i:i + EDIT + SHINGLE], home[j:j + EDIT + SHINGLE]
         p, q = len(x) - SHINGLE + 1, len(y) - SHINGLE + 1
         if min(p, q) < 1:
-            return i, j
+            return best[1:]
         equal = x[:, None] == y
         again = np.argwhere(np.logical_and.reduce([equal[k:k + p, k:k + q] for k in range(SHINGLE)]))
         if not len(again):
-            return i, j
+            return best[1:]
         skip = again[again.sum(1).argmin()]
-        i, j = i + int(skip[0]), j + int(skip[1])
+        i, j, score = i + int(skip[0]), j + int(skip[1]), score - EDIT_COST * int(skip.max())
+        if score < best[0] - BEHIND:
+            return best[1:]
 
 
 def _matches(own: np.ndarray, home: np.ndarray, seeds: list[int]) -> Iterator[tuple[bool, int, int, int]]:
@@ -242,7 +250,7 @@ def find_repeats(docs: DataFrame) -> DataFrame:
 
     ``repeats`` holds the first word, word after the last, passage group and first document
     of each repeated passage, in order.  A passage goes as far as the text matches that of the
-    first document, across edits of up to 8 words if five match again after them; passages with
+    first document, across edits of up to 8 words if eight times as many match after them; passages with
     different first documents may overlap.  Documents of under 24 words, null texts and
     passages repeated only within a document are not reported.
     ``row_key`` tells rows with the same id and different texts apart; equal rows give one.
@@ -305,6 +313,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
         return pa.array([_without(t.as_py(), s.as_py()) if s.is_valid else t.as_py() for t, s in zip(texts, spans)], pa.string())
 
-    out = (docs.withColumn("row_key", F.expr("xxhash64(doc_id, text)")).join(cuts, "row_key", "left")
-           .withColumn("text", cut("text", "_cuts")).select(*docs.columns))
+    held, back = set_aside(docs, "row_key", "_cuts")
+    out = (held.withColumn("row_key", F.expr("xxhash64(doc_id, text)")).join(cuts, "row_key", "left")
+           .withColumn("text", cut("text", "_cuts")).drop("row_key", "_cuts").withColumnsRenamed(back))
     return out.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else out

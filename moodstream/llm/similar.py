@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from moodstream.llm.arrow_text import shingle_sets
 from moodstream.llm.linking import link_buckets, with_components
+from moodstream.llm.text import set_aside
 from moodstream.operators.training import stable
 from moodstream.session import checkpoint_root
 
@@ -246,5 +247,6 @@ def keep_first(docs: DataFrame) -> DataFrame:
     first = (_linked_rows(docs).groupBy(F.coalesce("component", "sample").alias("component"))
              .agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "sample")).alias("first"))
              .select(F.col("first.sample").alias("_sample")))
-    return (docs.withColumn("_sample", F.expr("xxhash64(doc_id, text)")).join(first, "_sample", "left_semi")
-            .dropDuplicates(["_sample"]).select(*docs.columns))
+    held, back = set_aside(docs, "_sample")
+    return (held.withColumn("_sample", F.expr("xxhash64(doc_id, text)")).join(first, "_sample", "left_semi")
+            .dropDuplicates(["_sample"]).drop("_sample").withColumnsRenamed(back))

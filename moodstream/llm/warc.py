@@ -19,16 +19,42 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_HIDDEN = re.compile(r"<(script|style|noscript|template)\b.*?</\1\s*>|<!--.*?-->", re.I | re.S)
-_TITLE = re.compile(r"<title\b[^>]*>(.*?)</title\s*>", re.I | re.S)
+_HIDDEN = re.compile(r"<(?:(script|style|noscript|template)\b|!--)", re.I)
+_HIDDEN_END = {name: re.compile(rf"</{name}\s*>", re.I) for name in ("script", "style", "noscript", "template")} | {"": re.compile("-->")}
+_TITLE, _TITLE_END = re.compile(r"<title\b[^>]*>", re.I), re.compile(r"</title\s*>", re.I)
 _BLOCK = re.compile(r"</?(?:p|div|br|li|ul|ol|h[1-6]|tr|table|article|section|header|footer|nav|title|pre|blockquote)\b[^>]*>", re.I)
 _TAG = re.compile(r"</?[a-z!][^>]*>", re.I)
 _CHARSET = re.compile(r"charset=[\"']?([\w-]+)", re.I)
 
 
+def _shown(page: str) -> str:
+    """A page without scripts, styles and comments.  What is opened and never closed stays.
+
+    An end that is missing once is not looked for again, so the time grows with the page only.
+    """
+    out, at, start, endless = [], 0, 0, set()
+    while opened := _HIDDEN.search(page, start):
+        start, name = opened.end(), (opened[1] or "").lower()
+        closed = None if name in endless else _HIDDEN_END[name].search(page, start)
+        if closed:
+            out += [page[at:opened.start()], " "]
+            at = start = closed.end()
+        else:
+            endless.add(name)
+    return "".join([*out, page[at:]])
+
+
+def _title(page: str) -> str | None:
+    opened = _TITLE.search(page, 0, page.rfind(">") + 1)
+    closed = opened and _TITLE_END.search(page, opened.end())
+    return " ".join(html.unescape(page[opened.end():closed.start()]).split()) if closed else None
+
+
 def plain_text(page: str) -> str:
     """Visible text of an HTML page: one line per block, single spaces, entities resolved."""
-    page = _TAG.sub("", _BLOCK.sub("\n", _HIDDEN.sub(" ", page)))
+    page = _shown(page)
+    last = page.rfind(">") + 1
+    page = _TAG.sub("", _BLOCK.sub("\n", page[:last])) + page[last:]
     lines = (" ".join(line.split()) for line in html.unescape(page).split("\n"))
     return "\n".join(line for line in lines if line)
 
@@ -55,8 +81,7 @@ def convert_response(block: bytes | None) -> dict:
         except LookupError:
             page = body.decode("utf-8", "replace")
         markup = "plain" not in kind.lower()
-        title = _TITLE.search(page) if markup else None
-        found["title"] = " ".join(html.unescape(title[1]).split()) if title else None
+        found["title"] = _title(page) if markup else None
         found["text"] = plain_text(page) if markup else page
         found["text_digest"] = digest(found["text"].encode())
     return found
@@ -130,6 +155,7 @@ def record_text(records: DataFrame) -> Column:
         header("WARC-Refers-To", records["refers_to"]),
         F.coalesce(header("WARC-Target-URI", records["target_uri"]), F.lit("")),
         F.coalesce(header("WARC-Date", records["date"]), F.lit("")),
+        F.coalesce(header("WARC-Source-Digest", records["source_digest"]), F.lit("")),
         header("WARC-Block-Digest", records["block_digest"]), header("Content-Type", records["content_type"]),
         header("Content-Length", F.octet_length(records["content"]).cast("string")),
         F.lit("\r\n"), records["content"], F.lit("\r\n\r\n"))

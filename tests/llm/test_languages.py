@@ -3,7 +3,9 @@ from itertools import product
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from moodstream.llm.jobs import document_languages
 from moodstream.llm.languages import _switching, _viterbi, fit_language_model, identify_languages
 from tests.llm.rows import ODD_TEXTS, documents
 
@@ -65,3 +67,9 @@ def test_rare_languages_are_learnt(spark):
     texts = spark.range(20_000).selectExpr("concat('some words and number ', id) AS text",
                                            "IF(id < 3, 'rare', 'common') AS lang")
     assert fit_language_model(texts, max_rows=200).languages == ["common", "rare"]
+
+
+def test_nothing_to_learn_from(spark, tmp_path):
+    docs = documents(spark, ["some text", None])
+    docs.withColumn("lang", F.lit(None).cast("string")).write.parquet(str(tmp_path / "documents.parquet"))
+    assert {(r.doc_id, r.lang_pred, r.score) for r in document_languages(spark, str(tmp_path)).collect()} == {(0, "und", 0.0), (1, "und", 0.0)}

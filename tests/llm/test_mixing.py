@@ -71,3 +71,9 @@ def test_odd_rows(spark):
     assert all(r.taken <= 2 * r["size"] for r in out.collect())
     assert assign_positions(docs.limit(0)).count() == 0
     assert all(r.taken == 0 for r in assign_positions(documents(spark, [None, ""])).collect())
+
+
+def test_columns_named_like_its_own_stay(spark):
+    docs = documents(spark, [prose(i, 30) for i in range(9)]).selectExpr("*", "'r' AS rank", "'b' AS _bucket")
+    rows = assign_positions(docs).collect()
+    assert len(rows) == 9 and {(r.rank, r._bucket) for r in rows} == {("r", "b")}

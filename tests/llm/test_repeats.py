@@ -64,3 +64,23 @@ def test_odd_rows(spark):
     rows = remove_repeats(docs.union(docs)).collect()
     assert len(rows) == 2 * len(ODD_TEXTS) and all(r.text == ODD_TEXTS[r.doc_id] for r in rows)
     assert remove_repeats(docs.limit(0)).count() == 0
+
+
+def test_forms_keep_what_was_filled_in(spark):
+    # Made-up forms: the same preamble and labels, and other values in each.
+    def form(k):
+        rng = random.Random(k)
+        return prose(80, 60) + " " + " ".join(
+            f"{' '.join(prose(900 + i, 6).split())} " + " ".join(f"value{rng.randrange(10 ** 9)}" for _ in range(1 + i % 6)) for i in range(40))
+
+    texts = [form(1), form(2), prose(81, 50)]
+    cut = {r.doc_id: r.text.split() for r in remove_repeats(documents(spark, texts)).collect()}
+    assert cut[0] == texts[0].split() and cut[2] == texts[2].split()
+    assert [w for w in texts[1].split() if w.startswith("value")] == [w for w in cut[1] if w.startswith("value")]
+    assert len(cut[1]) <= len(texts[1].split()) - 55
+
+
+def test_columns_named_like_its_own_stay(spark):
+    docs = documents(spark, [prose(50, 60), prose(50, 60)]).selectExpr("*", "'r' AS row_key", "7 AS _cuts", "'k' AS Row_Key_0")
+    rows = remove_repeats(docs).collect()
+    assert rows[0].asDict().keys() == {*docs.columns} and {(r.row_key, r._cuts, r.Row_Key_0) for r in rows} == {("r", 7, "k")}

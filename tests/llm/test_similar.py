@@ -74,3 +74,9 @@ def test_one_row_of_a_group_is_kept(spark):
             (5, None), (6, "")]
     kept = keep_first(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((r.doc_id or 0) for r in kept) == [0, 4, 5, 6]
+
+
+def test_a_column_named_like_its_own_stays(spark):
+    docs = documents(spark, [prose(1, 40), prose(1, 40)]).selectExpr("*", "'s' AS _sample")
+    (row,) = keep_first(docs).collect()
+    assert row.doc_id == 0 and row._sample == "s"

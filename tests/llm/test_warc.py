@@ -1,4 +1,5 @@
 import hashlib
+import time
 
 from moodstream.llm.warc import convert_response, derive_records, plain_text, record_text
 
@@ -44,3 +45,12 @@ def test_odd_responses(spark):
     responses = spark.createDataFrame(rows, "record_id string, target_uri string, date string, block binary, content long")
     assert derive_records(responses).count() == 8
     assert derive_records(responses.limit(0)).count() == 0
+
+
+def test_unclosed_tags_take_no_longer_and_lose_nothing():
+    # Made-up broken pages, each of half a megabyte.
+    for tag in ("<script ", "<!-- ", "<title>", "<p ", "<a "):
+        start = time.monotonic()
+        convert_response(b"HTTP/1.1 200 OK\r\n\r\n" + (tag.encode() * (500_000 // len(tag))) + b" end")
+        assert time.monotonic() - start < 5
+    assert plain_text("a<script>x</script>b<style>never closed<script>y</script >c<!-- d -->e") == "a bnever closed c e"
