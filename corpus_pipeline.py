@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodstream.llm import contamination, mixing, quality, repeats, similar
+from moodstream.llm.text import set_aside
 from moodstream.session import run_path
 from moodstream.sources.tables import read_table
 
@@ -18,7 +19,8 @@ from moodstream.sources.tables import read_table
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier does not reject."""
     model = quality.fit_quality_model(docs, read_table(spark, sf_dir, "labels"))
-    return quality.score_quality(docs, model).where("score >= 0.5").select(*docs.columns)
+    held, back = set_aside(docs, "score")
+    return quality.score_quality(held, model).where("score >= 0.5").drop("score").withColumnsRenamed(back)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
