@@ -16,17 +16,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     number of changed nodes reaches the driver.  Equal ends, repeated edges and
     an empty table are fine.
     """
-    both = stable(edges.select("a", "b").union(edges.select("b", "a")).distinct())
+    both = stable(edges.select("a", "b").union(edges.select("b", "a")))
     parents = stable(both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("low")).select(
         "node", F.least("node", "low").alias("component")))
     while True:
-        near = (both.join(parents, both["b"] == parents["node"]).groupBy("a").agg(F.min("component").alias("near")))
-        lower = (parents.join(near, parents["node"] == near["a"], "left")
-                 .select("node", "component", F.least("component", "near").alias("lower")))
+        # A node's own parent and those of its neighbours meet in one aggregate.
+        near = both.join(parents, both["b"] == parents["node"]).select(F.col("a").alias("node"), "component", F.lit(None).alias("own"))
+        lower = (near.union(parents.select("node", "component", F.col("component").alias("own"))).groupBy("node")
+                 .agg(F.min("component").alias("lower"), F.max("own").alias("own")))
         above = parents.select(F.col("node").alias("lower"), F.col("component").alias("above"))
+        lowest = F.least("lower", "above")
         moved = stable(lower.join(above, "lower", "left").select(
-            "node", F.least("lower", "above").alias("component"),
-            (F.least("lower", "above") != F.col("component")).alias("changed")))
+            "node", lowest.alias("component"), (lowest != F.col("own")).alias("changed")))
         parents = moved.select("node", "component")
         if moved.where("changed").isEmpty():
             return parents

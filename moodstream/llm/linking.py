@@ -67,20 +67,26 @@ def _linked_pairs(met: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
 
 
 def _around_cores(met: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Per large bucket and set: the ``centre`` C, ``sum``, which is f(X) + f(C) times 100 + percent, and D as ``d``."""
+    """Per large bucket and set: D as ``d``, and f times 100 + percent."""
     sizes = met.groupBy("key").agg(F.count(F.lit(1)).alias("size"))
     chosen = met.select("key", "node").join(sizes, "key").where(F.pmod(F.xxhash64("key", "node"), F.col("size")) < CORE)
-    elements = chosen.join(sets, "node").select("key", F.explode("found").alias("element"))
-    of = chosen.groupBy("key").agg(F.count(F.lit(1)).alias("of"))
-    cores = (elements.groupBy("key", "element").agg(F.count(F.lit(1)).alias("times")).join(of, "key")
-             .where("2 * times > of").groupBy("key").agg(F.collect_list("element").alias("core")))
+    # A null beside the elements of each chosen set counts these sets.
+    elements = chosen.join(sets, "node").select("key", F.explode(F.array_append("found", F.lit(None))).alias("element"))
+    cores = (elements.groupBy("key", "element").agg(F.count(F.lit(1)).alias("times")).groupBy("key")
+             .agg(F.collect_list(F.struct("element", "times")).alias("e"), F.max(F.when(F.col("element").isNull(), F.col("times"))).alias("of"))
+             .select("key", F.expr("transform(filter(e, x -> x.element IS NOT NULL AND 2 * x.times > of), x -> x.element)").alias("core")))
     core = F.coalesce("core", F.array().cast("array<bigint>"))
-    apart = stable(met.select("key", "node").join(sets, "node").join(cores, "key", "left")
+    return stable(met.select("key", "node").join(sets, "node").join(cores, "key", "left")
                    .select("key", "node", "n", F.concat(F.array_except("found", core), F.array_except(core, "found")).alias("d"))
                    .withColumn("f", F.expr(f"{100 + percent}L * size(d) - {100 - percent}L * n")))
-    centres = apart.groupBy("key").agg(F.min(F.struct("f", "node")).alias("centre"))
-    return stable(apart.join(centres, "key").select("key", "node", "n", F.col("centre.node").alias("centre"),
-                                                    (F.col("f") + F.col("centre.f")).alias("sum"), "d"))
+
+
+def _links_with_centres(around: DataFrame) -> DataFrame:
+    """Each set that links with the centre of its bucket, by f(X) + f(C) <= 0."""
+    rows = around.select("key", "node", "f")
+    centres = rows.groupBy("key").agg(F.min(F.struct("f", "node")).alias("centre"))
+    return (rows.join(centres, "key").where("f + centre.f <= 0 AND node != centre.node")
+            .select(F.col("node").alias("a"), F.col("centre.node").alias("b")))
 
 
 def _further(around: DataFrame, components: DataFrame, percent: int) -> DataFrame:
@@ -128,8 +134,7 @@ def link_buckets(buckets: DataFrame, components: DataFrame, percent: int,
     wide = stable(_by_family(met.where(F.col("size") > SMALL)))
     while not wide.isEmpty():
         around = _around_cores(wide, sets, percent)
-        near = around.where("sum <= 0 AND node != centre").select(F.col("node").alias("a"), F.col("centre").alias("b"))
-        links = stable(links.union(near).distinct())
+        links = stable(links.union(_links_with_centres(around)).distinct())
         components = stable(with_components(nodes, links))
         met = stable(_mixed(_further(around, components, percent), components))
         links = links.union(_linked_pairs(met.where(F.col("size") <= NARROW), around.withColumnRenamed("key", "core"), percent))
