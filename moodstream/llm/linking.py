@@ -41,7 +41,7 @@ def with_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             .withColumn("component", F.coalesce("component", "node")))
 
 
-def _mixed(buckets: DataFrame, components: DataFrame) -> DataFrame:
+def mixed_buckets(buckets: DataFrame, components: DataFrame) -> DataFrame:
     """The buckets with sets of several components, and their ``size``; of buckets with the same sets only one."""
     met = buckets.join(components.select("node", "component"), "node")
     mixed = (met.groupBy("key").agg(F.count(F.lit(1)).alias("size"), F.bit_xor(F.xxhash64("node")).alias("sets"),
@@ -50,16 +50,21 @@ def _mixed(buckets: DataFrame, components: DataFrame) -> DataFrame:
     return met.join(mixed, "key")
 
 
+def pairs_within(met: DataFrame, percent: int, *keys: str) -> DataFrame:
+    """Different pairs ``a``, ``b`` of each small bucket that are in different components and near enough in size."""
+    return (met.groupBy(*keys, "key").agg(F.array_sort(F.collect_list(F.struct("n", "node", "component"))).alias("m"))
+            .select(*keys, F.expr("inline(flatten(transform(m, (x, i) -> transform(filter(slice(m, i + 2, size(m)), y -> "
+                                  f"x.component != y.component AND 100L * x.n >= {percent}L * y.n), "
+                                  "y -> struct(x.node AS a, y.node AS b)))))")).distinct())
+
+
 def _linked_pairs(met: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
     """Links within small buckets, each pair compared once.
 
     ``met`` names the ``core`` of its buckets and ``parts`` has ``core``, ``node``, ``n`` and ``d``, what the set and the
     core do not share.  Without a core that is the set itself.
     """
-    pairs = (met.groupBy("core", "key").agg(F.array_sort(F.collect_list(F.struct("n", "node", "component"))).alias("m"))
-             .select("core", F.expr("inline(flatten(transform(m, (x, i) -> transform(filter(slice(m, i + 2, size(m)), y -> "
-                                    f"x.component != y.component AND 100L * x.n >= {percent}L * y.n), "
-                                    "y -> struct(x.node AS a, y.node AS b)))))")).distinct())
+    pairs = pairs_within(met, percent, "core")
     one, two = (parts.select("core", F.col("node").alias(k), F.col("n").alias(f"n_{k}"), F.col("d").alias(f"d_{k}")) for k in "ab")
     apart = F.expr("size(d_a) + size(d_b) - 2L * size(array_intersect(d_a, d_b))")
     return (pairs.join(one, ["core", "a"]).join(two, ["core", "b"])
@@ -124,7 +129,7 @@ def link_buckets(buckets: DataFrame, components: DataFrame, percent: int,
     Copies of one text meet in many buckets, so large buckets that overlap are first put together.
     """
     nodes, none = components.select("node"), F.lit(0).cast("bigint").alias("core")
-    met = stable(_mixed(buckets, components))
+    met = stable(mixed_buckets(buckets, components))
     if met.isEmpty():
         return components
     sets = stable(sets_of(met.select("node").distinct()).select("node", "n", "found"))
@@ -136,7 +141,7 @@ def link_buckets(buckets: DataFrame, components: DataFrame, percent: int,
         around = _around_cores(wide, sets, percent)
         links = stable(links.union(_links_with_centres(around)).distinct())
         components = stable(with_components(nodes, links))
-        met = stable(_mixed(_further(around, components, percent), components))
+        met = stable(mixed_buckets(_further(around, components, percent), components))
         links = links.union(_linked_pairs(met.where(F.col("size") <= NARROW), around.withColumnRenamed("key", "core"), percent))
         wide = met.where(F.col("size") > NARROW).select("key", "node", "n")
     return stable(with_components(nodes, stable(links.distinct())))

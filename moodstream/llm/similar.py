@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodstream.llm.arrow_text import shingle_sets
-from moodstream.llm.linking import link_buckets, with_components
+from moodstream.llm.linking import link_buckets, mixed_buckets, pairs_within, with_components
 from moodstream.llm.text import set_aside
 from moodstream.operators.training import stable
 from moodstream.session import checkpoint_root
@@ -38,6 +38,8 @@ from moodstream.session import checkpoint_root
 SHINGLE, PERCENT = 5, 75
 COUNTER_BITS = 20
 SALTS = 64
+#: Groups that share a shingle are compared pair by pair up to this size, after a look at their sketches.
+SMALL = 32
 MARKS = 1 << 21
 
 #: SQL of a number that tells one row of a document from others with the same set.
@@ -221,7 +223,11 @@ def _linked_rows(docs: DataFrame) -> DataFrame:
     inside = nodes.join(heads, "grp").where("node != head").select("node", "head")
     edges = _verified(stars.union(inside).toDF("a", "b"), docs, nodes)
     linked = stable(with_components(nodes.select("node", "n", "grp"), edges))
-    linked = link_buckets(_apart(shared, linked), linked.select("node", "component"), PERCENT, _sets_of(docs, nodes))
+    buckets = stable(_apart(shared, linked))
+    met = stable(mixed_buckets(buckets, linked))
+    edges = edges.union(_verified(pairs_within(met.where(F.col("size") <= SMALL), PERCENT), docs, nodes))
+    linked = link_buckets(met.where(F.col("size") > SMALL).select("key", "node", "n"),
+                          stable(with_components(nodes.select("node"), edges)), PERCENT, _sets_of(docs, nodes))
     return sized.select("doc_id", "sample", "n", "node").join(linked, "node", "left").drop("node")
 
 
