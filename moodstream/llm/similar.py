@@ -7,9 +7,12 @@ same for all sets, the first quarter of two such sets (the prefixes) must share
 1. Documents with the same prefix and size are one group; only groups are joined.
 2. Groups that share a prefix shingle are candidates.  Each is first compared with one
    centre, the one it shares most shingles with, which already links nearly all copies.
-3. Groups that share a shingle but are not connected by then are all expanded to
+3. Groups that share a shingle but are not connected by then are expanded to
    their members and compared, so no link is lost; pairs are left out before only where
    their sizes and the places of the shingle rule out a link.
+4. Where many groups share a shingle, which most often comes from a passage that stands in
+   otherwise different texts, their members get new prefixes instead, with shingles ordered by
+   exact counts among them.
 
 Shingles are ordered by how common they are, rare ones first, so passages that stand in
 many texts hardly ever make candidates.  How common they are is counted over all
@@ -38,6 +41,8 @@ SHINGLE = 5
 COUNTER_BITS = 20
 SALTS = 64
 MARKS = 1 << 21
+#: A shingle in the prefixes of more groups than this is crowded.
+CROWDED = 16
 
 #: SQL of a number that tells one row of a document from others with the same set.
 SAMPLE = "xxhash64(doc_id, text) AS sample"
@@ -133,13 +138,32 @@ def _prefixes(common: Broadcast, with_tokens: bool) -> Callable[[str], Column]:
     return prefixes
 
 
+def _sets_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``node``, ``n`` and the set ``found`` of the nodes ``wanted``, each read from the document ``sample``.
+
+    A table of fixed size marks these documents, so only their sets are made and moved;
+    others that it lets through by chance drop out in the join.
+    """
+    marks = np.zeros(MARKS, bool)
+    marks[wanted.select(F.pmod("sample", F.lit(MARKS)).alias("place")).distinct().toArrow()["place"].to_numpy()] = True
+    shared = docs.sparkSession.sparkContext.broadcast(marks)
+
+    @F.arrow_udf("array<bigint>")
+    def sets(samples: pa.Array, texts: pa.Array) -> pa.Array:
+        own = pa.array(np.flatnonzero(shared.value[np.asarray(samples) % MARKS]))
+        out = np.full(len(texts), None, object)
+        for i, found in zip(own.to_pylist(), _sets(texts.take(own))):
+            out[i] = found.view(np.int64)
+        return pa.array(out, pa.list_(pa.int64()))
+
+    return (docs.selectExpr(SAMPLE, "text").select("sample", sets("sample", "text").alias("found"))
+            .where("found IS NOT NULL").join(wanted, "sample").select("node", "n", "found"))
+
+
 def _verified(pairs: DataFrame, docs: DataFrame, nodes: DataFrame) -> DataFrame:
     """The pairs ``a``, ``b`` of nodes whose sets link.
 
-    Pairs are first filtered by the sketches of their sets, then the sets themselves
-    are compared.  Each node is read from one document.  A table of fixed size marks the documents
-    wanted, so only their sets are made and moved; others that it lets through
-    by chance drop out in the join.
+    Pairs are first filtered by the sketches of their sets, then the sets themselves are compared.
     """
     @F.arrow_udf("boolean")
     def may_link(a: pa.Array, b: pa.Array, n_a: pa.Array, n_b: pa.Array) -> pa.Array:
@@ -152,20 +176,7 @@ def _verified(pairs: DataFrame, docs: DataFrame, nodes: DataFrame) -> DataFrame:
              .where(may_link("sketch_a", "sketch_b", "n_a", "n_b")).select("a", "b").checkpoint())
     wanted = (pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
               .join(nodes.select("node", "n", "sample"), "node").checkpoint())
-    marks = np.zeros(MARKS, bool)
-    marks[wanted.select(F.pmod("sample", F.lit(MARKS)).alias("place")).distinct().toArrow()["place"].to_numpy()] = True
-    shared = docs.sparkSession.sparkContext.broadcast(marks)
-
-    @F.arrow_udf("array<bigint>")
-    def sets(samples: pa.Array, texts: pa.Array) -> pa.Array:
-        own = pa.array(np.flatnonzero(shared.value[np.asarray(samples) % MARKS]))
-        out = np.full(len(texts), None, object)
-        for i, found in zip(own.to_pylist(), _sets(texts.take(own))):
-            out[i] = found.view(np.int64)
-        return pa.array(out, pa.list_(pa.int64()))
-
-    found = (docs.selectExpr(SAMPLE, "text").select("sample", sets("sample", "text").alias("found"))
-             .where("found IS NOT NULL").join(wanted, "sample").select("node", "n", "found").checkpoint())
+    found = _sets_of(docs, wanted).checkpoint()
     one, two = (found.select(*[F.col(c).alias(f"{c}_{k}") for c in found.columns]) for k in "ab")
     shared_size = F.size(F.array_intersect("found_a", "found_b"))
     return (pairs.join(one, F.col("a") == F.col("node_a")).join(two, F.col("b") == F.col("node_b"))
@@ -178,27 +189,58 @@ def _with_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             .withColumn("component", F.coalesce("component", "node")))
 
 
-def _unconnected(shared: DataFrame, linked: DataFrame) -> DataFrame:
+def _apart(met: DataFrame) -> DataFrame:
+    """The rows of ``met`` whose ``token`` is in several components, with the number of its rows, ``size``."""
+    mixed = (met.groupBy("token").agg(F.min("component").alias("c"), F.max("component").alias("d"), F.count(F.lit(1)).alias("size"))
+             .where("c < d").select("token", "size"))
+    return met.join(mixed, "token")
+
+
+def _meeting(met: DataFrame, name: str) -> DataFrame:
+    """Pairs of the column ``name`` that share a token, are in different components and could still link.
+
+    The first shingle that two linked sets share, in the order used, leaves room in both
+    for 3/7 of their joint size.  ``fits`` is the largest partner for which a shingle's place does.
+    """
+    smaller = met.where("n <= fits").select("token", *[F.col(c).alias(f"{c}_b") for c in (name, "n", "fits", "component")])
+    return (met.join(smaller, "token")
+            .where(f"component != component_b AND {name} != {name}_b AND n_b <= n AND n <= fits_b AND n_b <= fits")
+            .select(name, f"{name}_b"))
+
+
+def _by_exact_counts(members: DataFrame, docs: DataFrame) -> DataFrame:
+    """``token``, ``node``, ``n``, ``fits`` and ``component``: prefixes of ``members`` by how many of them have a shingle.
+
+    A passage of many texts comes last in them, unless a text has little else.
+    """
+    sets = _sets_of(docs, members.select("node", "n", "sample")).checkpoint()
+    elements = sets.select("node", "n", F.explode("found").alias("token"))
+    times = elements.groupBy("token").agg(F.count(F.lit(1)).alias("times")).where("times > 1")
+    # Shingles of one text alone come first and meet nothing, so their number is enough.
+    return (elements.join(times, "token").groupBy("node", "n").agg(F.array_sort(F.collect_list(F.struct("times", "token"))).alias("often"))
+            .withColumn("alone", F.expr("n - size(often)"))
+            .select("node", "n", "alone", F.posexplode(F.expr("slice(often, 1, greatest(0, n - (3 * n + 3) div 4 + 1 - alone))")))
+            .select("node", "n", F.col("col.token").alias("token"), F.expr("floor((4 * n - 7 * (pos + alone)) / 3)").alias("fits"))
+            .join(members.select("node", "component"), "node"))
+
+
+def _unconnected(shared: DataFrame, linked: DataFrame, docs: DataFrame) -> DataFrame:
     """All pairs of nodes from different components that could still link.
 
-    The first shingle that two linked sets share, in the common order, leaves room in both
-    for 3/7 of their joint size.  ``fits`` is the largest partner for which a
-    shingle's place does, so heavily edited copies of one text make no pairs.
+    Two groups that share a shingle of few groups are a pair.  If they share only crowded shingles, both are among
+    the groups that have one.  These are dealt again by prefixes in an order that suits them better.
     """
     parts = linked.select("grp", "component").distinct()
-    met = shared.select("token", "grp", "n", "fits").join(parts, "grp")
-    mixed = met.groupBy("token").agg(F.min("component").alias("c"), F.max("component").alias("d")).where("c < d")
-    met = met.join(mixed.select("token"), "token").checkpoint()
-    smaller = met.where("n <= fits").select("token", *[F.col(c).alias(f"{c}_b") for c in ("grp", "n", "fits", "component")])
-    pairs = (met.join(smaller, "token")
-             .where("component != component_b AND grp != grp_b AND n_b <= n AND n <= fits_b AND n_b <= fits")
-             .select("grp", "grp_b"))
+    met = _apart(shared.select("token", "grp", "n", "fits").join(parts, "grp")).checkpoint()
+    pairs = _meeting(met.where(F.col("size") <= CROWDED), "grp")
     # Groups whose members are in several components meet themselves.
     inside = parts.groupBy("grp").agg(F.count(F.lit(1)).alias("parts")).where("parts > 1").select("grp", F.col("grp").alias("grp_b"))
     members = linked.select("grp", "node", "component")
-    return (pairs.union(inside).distinct().join(members, "grp")
-            .join(members.select(*[F.col(c).alias(f"{c}_b") for c in members.columns]), "grp_b")
-            .where("component != component_b").select(F.col("node").alias("a"), F.col("node_b").alias("b")))
+    pairs = (pairs.union(inside).distinct().join(members, "grp")
+             .join(members.select(*[F.col(c).alias(f"{c}_b") for c in members.columns]), "grp_b")
+             .where("component != component_b").select("node", "node_b"))
+    crowded = linked.join(met.where(F.col("size") > CROWDED).select("grp").distinct(), "grp").checkpoint()
+    return pairs.union(_meeting(_apart(_by_exact_counts(crowded, docs)).checkpoint(), "node")).toDF("a", "b")
 
 
 def _linked_rows(docs: DataFrame) -> DataFrame:
@@ -232,8 +274,8 @@ def _linked_rows(docs: DataFrame) -> DataFrame:
              .join(heads.select(F.col("grp").alias("b"), F.col("head").alias("y")), "b").select("x", "y"))
     inside = nodes.join(heads, "grp").where("node != head").select("node", "head")
     edges = _verified(stars.union(inside).toDF("a", "b"), docs, nodes)
-    linked = _with_components(nodes.select("node", "n", "grp"), edges).checkpoint()
-    edges = edges.union(_verified(_unconnected(shared, linked), docs, nodes))
+    linked = _with_components(nodes.select("node", "n", "grp", "sample"), edges).checkpoint()
+    edges = edges.union(_verified(_unconnected(shared, linked, docs), docs, nodes))
 
     linked = _with_components(nodes, edges).select("node", "component")
     return sized.select("doc_id", "sample", "n", "node").join(linked, "node", "left").drop("node")

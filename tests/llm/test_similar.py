@@ -2,6 +2,9 @@ import random
 import re
 from collections import defaultdict
 
+import pytest
+
+from moodstream.llm import similar
 from moodstream.llm.components import connected_components
 from moodstream.llm.similar import keep_first, link_similar
 from tests.llm.rows import ODD_TEXTS, documents, prose
@@ -40,7 +43,9 @@ def edited(text, edits, seed):
     return " ".join(words)
 
 
-def test_same_groups_as_all_pairs(spark):
+@pytest.mark.parametrize("crowded", [1, similar.CROWDED])
+def test_same_groups_as_all_pairs(spark, monkeypatch, crowded):
+    monkeypatch.setattr(similar, "CROWDED", crowded)
     # Chains and clusters of copies with a few edits each, around the limit of 0.75, and a passage that all share.
     common = prose(77, 30)
     texts = [edited(prose(i // 12, 90), i % 12 // 2, i) + (" " + common if i % 5 else "") for i in range(96)]
