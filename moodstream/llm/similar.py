@@ -38,11 +38,11 @@ from moodstream.llm.text import set_aside
 from moodstream.session import checkpoint_root
 
 SHINGLE = 5
-COUNTER_BITS = 20
+COUNTER_BITS, SLICES = 22, 64
 SALTS = 64
 MARKS = 1 << 21
 #: A shingle in the prefixes of more groups than this is crowded.
-CROWDED = 16
+CROWDED = 64
 
 #: SQL of a number that tells one row of a document from others with the same set.
 SAMPLE = "xxhash64(doc_id, text) AS sample"
@@ -66,7 +66,10 @@ def _sets(texts: pa.Array) -> Iterator[np.ndarray]:
 
 
 def _common_shingles(docs: DataFrame) -> np.ndarray:
-    """How common the shingles of each counter are, from 0 (as most) upwards."""
+    """How common the shingles of each counter are, from 0 (as most) upwards.
+
+    The counters are added up slice by slice in the tasks; only the finished table reaches the driver.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # One byte a counter; what reaches 255 in one task is common in any case.
@@ -76,12 +79,22 @@ def _common_shingles(docs: DataFrame) -> np.ndarray:
                 # A set has no shingle twice, and hardly ever two in one counter.
                 at = (found >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)
                 counts[at] += counts[at] < 255
-        yield pa.record_batch([pa.array([counts.tobytes()], pa.binary())], ["counts"])
+        yield pa.record_batch([pa.array(range(SLICES), pa.int32()), pa.array([x.tobytes() for x in np.split(counts, SLICES)], pa.binary())],
+                              ["slice", "counts"])
 
-    tables = docs.select("text").mapInArrow(count, "counts binary").rdd.map(lambda r: np.frombuffer(r.counts, np.uint8))
-    counts = tables.treeAggregate(np.zeros(1 << COUNTER_BITS, np.float32), lambda a, b: a + b, lambda a, b: a + b)
-    usual = counts.mean() + 6 * np.sqrt(counts.mean()) + 8
-    return np.where(counts > usual, 1 + np.log2(np.maximum(counts, 1) / usual), 0).astype(np.uint8)
+    def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = {}
+        for batch in batches:
+            for k, counts in zip(batch.column(0).to_pylist(), batch.column(1)):
+                sums[k] = sums.get(k, 0) + np.frombuffer(counts.as_py(), np.uint8).astype(np.float32)
+        for k, counts in sums.items():
+            usual = counts.mean() + 6 * np.sqrt(counts.mean()) + 8
+            kinds = np.where(counts > usual, 1 + np.log2(np.maximum(counts, 1) / usual), 0).astype(np.uint8)
+            yield pa.record_batch([pa.array([k], pa.int32()), pa.array([kinds.tobytes()], pa.binary())], ["slice", "counts"])
+
+    schema = "slice int, counts binary"
+    slices = dict(docs.select("text").mapInArrow(count, schema).repartition("slice").mapInArrow(rank, schema).collect())
+    return np.frombuffer(b"".join(slices.get(k, bytes((1 << COUNTER_BITS) // SLICES)) for k in range(SLICES)), np.uint8)
 
 
 def _number(data: bytes) -> int:
