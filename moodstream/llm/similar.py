@@ -33,7 +33,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodstream.llm.arrow_text import PIECE, hash_words, mix, shingles, utf8
-from moodstream.llm.components import connected_components
+from moodstream.llm.components import connected_components, shuffled
 from moodstream.llm.text import set_aside
 from moodstream.session import checkpoint_root
 
@@ -170,7 +170,7 @@ def _sets_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
         return pa.array(out, pa.list_(pa.int64()))
 
     return (docs.selectExpr(SAMPLE, "text").select("sample", sets("sample", "text").alias("found"))
-            .where("found IS NOT NULL").join(wanted, "sample").select("node", "n", "found"))
+            .where("found IS NOT NULL").join(shuffled(wanted), "sample").select("node", "n", "found"))
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -183,14 +183,14 @@ def _verified(pairs: DataFrame, docs: DataFrame, nodes: DataFrame) -> DataFrame:
         return pa.array(map(_may_link, *(x.to_pylist() for x in (a, b, n_a, n_b))), pa.bool_())
 
     known = nodes.select("node", "n", "sketch")
-    one, two = (known.select(*[F.col(c).alias(f"{c}_{k}") for c in known.columns]) for k in "ab")
+    one, two = (shuffled(known.select(*[F.col(c).alias(f"{c}_{k}") for c in known.columns])) for k in "ab")
     pairs = (pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a < b").distinct()
              .join(one, F.col("a") == F.col("node_a")).join(two, F.col("b") == F.col("node_b"))
              .where(may_link("sketch_a", "sketch_b", "n_a", "n_b")).select("a", "b").checkpoint())
     wanted = (pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-              .join(nodes.select("node", "n", "sample"), "node").checkpoint())
+              .join(shuffled(nodes.select("node", "n", "sample")), "node").checkpoint())
     found = _sets_of(docs, wanted).checkpoint()
-    one, two = (found.select(*[F.col(c).alias(f"{c}_{k}") for c in found.columns]) for k in "ab")
+    one, two = (shuffled(found.select(*[F.col(c).alias(f"{c}_{k}") for c in found.columns])) for k in "ab")
     shared_size = F.size(F.array_intersect("found_a", "found_b"))
     return (pairs.join(one, F.col("a") == F.col("node_a")).join(two, F.col("b") == F.col("node_b"))
             .where(100 * shared_size >= 75 * (F.col("n_a") + F.col("n_b") - shared_size))
@@ -198,7 +198,7 @@ def _verified(pairs: DataFrame, docs: DataFrame, nodes: DataFrame) -> DataFrame:
 
 
 def _with_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    return (nodes.join(connected_components(edges), "node", "left")
+    return (nodes.join(shuffled(connected_components(edges)), "node", "left")
             .withColumn("component", F.coalesce("component", "node")))
 
 
@@ -206,7 +206,7 @@ def _apart(met: DataFrame) -> DataFrame:
     """The rows of ``met`` whose ``token`` is in several components, with the number of its rows, ``size``."""
     mixed = (met.groupBy("token").agg(F.min("component").alias("c"), F.max("component").alias("d"), F.count(F.lit(1)).alias("size"))
              .where("c < d").select("token", "size"))
-    return met.join(mixed, "token")
+    return met.join(shuffled(mixed), "token")
 
 
 def _meeting(met: DataFrame, name: str) -> DataFrame:
@@ -216,7 +216,7 @@ def _meeting(met: DataFrame, name: str) -> DataFrame:
     for 3/7 of their joint size.  ``fits`` is the largest partner for which a shingle's place does.
     """
     smaller = met.where("n <= fits").select("token", *[F.col(c).alias(f"{c}_b") for c in (name, "n", "fits", "component")])
-    return (met.join(smaller, "token")
+    return (met.join(shuffled(smaller), "token")
             .where(f"component != component_b AND {name} != {name}_b AND n_b <= n AND n <= fits_b AND n_b <= fits")
             .select(name, f"{name}_b"))
 
@@ -230,11 +230,11 @@ def _by_exact_counts(members: DataFrame, docs: DataFrame) -> DataFrame:
     elements = sets.select("node", "n", F.explode("found").alias("token"))
     times = elements.groupBy("token").agg(F.count(F.lit(1)).alias("times")).where("times > 1")
     # Shingles of one text alone come first and meet nothing, so their number is enough.
-    return (elements.join(times, "token").groupBy("node", "n").agg(F.array_sort(F.collect_list(F.struct("times", "token"))).alias("often"))
+    return (elements.join(shuffled(times), "token").groupBy("node", "n").agg(F.array_sort(F.collect_list(F.struct("times", "token"))).alias("often"))
             .withColumn("alone", F.expr("n - size(often)"))
             .select("node", "n", "alone", F.posexplode(F.expr("slice(often, 1, greatest(0, n - (3 * n + 3) div 4 + 1 - alone))")))
             .select("node", "n", F.col("col.token").alias("token"), F.expr("floor((4 * n - 7 * (pos + alone)) / 3)").alias("fits"))
-            .join(members.select("node", "component"), "node"))
+            .join(shuffled(members.select("node", "component")), "node"))
 
 
 def _unconnected(shared: DataFrame, linked: DataFrame, docs: DataFrame) -> DataFrame:
@@ -244,15 +244,15 @@ def _unconnected(shared: DataFrame, linked: DataFrame, docs: DataFrame) -> DataF
     the groups that have one.  These are dealt again by prefixes in an order that suits them better.
     """
     parts = linked.select("grp", "component").distinct()
-    met = _apart(shared.select("token", "grp", "n", "fits").join(parts, "grp")).checkpoint()
+    met = _apart(shared.select("token", "grp", "n", "fits").join(shuffled(parts), "grp")).checkpoint()
     pairs = _meeting(met.where(F.col("size") <= CROWDED), "grp")
     # Groups whose members are in several components meet themselves.
     inside = parts.groupBy("grp").agg(F.count(F.lit(1)).alias("parts")).where("parts > 1").select("grp", F.col("grp").alias("grp_b"))
     members = linked.select("grp", "node", "component")
-    pairs = (pairs.union(inside).distinct().join(members, "grp")
-             .join(members.select(*[F.col(c).alias(f"{c}_b") for c in members.columns]), "grp_b")
+    pairs = (pairs.union(inside).distinct().join(shuffled(members), "grp")
+             .join(shuffled(members.select(*[F.col(c).alias(f"{c}_b") for c in members.columns])), "grp_b")
              .where("component != component_b").select("node", "node_b"))
-    crowded = linked.join(met.where(F.col("size") > CROWDED).select("grp").distinct(), "grp").checkpoint()
+    crowded = linked.join(shuffled(met.where(F.col("size") > CROWDED).select("grp").distinct()), "grp").checkpoint()
     return pairs.union(_meeting(_apart(_by_exact_counts(crowded, docs)).checkpoint(), "node")).toDF("a", "b")
 
 
@@ -279,19 +279,19 @@ def _linked_rows(docs: DataFrame) -> DataFrame:
     centres = (shared.where("salt > 0").groupBy("token").agg(F.min(F.struct("rare", "grp")).alias("centre"))
                .select("token", F.col("centre.grp").alias("b")).checkpoint())
     near = (shared.where("salt = 0").select(F.col("grp").alias("a"), F.col("low").alias("b"))
-            .union(shared.where("salt > 0").join(centres, "token").select(F.col("grp").alias("a"), "b")).where("a != b"))
+            .union(shared.where("salt > 0").join(shuffled(centres), "token").select(F.col("grp").alias("a"), "b")).where("a != b"))
     stars = (near.groupBy("a", "b").agg(F.count(F.lit(1)).alias("times"))
              .groupBy("a").agg(F.max_by("b", F.struct("times", "b")).alias("b")))
     heads = nodes.groupBy("grp").agg(F.min("node").alias("head"))
-    stars = (stars.join(heads.select(F.col("grp").alias("a"), F.col("head").alias("x")), "a")
-             .join(heads.select(F.col("grp").alias("b"), F.col("head").alias("y")), "b").select("x", "y"))
-    inside = nodes.join(heads, "grp").where("node != head").select("node", "head")
+    stars = (stars.join(shuffled(heads.select(F.col("grp").alias("a"), F.col("head").alias("x"))), "a")
+             .join(shuffled(heads.select(F.col("grp").alias("b"), F.col("head").alias("y"))), "b").select("x", "y"))
+    inside = nodes.join(shuffled(heads), "grp").where("node != head").select("node", "head")
     edges = _verified(stars.union(inside).toDF("a", "b"), docs, nodes)
     linked = _with_components(nodes.select("node", "n", "grp", "sample"), edges).checkpoint()
     edges = edges.union(_verified(_unconnected(shared, linked, docs), docs, nodes))
 
     linked = _with_components(nodes, edges).select("node", "component")
-    return sized.select("doc_id", "sample", "n", "node").join(linked, "node", "left").drop("node")
+    return sized.select("doc_id", "sample", "n", "node").join(shuffled(linked), "node", "left").drop("node")
 
 
 def link_similar(docs: DataFrame) -> DataFrame:
@@ -303,7 +303,7 @@ def link_similar(docs: DataFrame) -> DataFrame:
     """
     every = _linked_rows(docs)
     lowest = every.where("n > 0").groupBy("component").agg(F.min("doc_id").alias("lowest"))
-    return every.join(lowest, "component", "left").select(
+    return every.join(shuffled(lowest), "component", "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("lowest", "doc_id").alias("component_id"))
 
 

@@ -58,6 +58,15 @@ def test_same_groups_as_all_pairs(spark, monkeypatch, crowded):
     assert got == {i: (len(s), want[i]) for i, s in enumerate(sets)}
 
 
+def plan_of(frame):
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def test_groups_are_joined_without_gathering_them_on_the_driver(spark):
+    docs = documents(spark, [edited(prose(i // 3, 60), i % 3, i) for i in range(12)])
+    assert "Broadcast" not in plan_of(link_similar(docs))
+
+
 def test_repeated_and_no_rows(spark):
     docs = documents(spark, [prose(1, 40), prose(1, 40), None])
     assert sorted(tuple(r) for r in link_similar(docs.union(docs)).collect()) == [(0, 36, 0)] * 2 + [(1, 36, 0)] * 2 + [(2, 0, 2)] * 2
