@@ -317,5 +317,5 @@ def keep_first(docs: DataFrame) -> DataFrame:
              .agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "sample")).alias("first"))
              .select(F.col("first.sample").alias("_sample")))
     held, back = set_aside(docs, "_sample")
-    return (held.withColumn("_sample", F.expr("xxhash64(doc_id, text)")).join(first, "_sample", "left_semi")
+    return (held.withColumn("_sample", F.expr("xxhash64(doc_id, text)")).join(shuffled(first), "_sample", "left_semi")
             .dropDuplicates(["_sample"]).drop("_sample").withColumnsRenamed(back))

@@ -65,6 +65,7 @@ def plan_of(frame):
 def test_groups_are_joined_without_gathering_them_on_the_driver(spark):
     docs = documents(spark, [edited(prose(i // 3, 60), i % 3, i) for i in range(12)])
     assert "Broadcast" not in plan_of(link_similar(docs))
+    assert "Broadcast" not in plan_of(keep_first(docs))
 
 
 def test_repeated_and_no_rows(spark):
