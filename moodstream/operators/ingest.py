@@ -108,18 +108,20 @@ def match_searches(posts: DataFrame, searches: DataFrame, lang: str | None = "en
     word, or without terms, returns nothing.
     """
     posts = search_posts(posts, (), lang, exclude_retweets)
-    worded = posts.withColumn("_words", tf.distinct_words("text"))
+    # Only the number of a post travels with each of its words. Posts with equal numbers are told apart by their text below.
+    numbered = posts.withColumn("_post", F.xxhash64("post_id", "text"))
+    words = numbered.select("_post", F.explode(tf.distinct_words("text")).alias("_word"))
     wanted = (searches.select("search", F.array_distinct(F.transform("terms", F.lower)).alias("_terms"))
               .where(F.size("_terms") > 0).where(F.forall("_terms", tf.is_word)))
     terms = wanted.select(F.explode("_terms").alias("_word")).distinct()
-    held = (worded.select(F.explode("_words").alias("_word")).groupBy("_word").agg(F.count(F.lit(1)).alias("posts"))
-            .join(terms, "_word"))
+    held = words.groupBy("_word").agg(F.count(F.lit(1)).alias("posts")).join(terms, "_word")
     # A search with a term that no post holds has fewer counted terms than it needs, and returns nothing.
     index = (wanted.select("search", "_terms", F.explode("_terms").alias("_word")).join(held, "_word")
              .groupBy("search", "_terms").agg(F.min(F.struct("posts", "_word")).alias("rarest"), F.count(F.lit(1)).alias("found"))
              .where(F.col("found") == F.size("_terms")).select("search", "_terms", F.col("rarest._word").alias("_word")))
-    return (worded.withColumn("_word", F.explode("_words")).join(index, "_word")
-            .where(F.size(F.array_except("_terms", "_words")) == 0).select("search", *posts.columns))
+    candidates = words.join(index, "_word").select("_post", "search", "_terms").distinct()
+    return (numbered.join(candidates, "_post").where(F.size(F.array_except("_terms", tf.distinct_words("text"))) == 0)
+            .select("search", *posts.columns))
 
 
 def project_message(posts_with_authors: DataFrame) -> DataFrame:

@@ -23,6 +23,19 @@ def test_each_saved_search_returns_what_it_would_alone(spark, small):
     assert found == want and any(name == "plain" for name, *_ in found)
 
 
+def nodes_of(plan):
+    yield plan
+    for k in range(plan.children().size()):
+        yield from nodes_of(plan.children().apply(k))
+
+
+def test_saved_searches_do_not_repeat_a_text_for_each_of_its_words(spark, small):
+    posts = spark.read.parquet(f"{small}/raw_posts.parquet")
+    found = ingest.match_searches(posts, spark.createDataFrame([("a", ["zephyr"])], "search string, terms array<string>"))
+    exploded = [n.output().mkString(" ") for n in nodes_of(found._jdf.queryExecution().optimizedPlan()) if n.nodeName() == "Generate"]
+    assert exploded and not any("text#" in columns for columns in exploded)
+
+
 def test_authors_are_those_of_the_time_of_the_search(spark, small):
     assert_same_rows(ingest_jobs.authors_at_fetch(spark, small), small, ingest_jobs.AUTHORS_AT_FETCH_SQL)
 
