@@ -31,11 +31,11 @@ def _stream_glob(path: str) -> str:
 
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str, schema: T.StructType,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+                 max_bytes_per_trigger: int | None = None) -> DataFrame:
     """Streaming read of one table's files, oldest first, with a fixed schema."""
     reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     return reader.parquet(_stream_glob(table_path(tables_dir, name)))
 
 

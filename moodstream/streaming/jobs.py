@@ -26,6 +26,8 @@ from moodstream.streaming import consumer, history, progress, sinks
 
 AVAILABLE_NOW = {"availableNow": True}
 DASHBOARD_URL = "http://localhost:5000"
+# What the live producer takes at a time: each micro-batch has a fixed cost, so its size must not depend on how small the files are.
+LIVE_BATCH_BYTES = 128 << 20
 
 READ_TOPIC_SQL = ('SELECT key, value, topic, partition, "offset", timestamp, timestampType '
                   "FROM envelopes")
@@ -246,10 +248,15 @@ def negative_feed_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.read_backlog(spark, run)
 
 
+def arriving_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fetched posts as a stream whose micro-batches are bounded by bytes, however many files they come in."""
+    return stream_table(spark, tables_dir, "raw_posts", schemas.RAW_POSTS, LIVE_BATCH_BYTES)
+
+
 def live_sentiment_service(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Producer and consumer at work together until every post has gone through; the dashboard's final state."""
     run = run_path(spark, tables_dir, "live_sentiment_service")
-    posts = stream_table(spark, tables_dir, "raw_posts", schemas.RAW_POSTS, max_files_per_trigger=1)
+    posts = arriving_posts(spark, tables_dir)
     model = models.ops.load_model(models.bow_model(spark, tables_dir)[1])
     serve(posts, current_authors(spark, tables_dir), model, run, _outbox(run), DASHBOARD_URL)
     return service_state(spark, run)

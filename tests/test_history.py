@@ -115,3 +115,11 @@ def test_live_service_stops_with_the_error(spark, small, tmp_path):
     with pytest.raises(Exception, match="no more posts"):
         jobs.serve(broken, jobs.current_authors(spark, small), model, str(tmp_path), None)
     assert not spark.streams.active
+
+
+def test_live_producer_takes_small_files_together(spark, small, tmp_path):
+    spark.read.parquet(f"{small}/raw_posts.parquet").repartition(6).write.parquet(str(tmp_path / "raw_posts.parquet"))
+    sizes = []
+    posts = jobs.arriving_posts(spark, str(tmp_path)).writeStream.foreachBatch(lambda batch, _: sizes.append(batch.count()))
+    posts.option("checkpointLocation", str(tmp_path / "run")).trigger(availableNow=True).start().awaitTermination()
+    assert sizes == [spark.read.parquet(f"{small}/raw_posts.parquet").count()]
