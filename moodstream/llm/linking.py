@@ -9,6 +9,7 @@ smallest f is the centre, C.  For two sets X and Y of the bucket there are two c
 - D(X) and D(Y) have nothing in common.  Then X and Y differ in |D(X)| + |D(Y)| elements, so they link if
   f(X) + f(Y) <= 0.  But then f(X) + f(C) <= 0 and f(Y) + f(C) <= 0 too, so both link with C.
 - They share an element.  The next round has a bucket for each of the rarest elements of D, where they meet again.
+  The place of the first one that they share limits how many it can be, so few pairs there need a comparison.
 
 So only links with C are noted, which need no comparison, and no link is lost, whatever the core.
 Copies of one text differ from it in few places, each in its own, so buckets shrink fast.
@@ -42,19 +43,26 @@ def with_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def mixed_buckets(buckets: DataFrame, components: DataFrame) -> DataFrame:
-    """The buckets with sets of several components, and their ``size``; of buckets with the same sets only one."""
+    """The buckets with sets of several components, and their ``size``; of buckets with the same sets only the first one.
+
+    That is the one with the most ``left``, so that a pair always meets at the first element that it shares.
+    """
     met = buckets.join(components.select("node", "component"), "node")
     mixed = (met.groupBy("key").agg(F.count(F.lit(1)).alias("size"), F.bit_xor(F.xxhash64("node")).alias("sets"),
-                                    F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-             .groupBy("size", "sets").agg(F.min("key").alias("key")).select("key", "size"))
+                                    F.min("component").alias("low"), F.max("component").alias("high"), F.sum("left").alias("left")).where("low < high")
+             .groupBy("size", "sets").agg(F.max(F.struct("left", "key")).alias("first")).select("first.key", "size"))
     return met.join(mixed, "key")
 
 
 def pairs_within(met: DataFrame, percent: int, *keys: str) -> DataFrame:
-    """Different pairs ``a``, ``b`` of each small bucket that are in different components and near enough in size."""
-    return (met.groupBy(*keys, "key").agg(F.array_sort(F.collect_list(F.struct("n", "node", "component"))).alias("m"))
-            .select(*keys, F.expr("inline(flatten(transform(m, (x, i) -> transform(filter(slice(m, i + 2, size(m)), y -> "
-                                  f"x.component != y.component AND 100L * x.n >= {percent}L * y.n), "
+    """Different pairs ``a``, ``b`` of each small bucket that are in different components and could still link.
+
+    Each set is stood for by ``parts`` elements, in an order common to all.  The one that made the bucket is the first
+    that the pair shares, and with it a set has ``left`` of them, so the pair shares no more than the smaller ``left``.
+    """
+    return (met.groupBy(*keys, "key").agg(F.array_sort(F.collect_list(F.struct("n", "node", "component", "parts", "left"))).alias("m"))
+            .select(*keys, F.expr("inline(flatten(transform(m, (x, i) -> transform(filter(slice(m, i + 2, size(m)), y -> x.component != y.component "
+                                  f"AND {100 + percent}L * (x.parts + y.parts - 2 * least(x.left, y.left)) <= {100 - percent}L * (x.n + y.n)), "
                                   "y -> struct(x.node AS a, y.node AS b)))))")).distinct())
 
 
@@ -107,8 +115,9 @@ def _further(around: DataFrame, components: DataFrame, percent: int) -> DataFram
     enough = F.expr(f"CAST(floor({(100 - percent) / (100 + percent)} * (n + 100 * n / {percent}) + 1e-6) AS int) + 1")
     rarest = (elements.join(times, ["key", "element"]).groupBy("key", "node", "n")
               .agg(F.array_sort(F.collect_list(F.struct("times", "element"))).alias("d"))
-              .select("key", "node", "n", F.inline(F.slice("d", F.lit(1), enough))))
-    return rarest.where("times > 1").select(F.xxhash64("key", "element").alias("key"), "node", "n", F.col("key").alias("core"))
+              .select("key", "node", "n", F.size("d").alias("parts"), F.posexplode(F.slice("d", F.lit(1), enough))))
+    return rarest.where("col.times > 1").select(F.xxhash64("key", "col.element").alias("key"), "node", "n", F.col("key").alias("core"),
+                                                "parts", F.expr("parts - pos").alias("left"))
 
 
 def _by_family(met: DataFrame) -> DataFrame:
@@ -129,7 +138,7 @@ def link_buckets(buckets: DataFrame, components: DataFrame, percent: int,
     Copies of one text meet in many buckets, so large buckets that overlap are first put together.
     """
     nodes, none = components.select("node"), F.lit(0).cast("bigint").alias("core")
-    met = stable(mixed_buckets(buckets, components))
+    met = stable(mixed_buckets(buckets.withColumns({"parts": F.col("n"), "left": F.col("n")}), components))
     if met.isEmpty():
         return components
     sets = stable(sets_of(met.select("node").distinct()).select("node", "n", "found"))

@@ -57,3 +57,11 @@ def test_links_of_large_buckets(spark):
                                80, lambda wanted: table.join(wanted, "node"))
     assert {r.node: r.component for r in got.collect()} == want
     assert 20 < len(set(want.values())) < 110
+
+
+def test_sets_that_cannot_link_make_no_pairs(spark):
+    # Sets of 100 elements, 40 of which are not in the core. Those of bucket 1 may share all of these, those of bucket 2 only the last five.
+    met = spark.createDataFrame([(key, 100 * key + i, 100, i, 40, left) for key, left in ((1, 40), (2, 5)) for i in range(20)],
+                                "key long, node long, n int, component long, parts int, left int")
+    pairs = linking.pairs_within(met, 85).collect()
+    assert len(pairs) == 190 and all(p.a < 200 and p.b < 200 for p in pairs)
