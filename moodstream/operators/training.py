@@ -37,10 +37,14 @@ GRID_THRESHOLD = [0.4, 0.5, 0.6]
 # Session setting for Word2Vec training parallelism. MLlib trains one model per
 # partition and merges them, so more partitions trade a little fidelity for speed.
 WORD2VEC_PARTITIONS_CONF = "moodstream.word2vec.numPartitions"
+# Unless that is set, there are more partitions once each would get more posts than this.
+POSTS_PER_WORD2VEC_PARTITION = 250_000
 
 
-def word2vec_partitions(spark) -> int:
-    return int(spark.conf.get(WORD2VEC_PARTITIONS_CONF, str(features.WORD2VEC_PARTITIONS)))
+def word2vec_partitions(tokens: DataFrame) -> int:
+    """Number of tasks that train word vectors on ``tokens``; it grows with the posts, so that no task's work does."""
+    chosen = tokens.sparkSession.conf.get(WORD2VEC_PARTITIONS_CONF, None)
+    return int(chosen) if chosen else max(features.WORD2VEC_PARTITIONS, -(-tokens.count() // POSTS_PER_WORD2VEC_PARTITION))
 
 
 def logistic_regression(params: dict, features_col: str = "features",
@@ -106,7 +110,7 @@ def fit_embedding_model(train: DataFrame, params: dict | None = None,
     tokens = stable(features.apply_stages(labeled(train), features.embedding_token_stages())
                     .select("sample_id", "label", "words"))
     w2v = features.word2vec("words", "features", seed=seed,
-                            num_partitions=word2vec_partitions(train.sparkSession)).fit(tokens)
+                            num_partitions=word2vec_partitions(tokens)).fit(tokens)
     vectors = stable(w2v.transform(tokens).select("sample_id", "label", "features"))
     lr_model = logistic_regression(params or EMBEDDING_PARAMS).fit(vectors)
     return PipelineModel(stages=features.embedding_token_stages() + [w2v, lr_model])

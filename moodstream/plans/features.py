@@ -104,6 +104,6 @@ def remove_stop_words(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def embed_words(spark: SparkSession, tables_dir: str) -> DataFrame:
-    tokens = ops.word_tokens(complete_corpus(spark, tables_dir))
+    tokens = stable(ops.word_tokens(complete_corpus(spark, tables_dir)).select("sample_id", "words"))
     return ops.embed_words(tokens, "sample_id", "words",
-                           num_partitions=word2vec_partitions(spark))
+                           num_partitions=word2vec_partitions(tokens))

@@ -133,7 +133,7 @@ def tune_embedding_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     tokens = ops.stable(feature_ops.apply_stages(ops.labeled(train), feature_ops.embedding_token_stages())
                         .select("sample_id", "label", "words"))
     w2v = feature_ops.word2vec("words", "features", seed=SEED,
-                               num_partitions=ops.word2vec_partitions(spark)).fit(tokens)
+                               num_partitions=ops.word2vec_partitions(tokens)).fit(tokens)
     vectors = ops.stable(w2v.transform(tokens).select("sample_id", "label", "features"))
     table, best_lr, _ = ops.tune(vectors, SEED)
     best = PipelineModel(stages=feature_ops.embedding_token_stages() + [w2v, best_lr])

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from moodstream.operators import corpus as corpus_ops
+from moodstream.operators import training
 from moodstream.plans import models
 
 
@@ -156,3 +157,8 @@ def test_vocabulary_counts_rows_with_invalid_labels(spark):
                                  "sample_id bigint, text string, polarity int")
     feats = training.bow_features(rows)
     assert len(feats.vocab) == 1 and feats.rows.count() == 4
+
+
+def test_word_vector_tasks_grow_with_the_posts(spark, monkeypatch):
+    monkeypatch.setattr(training, "POSTS_PER_WORD2VEC_PARTITION", 100)
+    assert [training.word2vec_partitions(spark.range(n)) for n in (0, 400, 401, 1000)] == [4, 4, 5, 10]
