@@ -183,7 +183,8 @@ def tune(rows: DataFrame, seed: int = 42, train_ratio: float = 0.8, parallelism:
     The solver is deterministic, so once a fit converges before its
     ``maxIter``, the points with the same ``regParam`` and ``tol`` and a
     larger ``maxIter`` reuse it.  Groups run ``parallelism`` at a time,
-    each fit a distributed job.
+    each fit a distributed job.  Each holds its own copy of the rows in memory, so
+    they run one after the other once a single fit has several tasks for each core.
     Returns (results DataFrame, best fitted classifier, its parameters).
     """
     fit_part, valid_part = train_test(rows, train_ratio, seed, key, salt="validation:")
@@ -205,6 +206,8 @@ def tune(rows: DataFrame, seed: int = 42, train_ratio: float = 0.8, parallelism:
             out.append((point, lr_model, f1))
         return out
 
+    if fit_part.rdd.getNumPartitions() > 2 * rows.sparkSession.sparkContext.defaultParallelism:
+        parallelism = 1
     groups = list(itertools.product(GRID_REG_PARAM, GRID_TOL))
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         results = [r for group in pool.map(run_group, groups) for r in group]

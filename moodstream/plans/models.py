@@ -134,8 +134,8 @@ def tune_embedding_model(spark: SparkSession, tables_dir: str) -> DataFrame:
                         .select("sample_id", "label", "words"))
     w2v = feature_ops.word2vec("words", "features", seed=SEED,
                                num_partitions=ops.word2vec_partitions(tokens)).fit(tokens)
-    vectors = ops.stable(w2v.transform(tokens).select("sample_id", "label", "features"))
-    table, best_lr, _ = ops.tune(vectors, SEED)
+    # Tuning writes both parts of its rows, so the vectors, many times larger than the tokens, are written only there.
+    table, best_lr, _ = ops.tune(w2v.transform(tokens).select("sample_id", "label", "features"), SEED)
     best = PipelineModel(stages=feature_ops.embedding_token_stages() + [w2v, best_lr])
     ops.save_model(best, model_path(spark, tables_dir, "embedding_tuned"))
     return table
