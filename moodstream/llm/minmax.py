@@ -83,9 +83,7 @@ def link_copies(docs: DataFrame) -> DataFrame:
     nodes = (signed.where("n > 0").groupBy("node")
              .agg(F.first("n").alias("n"), F.first("bands").alias("bands"), F.min("row").alias("row"),
                   F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("docs")).checkpoint())
-    banded = nodes.select(F.explode("bands").alias("key"), "node", "n")
-    met = banded.groupBy("key").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1").select("key")
-    buckets = banded.join(met, "key").checkpoint()
+    buckets = nodes.select(F.explode("bands").alias("key"), "node", "n")
 
     texts, shingles = docs.select(F.expr(ROW), "text"), F.arrow_udf(_shingles, "array<bigint>")
 
@@ -93,9 +91,8 @@ def link_copies(docs: DataFrame) -> DataFrame:
         rows = wanted.join(nodes.select("node", "n", "row"), "node")
         return texts.join(rows, "row").dropDuplicates(["node"]).select("node", "n", shingles("text").alias("found"))
 
-    alone = buckets.select("node").distinct().withColumn("component", F.col("node")).checkpoint()
-    linked = (nodes.select("node", "doc_id", "docs").join(link_buckets(buckets, alone, PERCENT, sets_of), "node", "left")
-              .withColumn("component", F.coalesce("component", "node")).checkpoint())
+    alone = nodes.select("node", F.col("node").alias("component"))
+    linked = nodes.select("node", "doc_id", "docs").join(link_buckets(buckets, alone, PERCENT, sets_of), "node").checkpoint()
     groups = (linked.groupBy("component").agg(F.min("doc_id").alias("component_id"), F.sum("docs").alias("docs"))
               .where("docs > 1").select("component", "component_id"))
     of_node = linked.join(groups, "component").select("node", "component_id")

@@ -65,3 +65,16 @@ def test_sets_that_cannot_link_make_no_pairs(spark):
                                 "key long, node long, n int, component long, parts int, left int")
     pairs = linking.pairs_within(met, 85).collect()
     assert len(pairs) == 190 and all(p.a < 200 and p.b < 200 for p in pairs)
+
+
+def test_copies_that_cannot_link_make_no_buckets(spark, monkeypatch):
+    # Each set lacks 20 elements of one text and has 20 of its own, so no two are alike enough.
+    rng = random.Random(3)
+    sets = {i: [*({*range(200)} - {*rng.sample(range(200), 20)}), *range(1000 + 20 * i, 1020 + 20 * i)] for i in range(200)}
+    table = spark.createDataFrame([(i, len(s), s) for i, s in sets.items()], "node long, n int, found array<long>")
+    seen, pairs_within = [], linking.pairs_within
+    monkeypatch.setattr(linking, "pairs_within", lambda met, *more: seen.append(met.count()) or pairs_within(met, *more))
+    got = linking.link_buckets(table.selectExpr("1L AS key", "node", "n"), table.selectExpr("node", "node AS component"),
+                               85, lambda wanted: table.join(wanted, "node"))
+    assert all(r.node == r.component for r in got.collect())
+    assert sum(seen) <= len(sets)
