@@ -24,12 +24,13 @@ Shingles and sets are told apart by 64-bit hashes.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moodstream.llm.arrow_text import PIECE, hash_words, mix, shingles, utf8
@@ -43,6 +44,9 @@ SALTS = 64
 MARKS = 1 << 21
 #: A shingle in the prefixes of more groups than this is crowded.
 CROWDED = 64
+#: So many texts at most are handed to Python at once.
+BATCH = 500
+BATCH_CONF = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 #: SQL of a number that tells one row of a document from others with the same set.
 SAMPLE = "xxhash64(doc_id, text) AS sample"
@@ -256,8 +260,31 @@ def _unconnected(shared: DataFrame, linked: DataFrame, docs: DataFrame) -> DataF
     return pairs.union(_meeting(_apart(_by_exact_counts(crowded, docs)).checkpoint(), "node")).toDF("a", "b")
 
 
+@contextmanager
+def _small_batches(spark: SparkSession) -> Iterator[None]:
+    """Meanwhile, texts go to Python in batches of ``BATCH`` rows, or fewer if the session says so.
+
+    An executor holds each batch several times, in Spark's buffers and in Python, for every task at work.
+    """
+    own, size = spark.conf.get(BATCH_CONF, None), int(spark.conf.get(BATCH_CONF))
+    spark.conf.set(BATCH_CONF, str(min(size, BATCH) if size > 0 else BATCH))
+    try:
+        yield
+    finally:
+        if own is None:
+            spark.conf.unset(BATCH_CONF)
+        else:
+            spark.conf.set(BATCH_CONF, own)
+
+
 def _linked_rows(docs: DataFrame) -> DataFrame:
     """Per row ``doc_id``, ``sample``, size of its set ``n`` and ``component``, null without words."""
+    with _small_batches(docs.sparkSession):
+        return _join(docs)
+
+
+def _join(docs: DataFrame) -> DataFrame:
+    """As ``_linked_rows``.  All steps that hand texts to Python end before it returns."""
     checkpoint_root(docs.sparkSession)
     docs = docs.select("doc_id", "text")
     common = docs.sparkSession.sparkContext.broadcast(_common_shingles(docs))

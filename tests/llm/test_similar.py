@@ -95,3 +95,20 @@ def test_a_column_named_like_its_own_stays(spark):
     docs = documents(spark, [prose(1, 40), prose(1, 40)]).selectExpr("*", "'s' AS _sample")
     (row,) = keep_first(docs).collect()
     assert row.doc_id == 0 and row._sample == "s"
+
+
+@pytest.mark.parametrize("own", [None, "100", "20000"])
+def test_texts_are_handed_over_in_small_batches(spark, monkeypatch, own):
+    before, seen, count = spark.conf.get(similar.BATCH_CONF, None), [], similar._common_shingles
+    monkeypatch.setattr(similar, "_common_shingles", lambda docs: seen.append(int(spark.conf.get(similar.BATCH_CONF))) or count(docs))
+    try:
+        if own:
+            spark.conf.set(similar.BATCH_CONF, own)
+        link_similar(documents(spark, [prose(1, 40)]))
+        assert seen == [100 if own == "100" else similar.BATCH]
+        assert spark.conf.get(similar.BATCH_CONF, None) == (own or before)
+    finally:
+        if before is None:
+            spark.conf.unset(similar.BATCH_CONF)
+        else:
+            spark.conf.set(similar.BATCH_CONF, before)
